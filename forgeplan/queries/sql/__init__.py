@@ -1,0 +1,22 @@
+"""Reference SQL (DuckDB dialect) stating what a job returns, one file per job.
+
+Each file is written in the plain form of the rule (OR conditions, NOT EXISTS,
+correlated subqueries) so that comparing it with the Spark job checks the join
+rewrites. Tables are referenced by their names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def load_all() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
