@@ -15,12 +15,15 @@ order, so sorting, ranking and max-by stay plain JVM expressions:
 * the digit run becomes its length without leading zeros (three places) and its digits;
 * the whole key ends with ``1`` (end of string counts as end of run).
 
+Every string is cut into its k digit runs and the k+1 non-digit runs around them
+(some empty), pairing run i with digit run i; an absent digit run counts as zero.
+
 Nothing is cast to a number, so very long digit runs cannot overflow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tags that look like releases: optional lower-case 'v', then three dot-separated
@@ -38,20 +41,28 @@ def is_release_tag(tag: Column) -> Column:
 def _encode_non_digits(run: Column) -> Column:
     marked = F.regexp_replace(run, "([^A-Za-z~])", "3$1")
     marked = F.regexp_replace(marked, "([A-Za-z])", "2$1")
-    return F.regexp_replace(marked, "~", "0")
+    full = F.replace(marked, F.lit("~"), F.lit("0"))
+    # The runs of release tags are nearly always '' or '.', which need no regex.
+    return F.when(run == "", F.lit("")).when(run == ".", F.lit("3.")).otherwise(full)
 
 
 def nat_key(s: Column) -> Column:
-    pieces = F.regexp_extract_all(s, F.lit(r"([^0-9]+[0-9]*|[0-9]+)"), 1)
+    """Pieces are the non-digit runs (``split`` on digit runs, k+1 of them) paired with the
+    k digit runs and a final empty one; an empty digit run counts as zero."""
+    runs = F.split(s, "[0-9]+", -1)
+    digits = F.concat(F.regexp_extract_all(s, F.lit("([0-9]+)"), 1), F.array(F.lit("")))
 
-    def piece_key(p: Column) -> Column:
-        run = F.regexp_extract(p, r"^[^0-9]*", 0)
-        digits = F.regexp_replace(F.regexp_extract(p, r"[0-9]*$", 0), "^0+", "")
-        return F.concat(
-            _encode_non_digits(run), F.lit("1"), F.lpad(F.length(digits).cast("string"), 3, "0"), digits
-        )
+    def piece_key(run: Column, d: Column) -> Column:
+        value = F.ltrim(d, F.lit("0"))
+        return F.concat(_encode_non_digits(run), F.lit("1"), F.lpad(F.length(value).cast("string"), 3, "0"), value)
 
-    return F.concat(F.array_join(F.transform(pieces, piece_key), ""), F.lit("1"))
+    pieces = F.zip_with(runs, digits, piece_key)
+    # The final piece has an empty run and no digits when the string ends in a digit;
+    # it equals the end of the string and is dropped. The first piece always stays, so
+    # every string has at least one piece and '' compares equal to '0'.
+    last_is_empty = (F.size(pieces) > 1) & (F.element_at(pieces, -1) == F.lit("1000"))
+    pieces = F.when(last_is_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return F.concat(F.array_join(pieces, ""), F.lit("1"))
 
 
 def version_stem(tag: Column) -> Column:
@@ -65,3 +76,17 @@ def version_key(tag: Column) -> Column:
         nat_key(tag).alias("tag_key"),
         tag.alias("tag"),
     )
+
+
+def with_version_key(df: DataFrame, tag: str = "tag", name: str = "version_key") -> DataFrame:
+    """Add ``name``, the version key of column ``tag``, computing the tag's key once.
+
+    Most tags have no suffix, so their stem is the tag itself and its key is reused.
+    The two projections stay apart because Spark does not merge a projection whose
+    costly expression would then be evaluated twice.
+    """
+    staged = df.withColumn("_vk_tag", nat_key(F.col(tag))).withColumn("_vk_stem", version_stem(F.col(tag)))
+    stem_key = F.when(F.col("_vk_stem") == F.col(tag), F.col("_vk_tag")).otherwise(nat_key(F.col("_vk_stem")))
+    return staged.withColumn(
+        name, F.struct(stem_key.alias("stem_key"), F.col("_vk_tag").alias("tag_key"), F.col(tag).alias("tag"))
+    ).drop("_vk_tag", "_vk_stem")

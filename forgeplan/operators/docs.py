@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeplan.functions.paths import last_segment
-from forgeplan.functions.versions import version_key
+from forgeplan.functions.versions import version_key, with_version_key
 from forgeplan.operators.links import VCS_SPELLINGS
 
 DOC_ROOT = "/var/doc/tracker"
@@ -113,7 +113,7 @@ def stale_doc_lag(stale: DataFrame, tags: DataFrame) -> DataFrame:
     behind = stale.filter((F.col("status") == "build") & F.col("marker").isNotNull()).select(
         "identifier", "marker", "tag", "root_url", version_key(F.col("marker")).alias("_mk")
     )
-    keyed = tags.select(F.col("root_url").alias("_ru"), F.col("tag").alias("_t")).distinct().withColumn("_tk", version_key(F.col("_t")))
+    keyed = with_version_key(tags.select(F.col("root_url").alias("_ru"), F.col("tag").alias("_t")).distinct(), "_t", "_tk")
     newer = behind.join(keyed, (F.col("root_url") == F.col("_ru")) & (F.col("_tk") > F.col("_mk")), "left")
     return newer.groupBy("identifier", "marker", "tag").agg(F.count("_t").alias("n_newer"))
 

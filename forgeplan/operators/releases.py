@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeplan.functions.versions import is_release_tag, version_key
+from forgeplan.functions.versions import is_release_tag, with_version_key
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -28,8 +28,9 @@ def release_tags(repo_tags: DataFrame) -> DataFrame:
 
 def version_order(tags: DataFrame) -> DataFrame:
     """Rank each repository's distinct release tags; rank 1 is the greatest in version order."""
-    w = Window.partitionBy("root_url").orderBy(version_key(F.col("tag")).desc())
-    return tags.select("root_url", "tag").distinct().withColumn("rank", F.row_number().over(w).cast("bigint"))
+    w = Window.partitionBy("root_url").orderBy(F.col("_k").desc())
+    keyed = with_version_key(tags.select("root_url", "tag").distinct(), "tag", "_k")
+    return keyed.withColumn("rank", F.row_number().over(w).cast("bigint")).drop("_k")
 
 
 def latest_release(repo_tags: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def latest_release(repo_tags: DataFrame) -> DataFrame:
     ``max`` over the version key struct is a partial aggregate: every map task keeps
     one candidate per repository before the shuffle.
     """
-    best = release_rows(repo_tags).groupBy("root_url").agg(F.max(version_key(F.col("tag"))).alias("_k"))
+    keyed = with_version_key(release_rows(repo_tags).select("root_url", "tag"), "tag", "_k")
+    best = keyed.groupBy("root_url").agg(F.max("_k").alias("_k"))
     return best.select("root_url", F.col("_k.tag").alias("tag"))
 
 
@@ -83,11 +85,11 @@ def release_history(repo_tags: DataFrame) -> DataFrame:
     per_tag = release_rows(repo_tags).groupBy("root_url", "tag").agg(
         F.min("tagged_at").alias("_first"), F.max("tagged_at").alias("_last")
     )
-    return per_tag.groupBy("root_url").agg(
+    return with_version_key(per_tag, "tag", "_vk").groupBy("root_url").agg(
         F.count(F.lit(1)).alias("n_releases"),
         F.min("_first").alias("first_tagged_at"),
         F.max("_last").alias("last_tagged_at"),
-        F.max(version_key(F.col("tag"))).alias("_k"),
+        F.max("_vk").alias("_k"),
     ).select("root_url", "n_releases", "first_tagged_at", "last_tagged_at", F.col("_k.tag").alias("latest_tag"))
 
 

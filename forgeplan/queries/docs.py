@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from forgeplan.operators import docs as D
 from forgeplan.operators import releases as REL
-from forgeplan.plans.docs import DocPlan, prepare_doc_inputs as _prepare
+from forgeplan.plans.docs import DocPlan, TreeInputs, prepare_doc_inputs as _prepare
+from forgeplan.plans.refresh import doc_refresh_run as refresh_run
+from forgeplan.plans.refresh import publish_store, published_pages, store_rows
+from forgeplan.session import fresh_dir
+from forgeplan.sinks.snapshots import write_new
 from forgeplan.sources.tables import Tables
 
 
@@ -52,3 +56,23 @@ def artifact_names(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_doc_inputs(spark: SparkSession, root: str) -> DataFrame:
     return _prepare(DocPlan(Tables(spark, root)))
+
+
+def commit_doc_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Markers after a refresh in which every planned build was published."""
+    p = DocPlan(Tables(spark, root))
+    return write_new(D.committed_markers(p.markers, p.plan, p.orphans), fresh_dir(spark, "markers"))
+
+
+def publish_doc_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store inventory after publishing every planned build whose tree is loaded."""
+    t = Tables(spark, root)
+    p = DocPlan(t)
+    builds = p.builds()
+    trees = TreeInputs(t.source_files.join(builds.select("identifier").distinct(), "identifier", "left_semi"), t.projects)
+    store = publish_store(store_rows(t.fs_entries), published_pages(trees), builds, p.orphans)
+    return write_new(store, fresh_dir(spark, "store"))
+
+
+def doc_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_run(Tables(spark, root), fresh_dir(spark, "doc-refresh"))
