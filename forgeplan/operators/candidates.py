@@ -14,9 +14,9 @@ def link_candidates(repo_projects: DataFrame, repo_accounts: DataFrame, authoriz
     ``authorized`` (user_id, project_id) and ``repo_paths`` (repo_id, path, type).
     The role check is a semi-join on (user_id, project_id), all joins are equi-joins.
     """
-    paths = repo_paths.filter(F.col("path").isNotNull()).select("repo_id", "path", "type").distinct()
+    paths = repo_paths.filter(F.col("path").isNotNull()).select("repo_id", "path", "type")
     pairs = repo_projects.join(repo_accounts, "repo_id").join(authorized, ["user_id", "project_id"], "left_semi")
-    return pairs.select("repo_id", "project_id").distinct().join(paths, "repo_id").select("project_id", "path", "type").distinct()
+    return pairs.select("repo_id", "project_id").join(paths, "repo_id").select("project_id", "path", "type").distinct()
 
 
 def candidate_repos(candidates: DataFrame, repo_paths: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def default_user_addresses(email_addresses: DataFrame, tracker_users: DataFrame,
     addresses = email_addresses.filter((F.col("is_default") == 1) & F.col("address").isNotNull()).select(
         F.lower("address").alias("email_key"), "user_id"
     )
-    return addresses.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi").distinct()
+    return addresses.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
 
 
 def owner_accounts(
@@ -89,16 +89,16 @@ def owner_accounts(
 
     Owners are resolved per forge account first, so a robot account that owns many
     repositories is matched once; the repository join that follows is on the owner
-    id, where adaptive execution splits a hot owner's partition.
+    id, where adaptive execution splits a hot owner's partition. Copies of rows are
+    removed once, at the end.
     """
     users = forge_rows(forge_users, forge).filter(F.col("email").isNotNull())
     account_of = (
         users.select("user_id", F.lower("email").alias("email_key"))
         .join(default_user_addresses(email_addresses, tracker_users, active_only).withColumnRenamed("user_id", "tracker_user_id"), "email_key")
         .select(F.col("user_id").alias("owner_id"), "tracker_user_id")
-        .distinct()
     )
-    repos = forge_rows(forge_repos, forge).select("repo_id", "owner_id").filter(F.col("owner_id").isNotNull()).distinct()
+    repos = forge_rows(forge_repos, forge).select("repo_id", "owner_id").filter(F.col("owner_id").isNotNull())
     return repos.join(account_of, "owner_id").select("repo_id", F.col("tracker_user_id").alias("user_id")).distinct()
 
 
@@ -115,7 +115,7 @@ def resolve_owner_accounts_named(forge_repos, forge_users, email_addresses, trac
 
 def match_repo_projects_hashed(forge_repos: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (repo_id, project_id) where the repository name equals the project name, ignoring case."""
-    repos = forge_rows(forge_repos, HASHED).select("repo_id", F.lower("repo_name").alias("name_key")).distinct()
+    repos = forge_rows(forge_repos, HASHED).select("repo_id", F.lower("repo_name").alias("name_key"))
     names = projects.filter(F.col("name").isNotNull()).select(F.col("id").alias("project_id"), F.lower("name").alias("name_key"))
     return repos.join(names, "name_key").select("repo_id", "project_id").distinct()
 

@@ -35,9 +35,10 @@ def links_by_vcs(links: DataFrame, vcs: str | None = None) -> DataFrame:
     return out.filter(F.col("vcs") == vcs)
 
 
-def existing_dirs(fs_entries: DataFrame) -> DataFrame:
-    """Distinct normalised paths of directories in the inventory."""
-    return fs_entries.filter(F.col("kind") == "dir").select(norm_dir(F.col("path")).alias("dir_key")).distinct()
+def existing_dirs(fs_entries: DataFrame, distinct: bool = True) -> DataFrame:
+    """Normalised paths of directories in the inventory (distinct unless only tested for existence)."""
+    dirs = fs_entries.filter(F.col("kind") == "dir").select(norm_dir(F.col("path")).alias("dir_key"))
+    return dirs.distinct() if distinct else dirs
 
 
 def probe_paths(links: DataFrame, repo_paths: DataFrame | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def broken_links(links: DataFrame, fs_entries: DataFrame, vcs: str) -> DataFrame
     candidates = chosen.select("id", F.explode(link_paths(F.col("url"), F.col("root_url"))).alias("path")).select(
         "id", norm_dir(F.concat(F.col("path"), F.lit(suffix))).alias("dir_key")
     )
-    present = candidates.join(existing_dirs(fs_entries), "dir_key", "left_semi").select("id")
+    present = candidates.join(existing_dirs(fs_entries, distinct=False), "dir_key", "left_semi").select("id")
     return chosen.select("id").distinct().join(present, "id", "left_anti")
 
 
@@ -100,8 +101,8 @@ def mismatched_links(links: DataFrame, projects: DataFrame, repos: DataFrame) ->
 def without_linked(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Candidates (project_id, path, ...) whose project has no link and whose path (ignoring case)
     no link uses as url or root_url. NULL link values match nothing."""
-    linked_projects = links.select("project_id").filter(F.col("project_id").isNotNull()).distinct()
-    used_paths = link_path_keys(links).select("path_key").distinct()
+    linked_projects = links.select("project_id").filter(F.col("project_id").isNotNull())
+    used_paths = link_path_keys(links).select("path_key")
     return (
         candidates.join(linked_projects, "project_id", "left_anti")
         .withColumn("path_key", F.lower("path"))
@@ -126,7 +127,7 @@ def paths_linked_twice(links: DataFrame) -> DataFrame:
 
 def repos_without_links(repo_paths: DataFrame, links: DataFrame) -> DataFrame:
     """Forge repositories (forge, repo_id, path) whose path no link uses, ignoring case."""
-    used = link_path_keys(links).select("path_key").distinct()
+    used = link_path_keys(links).select("path_key")
     return (
         repo_paths.filter(F.col("path").isNotNull())
         .select("forge", "repo_id", "path")

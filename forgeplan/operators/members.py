@@ -14,7 +14,7 @@ ALLOWED_ROLES = ("Ответственный", "Менеджер", "Major", "Man
 
 def allowed_role_ids(tracker_roles: DataFrame, allowed: Iterable[str] = ALLOWED_ROLES) -> DataFrame:
     keys = sorted({name.lower() for name in allowed})
-    return tracker_roles.filter(F.lower("name").isin(keys)).select(F.col("id").alias("role_id")).distinct()
+    return tracker_roles.filter(F.lower("name").isin(keys)).select(F.col("id").alias("role_id"))
 
 
 def authorized_members(members: DataFrame, tracker_roles: DataFrame, allowed: Iterable[str] = ALLOWED_ROLES) -> DataFrame:

@@ -24,6 +24,7 @@ from forgeplan.operators.candidates import link_candidates
 from forgeplan.operators.conflicts import DEFAULT_MAX_ROUNDS, resolve_conflicts
 from forgeplan.operators.links import GIT, MERCURIAL, broken_links, mismatched_links, without_linked
 from forgeplan.operators.members import ALLOWED_ROLES, authorized_members
+from forgeplan.session import fresh_dir, materialize
 from forgeplan.sources.tables import Tables
 
 CHANGE_COLUMNS = ["action", "reason", "link_id", "project_id", "path", "type"]
@@ -55,17 +56,19 @@ def _inserts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(links, broken_ids, mismatched_of, candidates, max_rounds) -> DataFrame:
+def _assemble(links, broken_ids, mismatched_of, candidates, max_rounds, work_dir=None) -> DataFrame:
+    """Deletes (written once to the run folder, since the inserts depend on them), then
+    the conflict-free inserts among candidates not linked by a surviving link."""
+    base = work_dir or fresh_dir(links.sparkSession, "reconcile")
     survivors = links.join(broken_ids, "id", "left_anti")
     mismatched_ids = mismatched_of(survivors)
-    remaining = survivors.join(mismatched_ids, "id", "left_anti")
-    accepted = resolve_conflicts(without_linked(candidates, remaining), max_rounds=max_rounds)
-    return (
-        _deletes(links, broken_ids, "broken")
-        .unionByName(_deletes(survivors, mismatched_ids, "mismatched"))
-        .unionByName(_inserts(accepted))
-        .select(*CHANGE_COLUMNS)
+    deletes = materialize(
+        _deletes(links, broken_ids, "broken").unionByName(_deletes(survivors, mismatched_ids, "mismatched")),
+        f"{base}/deletes",
     )
+    remaining = links.join(deletes.select(F.col("link_id").alias("id")), "id", "left_anti")
+    accepted = resolve_conflicts(without_linked(candidates, remaining), max_rounds=max_rounds, work_dir=f"{base}/conflicts")
+    return deletes.unionByName(_inserts(accepted)).select(*CHANGE_COLUMNS)
 
 
 def hashed_candidates(t: Tables, base: str = forge.HASHED_BASE, allowed: Iterable[str] = ALLOWED_ROLES) -> DataFrame:

@@ -66,6 +66,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def materialize(df, path: str):
+    """Write ``df`` as Parquet to a new ``path`` and return the written copy.
+
+    Used for intermediate results that later steps read more than once: the work runs
+    once, the plans that follow stay small, and a lost executor recomputes from the copy.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -79,5 +89,6 @@ __all__ = [
     "fresh_dir",
     "is_complete",
     "local_path",
+    "materialize",
     "path_exists",
 ]

@@ -3,24 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgeplan.schemas import TABLES
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast to the declared types.
+    """Select the declared columns in order, cast to the declared types where they differ.
 
     A missing column fails the job at analysis time instead of reading as empty.
     """
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    have = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
+    for f in schema.fields:
+        if have.get(f.name) == f.dataType:
+            exprs.append(f"`{f.name}`")
+        else:
+            exprs.append(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`")
+    return df.selectExpr(*exprs)
+
+
+_READ_CACHE: dict[tuple, DataFrame] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Modification time and length of a file or folder, through its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (status.getModificationTime(), status.getLen())
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
+    """Read ``<root>/<name>.parquet`` with its declared schema.
+
+    The typed DataFrame (a plan, not data) is reused by later jobs of the same session
+    while the file is unchanged, which saves the footer read and analysis per job.
+    """
     schema = schema if schema is not None else TABLES[name]
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), schema)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    key = (id(spark), path, schema.json(), _version(spark, path))
+    if key not in _READ_CACHE:
+        _READ_CACHE[key] = conform(spark.read.parquet(path), schema)
+    return _READ_CACHE[key]
 
 
 class Tables:
