@@ -76,3 +76,25 @@ def publish_doc_store(spark: SparkSession, root: str) -> DataFrame:
 
 def doc_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return refresh_run(Tables(spark, root), fresh_dir(spark, "doc-refresh"))
+
+
+def orphan_store_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per orphaned store entry: files and bytes it holds and when it last changed, to size
+    the clean-up before the refresh removes it."""
+    t = Tables(spark, root)
+    p = DocPlan(t)
+    held = store_rows(t.fs_entries).join(p.orphans, "entry", "left_semi")
+    return p.orphans.join(
+        held.groupBy("entry").agg(
+            F.count(F.when(F.col("kind") == "file", 1)).alias("n_files"),
+            F.coalesce(F.sum(F.when(F.col("kind") == "file", F.col("size"))), F.lit(0)).cast("bigint").alias("n_bytes"),
+            F.max("modified_at").alias("last_modified_at"),
+        ),
+        "entry",
+        "left",
+    ).select(
+        "entry",
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
+        "last_modified_at",
+    )

@@ -83,3 +83,15 @@ def decision_log(t: Tables) -> DataFrame:
 
 def link_decision_log(spark: SparkSession, root: str) -> DataFrame:
     return S.append_log(decision_log(Tables(spark, root)), fresh_dir(spark, "decision-log"))
+
+
+def reconcile_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per forge, action and reason: how many changes the nightly reconciliation would make
+    and how many projects they touch, for review before applying them."""
+    t = Tables(spark, root)
+    both = R.reconcile_hashed(t).withColumn("job", F.lit("hashed")).unionByName(
+        R.reconcile_named(t).withColumn("job", F.lit("named"))
+    )
+    return both.groupBy("job", "action", "reason").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.countDistinct("project_id").alias("n_projects")
+    )

@@ -389,4 +389,17 @@ UNION ALL SELECT 'docs', identifier, status, tag FROM plan""",
 FROM source_files GROUP BY identifier""",
     "pick_readme": """SELECT identifier, min(rel_path) AS rel_path FROM source_files
 WHERE NOT contains(rel_path, '/') AND lower(substr(rel_path, 1, 6)) = 'readme' GROUP BY identifier""",
+    "reconcile_change_summary": with_(
+        DIRS, *HASHED_BASE_CTES, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, CANDS_NAMED, RESOLVABLE_NAMED,
+        *changes_hashed("h_", "repo_links"), *changes_named("n_", "repo_links"), recursive=True,
+    ) + """SELECT job, action, reason, count(*) AS n_changes, count(DISTINCT project_id) AS n_projects
+FROM (SELECT 'hashed' AS job, * FROM h_changes UNION ALL SELECT 'named', * FROM n_changes) GROUP BY ALL""",
+    "orphan_store_usage": with_(*DOC_CTES) + f"""SELECT o.entry,
+       (SELECT count(DISTINCT f.path) FROM fs_entries f WHERE f.kind = 'file'
+          AND (f.path = '{DOC_ROOT}/' || o.entry OR starts_with(f.path, '{DOC_ROOT}/' || o.entry || '/'))) AS n_files,
+       (SELECT coalesce(sum(size), 0) FROM (SELECT DISTINCT f.path, f.size FROM fs_entries f WHERE f.kind = 'file'
+          AND (f.path = '{DOC_ROOT}/' || o.entry OR starts_with(f.path, '{DOC_ROOT}/' || o.entry || '/')))) AS n_bytes,
+       (SELECT max(f.modified_at) FROM fs_entries f
+          WHERE f.path = '{DOC_ROOT}/' || o.entry OR starts_with(f.path, '{DOC_ROOT}/' || o.entry || '/')) AS last_modified_at
+FROM orphans o""",
 }
