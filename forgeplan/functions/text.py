@@ -55,6 +55,22 @@ def set_keys(text: Column, settings: Sequence[tuple[str, Column | str]]) -> Colu
     return unlines(parts)
 
 
+def _java_replacement(text: str) -> str:
+    """Escape a literal for the replacement side of a Java regex substitution."""
+    return text.replace("\\", "\\\\").replace("$", "\\$")
+
+
+def replace_words(text: Column, word: str, replacement: str) -> Column:
+    """Replace every whole-word occurrence of ``word`` (word characters: ASCII letters,
+    digits and '_') with the literal ``replacement``."""
+    return F.regexp_replace(text, rf"\b{java_quote(word)}\b", _java_replacement(replacement))
+
+
+def replace_first_per_line(text: Column, literal: str, replacement: str) -> Column:
+    """Replace the first occurrence of ``literal`` on each line with ``replacement``."""
+    return F.regexp_replace(text, rf"(?dm)^(.*?){java_quote(literal)}", "$1" + _java_replacement(replacement))
+
+
 def replace_whole_line(text: Column, old: str, new: str) -> Column:
     """Lines equal to ``old`` become ``new``."""
     return unlines(F.transform(lines(text), lambda l: F.when(l == old, F.lit(new)).otherwise(l)))

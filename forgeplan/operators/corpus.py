@@ -18,7 +18,9 @@ from forgeplan.functions.text import (
     link_runs,
     manifest_values,
     render_links_and_breaks,
+    replace_first_per_line,
     replace_whole_line,
+    replace_words,
     set_keys,
     strip_blocks,
 )
@@ -58,6 +60,11 @@ DOXYGEN_OVERRIDES = (
 CSS_SELECTOR_LINE = ("body, table, div, p, dl {", "table, p, dl {")
 CSS_BLOCKS = (("h1.groupheader {", "}"), ("a {", "}"))
 
+# LaTeX patches before the PDF build: run pdflatex in batch mode (whole word, every
+# occurrence) and load babel with the Russian option (first occurrence per line).
+LATEX_MAKEFILE_WORD = ("pdflatex", "pdflatex -interaction batchmode")
+LATEX_BABEL = ("\\usepackage{babel}", "\\usepackage[russian]{babel}")
+
 
 def distinct_files(source_files: DataFrame) -> DataFrame:
     """One row per (identifier, rel_path); copies collapse."""
@@ -159,6 +166,17 @@ def patch_stylesheets(texts: DataFrame) -> DataFrame:
     return sheets.select("identifier", "rel_path", text.alias("text"))
 
 
+def patch_latex(texts: DataFrame) -> DataFrame:
+    """The LaTeX Makefile and main document of each tree, patched for an unattended PDF build."""
+    makefiles = texts.filter(F.col("rel_path").endswith("latex/Makefile") & F.col("text").isNotNull()).select(
+        "identifier", "rel_path", replace_words(F.col("text"), *LATEX_MAKEFILE_WORD).alias("text")
+    )
+    documents = texts.filter(F.col("rel_path").endswith("latex/refman.tex") & F.col("text").isNotNull()).select(
+        "identifier", "rel_path", replace_first_per_line(F.col("text"), *LATEX_BABEL).alias("text")
+    )
+    return makefiles.unionByName(documents)
+
+
 def inject_fragments(texts: DataFrame, rendered: DataFrame, marker: str = CONTENTS_MARKER) -> DataFrame:
     """Each 'index.html' page with its tree's README fragment after every marker line."""
     pages = texts.filter(F.col("rel_path").endswith("index.html") & F.col("text").isNotNull())

@@ -34,7 +34,7 @@ def published_pages(trees: TreeInputs) -> DataFrame:
     """(identifier, rel_path, text) of the pages and style sheets each tree publishes."""
     pages = trees.pages().select("identifier", "rel_path", F.col("html").alias("text"))
     sheets = corpus.patch_stylesheets(trees.texts)
-    return pages.unionByName(sheets)
+    return pages.unionByName(sheets).unionByName(corpus.patch_latex(trees.texts))
 
 
 def publish_store(store: DataFrame, pages: DataFrame, builds: DataFrame, orphans: DataFrame, doc_root: str = docs.DOC_ROOT) -> DataFrame:

@@ -119,3 +119,17 @@ def test_transcode_in_spark(spark):
         "d.bin": (None, None),
         "f.txt": ("utf-8", ""),
     }
+
+
+def test_latex_patches(spark):
+    rows = [
+        ("t", "latex/Makefile", "all:\n\tpdflatex refman\n\tmakeindex; pdflatex_x pdflatex\n"),
+        ("t", "latex/refman.tex", "\\usepackage{babel}\\usepackage{babel}\n\\usepackage{babelx}\n"),
+        ("t", "doc/other.tex", "\\usepackage{babel}\n"),
+    ]
+    df = spark.createDataFrame(rows, "identifier string, rel_path string, text string")
+    got = {r.rel_path: r.text for r in corpus.patch_latex(df).collect()}
+    assert got == {
+        "latex/Makefile": "all:\n\tpdflatex -interaction batchmode refman\n\tmakeindex; pdflatex_x pdflatex -interaction batchmode\n",
+        "latex/refman.tex": "\\usepackage[russian]{babel}\\usepackage{babel}\n\\usepackage{babelx}\n",
+    }
