@@ -15,8 +15,8 @@ order, so sorting, ranking and max-by stay plain JVM expressions:
 * the digit run becomes its length without leading zeros (three places) and its digits;
 * the whole key ends with ``1`` (end of string counts as end of run).
 
-Every string is cut into its k digit runs and the k+1 non-digit runs around them
-(some empty), pairing run i with digit run i; an absent digit run counts as zero.
+Run i pairs with digit run i; a trailing non-digit run pairs with an empty digit run,
+which counts as zero, and the empty string is one such piece, so '' equals '0'.
 
 Nothing is cast to a number, so very long digit runs cannot overflow.
 """
@@ -47,22 +47,18 @@ def _encode_non_digits(run: Column) -> Column:
 
 
 def nat_key(s: Column) -> Column:
-    """Pieces are the non-digit runs (``split`` on digit runs, k+1 of them) paired with the
-    k digit runs and a final empty one; an empty digit run counts as zero."""
-    runs = F.split(s, "[0-9]+", -1)
-    digits = F.concat(F.regexp_extract_all(s, F.lit("([0-9]+)"), 1), F.array(F.lit("")))
+    """Pieces pair the non-digit runs (``split`` on digit runs) with the digit runs; a string
+    ending in a non-digit run has one more run than digit runs, and that last piece gets an
+    empty digit run, which counts as zero. Each sub-expression appears once, so Spark
+    evaluates it once per row."""
+    runs = F.split(F.regexp_replace(s, "[0-9]+$", ""), "[0-9]+", -1)
+    digits = F.regexp_extract_all(s, F.lit("([0-9]+)"), 1)
 
     def piece_key(run: Column, d: Column) -> Column:
-        value = F.ltrim(d, F.lit("0"))
+        value = F.ltrim(F.coalesce(d, F.lit("")), F.lit("0"))
         return F.concat(_encode_non_digits(run), F.lit("1"), F.lpad(F.length(value).cast("string"), 3, "0"), value)
 
-    pieces = F.zip_with(runs, digits, piece_key)
-    # The final piece has an empty run and no digits when the string ends in a digit;
-    # it equals the end of the string and is dropped. The first piece always stays, so
-    # every string has at least one piece and '' compares equal to '0'.
-    last_is_empty = (F.size(pieces) > 1) & (F.element_at(pieces, -1) == F.lit("1000"))
-    pieces = F.when(last_is_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return F.concat(F.array_join(pieces, ""), F.lit("1"))
+    return F.concat(F.array_join(F.zip_with(runs, digits, piece_key), ""), F.lit("1"))
 
 
 def version_stem(tag: Column) -> Column:
