@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.functions.encoding import DEFAULT_FALLBACKS
 from forgeplan.operators import corpus, docs, releases
+from forgeplan.session import is_complete, materialize
 from forgeplan.sources.tables import Tables
 
 
@@ -36,9 +37,17 @@ def plan_doc_builds(t: Tables, doc_root: str = docs.DOC_ROOT, module: str = docs
 class TreeInputs:
     """Decoded release trees and the generator inputs derived from them."""
 
-    def __init__(self, source_files: DataFrame, projects: DataFrame, fallbacks: Sequence[str] = DEFAULT_FALLBACKS):
+    def __init__(
+        self,
+        source_files: DataFrame,
+        projects: DataFrame,
+        fallbacks: Sequence[str] = DEFAULT_FALLBACKS,
+        texts: DataFrame | None = None,
+    ):
+        """``texts`` may be an already written copy of the decoded files, so that decoding
+        runs once however many outputs are derived from it."""
         self.files = source_files
-        self.texts = corpus.transcode(source_files, fallbacks)
+        self.texts = texts if texts is not None else corpus.transcode(source_files, fallbacks)
         self.manifests = corpus.parse_manifests(self.texts)
         self.readmes = corpus.pick_readme(source_files)
         self.rendered = corpus.render_readmes(self.readmes, self.texts)
@@ -52,16 +61,23 @@ class TreeInputs:
         return corpus.inject_fragments(self.texts, self.rendered)
 
 
-def prepare_doc_inputs(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBACKS) -> DataFrame:
-    """Everything the generator needs for each planned build whose tree is loaded.
+def build_trees(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBACKS, texts_dir: str | None = None) -> TreeInputs:
+    """Release trees of the planned builds only: the file table is semi-joined with the
+    build identifiers before any content is decoded. With ``texts_dir`` the decoded texts
+    are written there once (the converted files the generators read) and reused."""
+    wanted = plan.builds().select("identifier").distinct()
+    files = plan.t.source_files.join(wanted, "identifier", "left_semi")
+    texts = None
+    if texts_dir is not None:
+        texts = reuse_or_write(lambda: corpus.transcode(files, fallbacks), texts_dir, plan.t.spark)
+    return TreeInputs(files, plan.t.projects, fallbacks, texts)
 
-    Only trees of planned builds are read and decoded: the file table is semi-joined
-    with the build identifiers before any content is touched.
-    """
+
+def prepare_doc_inputs(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBACKS, texts_dir: str | None = None) -> DataFrame:
+    """Everything the generator needs for each planned build whose tree is loaded."""
     builds = plan.builds()
-    wanted = builds.select("identifier").distinct()
-    trees = TreeInputs(plan.t.source_files.join(wanted, "identifier", "left_semi"), plan.t.projects, fallbacks)
-    names = docs.artifact_names(plan.plan).select("identifier", "title", "pdf_name")
+    trees = build_trees(plan, fallbacks, texts_dir)
+    names = docs.artifact_names(builds).select("identifier", "title", "pdf_name")
     n_sources = trees.vala_sources().groupBy("identifier").agg(F.count(F.lit(1)).alias("n_sources"))
     return (
         builds.select("identifier")
@@ -76,3 +92,10 @@ def prepare_doc_inputs(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBAC
             "title", "pdf_name", "readme_html",
         )
     )
+
+
+def reuse_or_write(factory, path: str, spark) -> DataFrame:
+    """A completed earlier write at ``path``, or ``factory()`` written there now."""
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    return materialize(factory(), path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.operators import corpus, docs
-from forgeplan.plans.docs import DocPlan, TreeInputs, prepare_doc_inputs
+from forgeplan.plans.docs import DocPlan, TreeInputs, build_trees, prepare_doc_inputs
 from forgeplan.sinks.snapshots import UnsafeChange, reuse_or_write
 from forgeplan.sources.tables import Tables
 
@@ -80,10 +80,8 @@ def doc_refresh_run(t: Tables, out: str, doc_root: str = docs.DOC_ROOT, allow_al
     orphans = plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
     check_orphans(p.markers, orphans, allow_all)
 
-    wanted = builds.select("identifier").distinct()
-    trees = TreeInputs(t.source_files.join(wanted, "identifier", "left_semi"), t.projects)
-    reuse_or_write(lambda: prepare_doc_inputs(p), f"{out}/inputs", spark)
-    reuse_or_write(lambda: trees.texts.select("identifier", "rel_path", "encoding", "text"), f"{out}/texts", spark)
+    trees = build_trees(p, texts_dir=f"{out}/texts")
+    reuse_or_write(lambda: prepare_doc_inputs(p, texts_dir=f"{out}/texts"), f"{out}/inputs", spark)
     pages = reuse_or_write(lambda: published_pages(trees), f"{out}/pages", spark)
     reuse_or_write(lambda: publish_store(store_rows(t.fs_entries, doc_root), pages, builds, orphans, doc_root), f"{out}/store", spark)
     published = builds.join(pages.select("identifier").distinct(), "identifier", "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.operators import docs as D
 from forgeplan.operators import releases as REL
-from forgeplan.plans.docs import DocPlan, TreeInputs, prepare_doc_inputs as _prepare
+from forgeplan.plans.docs import DocPlan, build_trees, prepare_doc_inputs as _prepare
 from forgeplan.plans.refresh import doc_refresh_run as refresh_run
 from forgeplan.plans.refresh import publish_store, published_pages, store_rows
 from forgeplan.session import fresh_dir
@@ -55,7 +55,12 @@ def artifact_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_doc_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return _prepare(DocPlan(Tables(spark, root)))
+    """Generator inputs per planned build; the plan and the converted texts are written to a
+    new folder first, so each is computed once."""
+    run = fresh_dir(spark, "doc-inputs")
+    p = DocPlan(Tables(spark, root))
+    p.plan = write_new(p.plan, f"{run}/plan")
+    return _prepare(p, texts_dir=f"{run}/texts")
 
 
 def commit_doc_markers(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +71,14 @@ def commit_doc_markers(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_doc_store(spark: SparkSession, root: str) -> DataFrame:
     """The store inventory after publishing every planned build whose tree is loaded."""
+    run = fresh_dir(spark, "store")
     t = Tables(spark, root)
     p = DocPlan(t)
-    builds = p.builds()
-    trees = TreeInputs(t.source_files.join(builds.select("identifier").distinct(), "identifier", "left_semi"), t.projects)
-    store = publish_store(store_rows(t.fs_entries), published_pages(trees), builds, p.orphans)
-    return write_new(store, fresh_dir(spark, "store"))
+    p.plan = write_new(p.plan, f"{run}/plan")
+    trees = build_trees(p, texts_dir=f"{run}/texts")
+    orphans = p.plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
+    store = publish_store(store_rows(t.fs_entries), published_pages(trees), p.builds(), orphans)
+    return write_new(store, f"{run}/store")
 
 
 def doc_refresh_run(spark: SparkSession, root: str) -> DataFrame:
