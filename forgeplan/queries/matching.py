@@ -11,6 +11,8 @@ from forgeplan.operators.candidates import candidate_repos
 from forgeplan.operators.conflicts import resolve_conflicts
 from forgeplan.operators.members import authorized_members as _authorized
 from forgeplan.plans import reconcile as R
+from forgeplan.session import fresh_dir
+from forgeplan.sinks.snapshots import split_valid_links
 from forgeplan.sources.tables import Tables
 
 
@@ -235,5 +237,10 @@ def candidate_blockers_hashed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_repo_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every link row with its first problem (NULL when valid); valid rows are written to a
+    clean snapshot and the others, with their reason, to a quarantine table."""
     t = Tables(spark, root)
-    return L.validate_links(t.repo_links, t.projects).select("id", "project_id", "reason")
+    clean, quarantine = split_valid_links(L.validate_links(t.repo_links, t.projects), fresh_dir(spark, "validated-links"))
+    return clean.select("id", "project_id", F.lit(None).cast("string").alias("reason")).unionByName(
+        quarantine.select("id", "project_id", "reason")
+    )

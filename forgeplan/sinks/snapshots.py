@@ -82,3 +82,23 @@ def append_log(df: DataFrame, path: str) -> DataFrame:
     """Append rows to a log table (created on first use) and return the whole log."""
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def split_valid_links(checked: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows of a validated link table (with a ``reason`` column) to ``out/clean``
+    (reason NULL, link columns only) and ``out/quarantine`` (with the reason)."""
+    link_columns = [c for c in checked.columns if c != "reason"]
+    clean = write_new(checked.filter(F.col("reason").isNull()).select(*link_columns), f"{out}/clean")
+    quarantine = write_new(checked.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return clean, quarantine
+
+
+def write_tag_listings(new_listings: DataFrame, out: str, previous: str | None = None) -> DataFrame:
+    """Write the deduplicated tag table to ``out``: the raw ``new_listings`` folded into the
+    table written earlier at ``previous`` (if any). Each run writes a new folder."""
+    from forgeplan.operators.releases import dedupe_tag_listings, merge_tag_listings
+
+    spark = new_listings.sparkSession
+    if previous is None:
+        return write_new(dedupe_tag_listings(new_listings), out)
+    return write_new(merge_tag_listings(spark.read.parquet(previous), new_listings), out)

@@ -69,3 +69,34 @@ def test_load_snapshot_round_trip(spark, data_dir, scratch):
         assert written.schema == Tables(spark, root).get(name).schema
         assert written.exceptAll(Tables(spark, root).get(name)).count() == 0
         assert Tables(spark, root).get(name).exceptAll(written).count() == 0
+
+
+def test_tag_listings_merge_equals_full_dedupe(spark, data_dir, scratch):
+    from forgeplan.operators.releases import dedupe_tag_listings
+
+    tags = Tables(spark, f"{data_dir}/odd").repo_tags
+    cut = tags.agg(F.percentile_approx("listed_at", 0.5)).first()[0]
+    S.write_tag_listings(tags.filter(F.col("listed_at") <= cut), f"{scratch}/v1")
+    merged = S.write_tag_listings(tags.filter(F.col("listed_at") > cut), f"{scratch}/v2", previous=f"{scratch}/v1")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, dedupe_tag_listings(tags).collect()))
+
+
+def test_validated_links_split(spark, data_dir, scratch):
+    from forgeplan.operators.links import validate_links
+
+    t = Tables(spark, f"{data_dir}/odd")
+    checked = validate_links(t.repo_links, t.projects)
+    clean, quarantine = S.split_valid_links(checked, f"{scratch}/v")
+    assert clean.count() + quarantine.count() == t.repo_links.count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    assert clean.columns == t.repo_links.columns
+
+
+def test_nightly_run_resumes_at_second_step(spark, data_dir, scratch):
+    from forgeplan.queries.reconcile import run_both, run_hashed
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    run_hashed(t, f"{scratch}/n/hashed")
+    resumed = run_both(t, f"{scratch}/n")
+    fresh = run_both(t, f"{scratch}/m")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
