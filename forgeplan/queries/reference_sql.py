@@ -402,4 +402,13 @@ FROM (SELECT 'hashed' AS job, * FROM h_changes UNION ALL SELECT 'named', * FROM
        (SELECT max(f.modified_at) FROM fs_entries f
           WHERE f.path = '{DOC_ROOT}/' || o.entry OR starts_with(f.path, '{DOC_ROOT}/' || o.entry || '/')) AS last_modified_at
 FROM orphans o""",
+    "insert_links": with_(*HASHED_BASE_CTES, unlinked("u", "cands_hashed", "repo_links"), greedy("g", "u"), recursive=True)
+    + """SELECT * FROM repo_links
+UNION ALL
+SELECT (SELECT max(id) FROM repo_links) + project_id + 1, project_id, path, path, type, '', 1, NULL::VARCHAR, NULL::TIMESTAMP FROM g""",
+    "commit_doc_markers": with_(*DOC_CTES) + """SELECT entry, marker FROM markers
+WHERE marker IS NOT NULL AND entry NOT IN (SELECT entry FROM orphans)
+  AND entry NOT IN (SELECT identifier FROM plan WHERE status = 'build')
+UNION ALL
+SELECT identifier, tag FROM plan WHERE status = 'build'""",
 }
