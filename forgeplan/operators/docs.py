@@ -10,6 +10,7 @@ from forgeplan.functions.versions import version_key, with_version_key
 from forgeplan.operators.links import VCS_SPELLINGS
 
 DOC_ROOT = "/var/doc/tracker"
+# Tracker module whose projects get embedded documentation.
 DOC_MODULE = "redmine_embedded"
 TAGGED_TYPES = VCS_SPELLINGS["Git"] + VCS_SPELLINGS["Mercurial"]
 
