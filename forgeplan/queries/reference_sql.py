@@ -411,4 +411,36 @@ WHERE marker IS NOT NULL AND entry NOT IN (SELECT entry FROM orphans)
   AND entry NOT IN (SELECT identifier FROM plan WHERE status = 'build')
 UNION ALL
 SELECT identifier, tag FROM plan WHERE status = 'build'""",
+    "stream_latest_release": with_(RELEASES, RANKED, LATEST) + "SELECT root_url, tag FROM latest",
+    "stream_daily_new_releases": with_(FIRST_RELEASE) + """SELECT CAST(released_at AS DATE) AS day, count(*) AS n_tags,
+       count(DISTINCT root_url) AS n_repos FROM firsts GROUP BY 1""",
+    "stream_build_queue": with_(*DOC_CTES) + "SELECT identifier, root_url, tag FROM plan WHERE status = 'build'",
+    "load_tracker_snapshot": "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(DISTINCT {k}) AS n_ids, count(*) - count({k}) AS n_null_ids FROM {t}"
+        for t, k in (("projects", "id"), ("tracker_users", "id"), ("email_addresses", "id"), ("members", "id"),
+                     ("tracker_roles", "id"), ("enabled_modules", "id"), ("repo_links", "id"))
+    ),
+    "read_delimited_exports": "SELECT * FROM repo_links",
+    "scan_release_files": """SELECT identifier, rel_path, octet_length(content) AS size, content
+FROM (SELECT DISTINCT identifier, rel_path, content FROM source_files)""",
+    "scan_doc_store": f"""SELECT e.entry,
+       (SELECT max(regexp_replace(coalesce(f.text, ''), '\\n+$', '')) FROM fs_entries f
+        WHERE f.kind = 'file' AND f.path = '{DOC_ROOT}/' || e.entry || '/tag') AS marker
+FROM (SELECT DISTINCT substr(path, {len(DOC_ROOT) + 2}) AS entry FROM fs_entries
+      WHERE starts_with(path, '{DOC_ROOT}/') AND substr(path, {len(DOC_ROOT) + 2}) <> ''
+        AND NOT contains(substr(path, {len(DOC_ROOT) + 2}), '/')) e""",
+    "candidate_blockers_hashed": with_(
+        *HASHED_BASE_CTES, unlinked("u", "cands_hashed", "repo_links"), greedy("g", "u"), recursive=True,
+    ) + """SELECT r.repo_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM forge_repos x JOIN forge_users fu ON fu.forge = x.forge AND fu.user_id = x.owner_id
+                             WHERE x.forge = 'hashed' AND x.repo_id = r.repo_id) THEN 'no_owner'
+            WHEN r.repo_id NOT IN (SELECT repo_id FROM owner_hashed) THEN 'no_account'
+            WHEN r.repo_id NOT IN (SELECT repo_id FROM match_hashed) THEN 'no_project'
+            WHEN NOT EXISTS (SELECT 1 FROM owner_hashed o JOIN match_hashed m ON m.repo_id = o.repo_id
+                             JOIN authorized a ON a.user_id = o.user_id AND a.project_id = m.project_id
+                             WHERE o.repo_id = r.repo_id) THEN 'no_role'
+            WHEN NOT EXISTS (SELECT 1 FROM u JOIN hashed_paths h ON h.path = u.path WHERE h.repo_id = r.repo_id) THEN 'linked'
+            WHEN NOT EXISTS (SELECT 1 FROM g JOIN hashed_paths h ON h.path = g.path WHERE h.repo_id = r.repo_id) THEN 'conflict'
+            ELSE 'accepted' END AS outcome
+FROM (SELECT DISTINCT repo_id FROM forge_repos WHERE forge = 'hashed') r""",
 }
