@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeplan.functions.paths import last_segment
-from forgeplan.functions.versions import version_key, with_version_key
+from forgeplan.functions.versions import with_version_key
 from forgeplan.operators.links import VCS_SPELLINGS
 
 DOC_ROOT = "/var/doc/tracker"
@@ -110,13 +110,26 @@ def artifact_names(plan: DataFrame) -> DataFrame:
 
 def stale_doc_lag(stale: DataFrame, tags: DataFrame) -> DataFrame:
     """For stale targets with a marker: how many distinct release tags of the repository are
-    newer than the marker in version order (the marker need not be one of them)."""
+    newer than the marker in version order (the marker need not be one of them).
+
+    The comparison is an inner join on root_url (so adaptive execution can split a hot
+    repository's tags across tasks) followed by a count; targets with no newer tag are
+    added back with 0.
+    """
     behind = stale.filter((F.col("status") == "build") & F.col("marker").isNotNull()).select(
-        "identifier", "marker", "tag", "root_url", version_key(F.col("marker")).alias("_mk")
+        "identifier", "marker", "tag", "root_url"
+    )
+    marked = with_version_key(behind.select("identifier", "root_url", "marker"), "marker", "_mk")
+    keyed = with_version_key(tags.select("root_url", F.col("tag").alias("_t")).distinct(), "_t", "_tk")
+    newer = (
+        keyed.join(marked, "root_url")
+        .filter(F.col("_tk") > F.col("_mk"))
+        .groupBy("identifier")
+        .agg(F.count(F.lit(1)).alias("n_newer"))
+    )
+    return behind.join(newer, "identifier", "left").select(
+        "identifier", "marker", "tag", F.coalesce(F.col("n_newer"), F.lit(0)).cast("bigint").alias("n_newer")
     )
-    keyed = with_version_key(tags.select(F.col("root_url").alias("_ru"), F.col("tag").alias("_t")).distinct(), "_t", "_tk")
-    newer = behind.join(keyed, (F.col("root_url") == F.col("_ru")) & (F.col("_tk") > F.col("_mk")), "left")
-    return newer.groupBy("identifier", "marker", "tag").agg(F.count("_t").alias("n_newer"))
 
 
 def committed_markers(markers: DataFrame, plan: DataFrame, orphans: DataFrame) -> DataFrame:

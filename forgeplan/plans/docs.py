@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.functions.encoding import DEFAULT_FALLBACKS
 from forgeplan.operators import corpus, docs, releases
-from forgeplan.session import is_complete, materialize
+from forgeplan.session import step
 from forgeplan.sources.tables import Tables
 
 
@@ -69,7 +69,7 @@ def build_trees(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBACKS, tex
     files = plan.t.source_files.join(wanted, "identifier", "left_semi")
     texts = None
     if texts_dir is not None:
-        texts = reuse_or_write(lambda: corpus.transcode(files, fallbacks), texts_dir, plan.t.spark)
+        texts = step(plan.t.spark, texts_dir, lambda: corpus.transcode(files, fallbacks))
     return TreeInputs(files, plan.t.projects, fallbacks, texts)
 
 
@@ -93,9 +93,3 @@ def prepare_doc_inputs(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBAC
         )
     )
 
-
-def reuse_or_write(factory, path: str, spark) -> DataFrame:
-    """A completed earlier write at ``path``, or ``factory()`` written there now."""
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    return materialize(factory(), path)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from forgeplan.operators import corpus, docs
 from forgeplan.plans.docs import DocPlan, TreeInputs, build_trees, prepare_doc_inputs
-from forgeplan.sinks.snapshots import UnsafeChange, reuse_or_write
+from forgeplan.session import step
+from forgeplan.sinks.snapshots import UnsafeChange
 from forgeplan.sources.tables import Tables
 
 STORE_COLUMNS = ["path", "kind", "size", "modified_at", "text"]
@@ -75,17 +76,17 @@ def doc_refresh_run(t: Tables, out: str, doc_root: str = docs.DOC_ROOT, allow_al
     """Run (or resume) a refresh under ``out``; returns one row per plan row with its outcome."""
     spark = t.spark
     p = DocPlan(t, doc_root)
-    plan = reuse_or_write(lambda: p.plan, f"{out}/plan", spark)
+    plan = step(spark, f"{out}/plan", lambda: p.plan)
     builds = plan.filter(F.col("status") == "build")
     orphans = plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
     check_orphans(p.markers, orphans, allow_all)
 
     trees = build_trees(p, texts_dir=f"{out}/texts")
-    reuse_or_write(lambda: prepare_doc_inputs(p, texts_dir=f"{out}/texts"), f"{out}/inputs", spark)
-    pages = reuse_or_write(lambda: published_pages(trees), f"{out}/pages", spark)
-    reuse_or_write(lambda: publish_store(store_rows(t.fs_entries, doc_root), pages, builds, orphans, doc_root), f"{out}/store", spark)
+    step(spark, f"{out}/inputs", lambda: prepare_doc_inputs(p, texts_dir=f"{out}/texts"))
+    pages = step(spark, f"{out}/pages", lambda: published_pages(trees))
+    step(spark, f"{out}/store", lambda: publish_store(store_rows(t.fs_entries, doc_root), pages, builds, orphans, doc_root))
     published = builds.join(pages.select("identifier").distinct(), "identifier", "left_semi")
-    reuse_or_write(lambda: docs.committed_markers(p.markers, published, orphans), f"{out}/markers", spark)
+    step(spark, f"{out}/markers", lambda: docs.committed_markers(p.markers, published, orphans))
     done = published.select("identifier").withColumn("_pub", F.lit(True))
     outcome = (
         F.when(F.col("status") == "orphan", F.lit("removed"))

@@ -61,6 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -76,6 +84,37 @@ def materialize(df, path: str):
     return df.sparkSession.read.parquet(path)
 
 
+def completed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished write of step ``path`` (``<path>/attempt=<id>``), if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found is None or len(found) == 0:
+        return None
+    return sorted(str(f.getPath().getParent().toString()) for f in found)[0]
+
+
+def read_step(spark: SparkSession, path: str):
+    """Read the finished write of step ``path``; fail if the step never finished."""
+    done = completed_attempt(spark, path)
+    if done is None:
+        raise FileNotFoundError(f"step {path} has no finished write")
+    return spark.read.parquet(done)
+
+
+def step(spark: SparkSession, path: str, factory):
+    """Reuse the finished write of step ``path``, or build ``factory()`` and write it.
+
+    Each try writes to its own ``attempt=<id>`` folder, so a stop in the middle of a
+    write leaves an unfinished attempt that is ignored (and never deleted) and the rerun
+    resumes with a new one.
+    """
+    done = completed_attempt(spark, path)
+    if done is not None:
+        return spark.read.parquet(done)
+    return materialize(factory(), f"{path}/attempt={uuid.uuid4().hex}")
+
+
 def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -87,8 +126,11 @@ __all__ = [
     "apply_recommended",
     "checkpoint_root",
     "fresh_dir",
+    "glob_exists",
     "is_complete",
     "local_path",
     "materialize",
+    "read_step",
+    "step",
     "path_exists",
 ]

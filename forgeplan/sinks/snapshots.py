@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.plans.reconcile import apply_changes
-from forgeplan.session import is_complete
+from forgeplan.session import step
 
 
 class UnsafeChange(RuntimeError):
@@ -25,16 +25,6 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def reuse_or_write(df_factory, path: str, spark: SparkSession) -> DataFrame:
-    """Read a completed earlier write at ``path``; otherwise build and write it now.
-
-    This makes a job resumable: a rerun after a stop reuses every finished step.
-    """
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    return write_new(df_factory(), path)
-
-
 def check_not_all(table: DataFrame, key: str, removed_keys: DataFrame, what: str, allow_all: bool = False) -> None:
     """Raise ``UnsafeChange`` when ``removed_keys`` covers every key of a non-empty ``table``.
 
@@ -66,16 +56,18 @@ def insert_links(links: DataFrame, accepted: DataFrame, out: str) -> DataFrame:
 
 
 def apply_link_changes(links: DataFrame, changes_factory, out: str, allow_all: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Record the change set under ``out/changes``, then write the new link table under
-    ``out/repo_links``. Both steps are reused when a previous run finished them, so a rerun
-    after a stop applies the same change set. Returns (changes, links)."""
+    """Record the change set as step ``out/changes``, then write the new link table as step
+    ``out/repo_links``. Finished steps are reused, so a rerun after a stop applies the same
+    change set. Returns (changes, links)."""
     spark = links.sparkSession
-    changes = reuse_or_write(changes_factory, f"{out}/changes", spark)
-    if is_complete(spark, f"{out}/repo_links"):
-        return changes, spark.read.parquet(f"{out}/repo_links")
-    deleted = changes.filter(F.col("action") == "delete").select(F.col("link_id").alias("id"))
-    check_not_all(links, "id", deleted, "links", allow_all)
-    return changes, write_new(apply_changes(links, changes), f"{out}/repo_links")
+    changes = step(spark, f"{out}/changes", changes_factory)
+
+    def new_links() -> DataFrame:
+        deleted = changes.filter(F.col("action") == "delete").select(F.col("link_id").alias("id"))
+        check_not_all(links, "id", deleted, "links", allow_all)
+        return apply_changes(links, changes)
+
+    return changes, step(spark, f"{out}/repo_links", new_links)
 
 
 def append_log(df: DataFrame, path: str) -> DataFrame:

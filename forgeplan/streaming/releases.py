@@ -2,9 +2,10 @@
 
 Each job is a streaming aggregation whose state lives in the state store under the
 query's checkpoint folder. Micro-batch results are written by ``foreachBatch`` to
-``<out>/batch_id=<n>`` with overwrite, so a replayed batch after a restart rewrites
-the same folder instead of adding rows: no loss, no double counting. The current
-result is the fold of all batch folders, a small aggregate on read.
+``<out>/batch_id=<n>/attempt=<id>``; a batch replayed after a restart is skipped when
+one of its attempts completed, and the fold on read is a max or min, so rows of an
+interrupted attempt cannot change it: no loss, no double counting, and nothing written
+earlier is ever removed. The current result is that fold, a small aggregate on read.
 
 Late rows need no watermark: the state is one row per repository (or per
 repository and tag), which grows with the catalogue, not with time.
@@ -12,12 +13,15 @@ repository and tag), which grows with the catalogue, not with time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.functions.versions import with_version_key
 from forgeplan.operators import releases as REL
 from forgeplan.schemas import REPO_TAGS
+from forgeplan.session import glob_exists
 
 
 def tag_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,7 +31,10 @@ def tag_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> Da
 
 def _batch_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        folder = f"{out}/batch_id={batch_id}"
+        if glob_exists(batch.sparkSession, f"{folder}/attempt=*/_SUCCESS"):
+            return
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -45,7 +52,7 @@ def run_to_end(updates: DataFrame, out: str, checkpoint: str, mode: str = "updat
 
 
 def _batches(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
+    return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*/attempt=*")
 
 
 def latest_release_updates(tags: DataFrame) -> DataFrame:

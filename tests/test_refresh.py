@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from forgeplan.operators.docs import DOC_ROOT
 from forgeplan.plans.docs import DocPlan
 from forgeplan.plans.refresh import doc_refresh_run
+from forgeplan.session import read_step
 from forgeplan.sources.tables import Tables
 
 
@@ -16,7 +17,7 @@ def test_refresh_commits_published_builds_and_resumes(spark, data_dir, scratch):
     assert first == again
 
     outcome = {r[0]: (r[1], r[2], r[3]) for r in first}
-    markers = {r.entry: r.marker for r in spark.read.parquet(f"{out}/markers").collect()}
+    markers = {r.entry: r.marker for r in read_step(spark, f"{out}/markers").collect()}
     before = {r.entry: r.marker for r in DocPlan(t).markers.collect()}
     published = {i for i, (_, _, o) in outcome.items() if o == "published"}
     orphans = {i for i, (s, _, _) in outcome.items() if s == "orphan"}
@@ -32,7 +33,7 @@ def test_refresh_commits_published_builds_and_resumes(spark, data_dir, scratch):
     for ident in not_built:
         assert markers.get(ident) == before.get(ident)
 
-    store = spark.read.parquet(f"{out}/store")
+    store = read_step(spark, f"{out}/store")
     entries = store.select(F.regexp_extract("path", f"^{DOC_ROOT}/([^/]+)", 1).alias("e")).distinct()
     assert not ({r.e for r in entries.collect()} & orphans)
     tags = {r.path: r.text for r in store.filter(F.col("path").endswith("/tag")).collect()}

@@ -1,5 +1,7 @@
 """Snapshot sinks: safety checks, resumption, the second-run property and typed loading."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,15 @@ def test_nightly_run_resumes_at_second_step(spark, data_dir, scratch):
     resumed = run_both(t, f"{scratch}/n")
     fresh = run_both(t, f"{scratch}/m")
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_unfinished_step_is_ignored_on_rerun(spark, scratch):
+    from forgeplan.session import step
+
+    links = small_links(spark)
+    # An attempt folder without its _SUCCESS marker stands for a write stopped midway.
+    links.limit(1).write.parquet(f"{scratch}/s/attempt=stopped")
+    os.remove(f"{scratch}/s/attempt=stopped/_SUCCESS")
+    first = step(spark, f"{scratch}/s", lambda: links)
+    again = step(spark, f"{scratch}/s", lambda: links.limit(0))
+    assert first.count() == 2 and again.count() == 2
