@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgeplan.functions.dates import utc_month
 from forgeplan.functions.versions import is_release_tag, with_version_key
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -132,7 +133,7 @@ def monthly_release_counts(repo_tags: DataFrame) -> DataFrame:
     """Per (month, forge): distinct release tags first tagged that month, and distinct repositories."""
     firsts = release_first_times(repo_tags)
     return firsts.groupBy(
-        F.trunc("released_at", "month").alias("month"), forge_of(F.col("root_url")).alias("forge")
+        utc_month(F.col("released_at")).alias("month"), forge_of(F.col("root_url")).alias("forge")
     ).agg(F.count(F.lit(1)).alias("n_tags"), F.countDistinct("root_url").alias("n_repos"))
 
 
@@ -141,6 +142,6 @@ def approx_monthly_active_repos(repo_tags: DataFrame, rsd: float = 0.01) -> Data
 
     One pass with no distinct shuffle; repeated rows cannot change a sketch.
     """
-    return release_rows(repo_tags).groupBy(F.trunc("tagged_at", "month").alias("month")).agg(
+    return release_rows(repo_tags).groupBy(utc_month(F.col("tagged_at")).alias("month")).agg(
         F.approx_count_distinct("root_url", rsd).cast("double").alias("n_repos_est")
     )

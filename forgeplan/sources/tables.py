@@ -11,15 +11,23 @@ from forgeplan.schemas import TABLES
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in order, cast to the declared types where they differ.
 
+    Timestamps stored without a zone are read as UTC instants.
+
     A missing column fails the job at analysis time instead of reading as empty.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
     for f in schema.fields:
+        c = f"`{f.name}`"
         if have.get(f.name) == f.dataType:
-            exprs.append(f"`{f.name}`")
+            exprs.append(c)
+        elif isinstance(have.get(f.name), T.TimestampNTZType) and isinstance(f.dataType, T.TimestampType):
+            # Stored wall-clock times are UTC: rebuild the instant in UTC, whatever the session zone.
+            exprs.append(
+                f"make_timestamp(year({c}), month({c}), day({c}), hour({c}), minute({c}), date_part('SECOND', {c}), 'UTC') AS {c}"
+            )
         else:
-            exprs.append(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`")
+            exprs.append(f"CAST({c} AS {f.dataType.simpleString()}) AS {c}")
     return df.selectExpr(*exprs)
 
 

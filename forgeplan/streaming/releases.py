@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeplan.functions.dates import utc_date
 from forgeplan.functions.versions import with_version_key
 from forgeplan.operators import releases as REL
 from forgeplan.schemas import REPO_TAGS
@@ -75,7 +76,7 @@ def first_release_updates(tags: DataFrame) -> DataFrame:
 
 def daily_release_result(spark: SparkSession, out: str) -> DataFrame:
     firsts = _batches(spark, out).groupBy("root_url", "tag").agg(F.min("released_at").alias("released_at"))
-    return firsts.groupBy(F.to_date("released_at").alias("day")).agg(
+    return firsts.groupBy(utc_date(F.col("released_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_tags"), F.countDistinct("root_url").alias("n_repos")
     )
 

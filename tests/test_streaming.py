@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from forgeplan.functions.dates import utc_date
 from forgeplan.operators import releases as REL
 from forgeplan.plans.docs import DocPlan
 from forgeplan.operators.docs import TAGGED_TYPES
@@ -31,7 +32,7 @@ def test_latest_and_daily_survive_restart(spark, data_dir, scratch):
     daily = S.stream_daily_new_releases(spark, src, f"{scratch}/daily", f"{scratch}/ck2")
     assert rows(latest) == rows(REL.latest_release(t.repo_tags))
     firsts = REL.release_first_times(t.repo_tags)
-    want = firsts.groupBy(F.to_date("released_at").alias("day")).agg(F.count(F.lit(1)), F.countDistinct("root_url"))
+    want = firsts.groupBy(utc_date(F.col("released_at")).alias("day")).agg(F.count(F.lit(1)), F.countDistinct("root_url"))
     assert rows(daily) == rows(want)
     again = S.stream_daily_new_releases(spark, src, f"{scratch}/daily", f"{scratch}/ck2")
     assert rows(again) == rows(want)
