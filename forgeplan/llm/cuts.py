@@ -24,27 +24,23 @@ def minimax_starts(rows: DataFrame, parts: int, cells: int = 16384) -> list[int]
     ``rows`` has bigint columns ``key`` (its values at most 2**63 - 1 apart, not NULL) and
     ``size`` (not negative). No rows give no cuts.
     """
-    frame = rows.select("key", "size", F.lit(0).cast("bigint").alias("cell"))
-    found = list(_sums(frame).values())
-    if not found:
+    low, high = rows.agg(F.min("key"), F.max("key")).first()
+    if low is None:
         return []
-    frame, line = _split(frame, {0: found[0]}, cells)
-    numbered = dict(line)
+    width = (high - low) // cells + 1
+    frame = rows.select("key", "size", F.expr(f"(key - {low}L) div {width}L").alias("cell"))
+    found = _sums(frame)
     while True:
-        order = sorted(numbered, key=lambda c: numbered[c][0])
-        line = [numbered[c] for c in order]
+        order = sorted(found, key=lambda c: found[c][0])
+        line = [found[c] for c in order]
         capacity = least_capacity(line, parts)
         wanted = _cells_to_split(line, capacity, parts)
         if not wanted:
             return [line[i][0] for i in even_cuts(line, capacity, parts)]
-        chosen = {order[i]: numbered[order[i]] for i in wanted}
-        first = max(numbered) + 1
-        frame_part, finer = _split(frame, chosen, max(2 * len(chosen), cells // 4), first)
-        for c in chosen:
-            del numbered[c]
-        numbered |= finer
-        # later rounds look only into the cells just made or still whole
-        frame = frame.join(F.broadcast(_cell_table(frame, chosen)), "cell", "left_anti").unionByName(frame_part)
+        first, fan = max(found) + 1, max(2, cells // 4 // len(wanted))
+        split = {order[i]: found.pop(order[i]) for i in wanted}
+        frame = _split(frame, split, first, fan)
+        found |= _sums(frame.where(F.col("cell") >= first))
 
 
 def _sums(frame: DataFrame) -> dict[int, Cell]:
@@ -52,21 +48,15 @@ def _sums(frame: DataFrame) -> dict[int, Cell]:
     return {r[0]: (r[1], r[2], r[3]) for r in found}
 
 
-def _cell_table(frame: DataFrame, chosen: dict[int, Cell]) -> DataFrame:
-    return frame.sparkSession.sql("SELECT * FROM VALUES " + ", ".join(f"({c}L)" for c in chosen) + " AS t(cell)")
-
-
-def _split(frame: DataFrame, chosen: dict[int, Cell], cells: int, first: int = 1) -> tuple[DataFrame, dict[int, Cell]]:
-    """Divide the chosen cells into equal key ranges, ``cells`` in all, numbered from ``first``."""
-    fan = cells // len(chosen)
+def _split(frame: DataFrame, split: dict[int, Cell], first: int, fan: int) -> DataFrame:
+    """Divide each given cell into ``fan`` equal key ranges, numbered from ``first``."""
     rows = ", ".join(
-        f"({c}L, {lo}L, {(hi - lo) // fan + 1}L, {first + i * fan}L)" for i, (c, (lo, hi, _)) in enumerate(chosen.items())
+        f"({c}L, {low}L, {(high - low) // fan + 1}L, {first + i * fan}L)"
+        for i, (c, (low, high, _)) in enumerate(split.items())
     )
     ranges = frame.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS t(cell, low, width, base)")
-    finer = frame.join(F.broadcast(ranges), "cell").select(
-        "key", "size", F.expr("base + (key - low) div width").alias("cell")
-    )
-    return finer, _sums(finer)
+    finer = F.coalesce(F.expr("base + (key - low) div width"), "cell")
+    return frame.join(F.broadcast(ranges), "cell", "left").select("key", "size", finer.alias("cell"))
 
 
 def _walk(ends: list[int], line: list[Cell], capacity: int, parts: int, whole: bool) -> list[int] | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import read_table
 
@@ -28,3 +29,9 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def dedupe_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which document of its group of equal texts stays."""
+    found = find_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
