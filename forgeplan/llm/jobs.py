@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import read_table
+from forgeplan.llm.warc import read_warc, write_warc
+from forgeplan.session import fresh_dir
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +37,12 @@ def dedupe_documents(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which document of its group of equal texts stays."""
     found = find_copies(read_table(spark, root, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records that the archives hold."""
+    folder = fresh_dir(spark, "warc")
+    write_warc(read_table(spark, root, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
