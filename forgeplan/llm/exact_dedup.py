@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.llm.tables import BLANKS, ROW_ID, keep_rows, readable, stored, with_row_id
@@ -137,10 +137,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """
     docs = readable(docs)
     text = F.coalesce(docs["text"], F.lit(""))
-    bare = F.translate(text, BLANKS, "")
+
+    def bare(column: Column) -> Column:
+        return F.translate(F.coalesce(column, F.lit("")), BLANKS, "")
+
     digests = with_row_id(
         docs,
-        {"doc_id": docs["doc_id"], "points": F.char_length(text), "text_sha256": F.sha2(bare.cast("binary"), 256)},
+        {"doc_id": docs["doc_id"], "points": F.char_length(text), "text_sha256": F.sha2(bare(docs["text"]).cast("binary"), 256)},
     )
     digests = stored(
         digests.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - FINGERPRINT_BITS)),
@@ -150,9 +153,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
     few = suspected.count() <= BROADCAST_ROWS
     suspected = F.broadcast(suspected) if few else suspected.hint("merge")
 
-    texts = with_row_id(docs, {"bare": bare}).join(suspected, ROW_ID, "left_semi")
+    texts = with_row_id(docs, {"text": docs["text"]}).join(suspected, ROW_ID, "left_semi")
     checked = (
-        texts.groupBy("bare")
+        texts.groupBy(bare(texts["text"]).alias("bare"))
         .agg(F.count("*").alias("copies"))
         .select(F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"), "copies")
         .groupBy("text_sha256")
@@ -169,6 +172,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
         .alias("group_size"),
         *[F.bitwise_not(f"best.{c}").alias(f"keep_{c}") for c in ("doc_id", *ROW_ID)],
     )
+    # stored, so that Spark can split the rows of a group of many copies in the join below
+    groups = stored(groups, "copy-groups")
     alone = F.col("group_size").isNull()
     first = (F.col("keep_row_file") == F.col("row_file")) & (F.col("keep_row_index") == F.col("row_index"))
     return digests.join(groups, "text_sha256", "left").select(
