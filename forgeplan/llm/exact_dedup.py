@@ -18,12 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgeplan.llm.tables import BLANKS, ROW_ID, keep_rows, readable, stored, with_row_id
+from forgeplan.llm.tables import BLANKS, ROW_ID, keep_rows, matched, readable, stored, with_row_id
 
 FINGERPRINT_BITS = 48
 RUN_ROWS = 1_000_000
-# Suspects up to this number are broadcast (some 50 MB); more go through a shuffled join.
-BROADCAST_ROWS = 500_000
 
 
 def rice_encode(values: np.ndarray) -> bytes:
@@ -149,9 +147,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         digests.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - FINGERPRINT_BITS)),
         "digests",
     )
-    suspected = stored(suspects(digests), "suspects")
-    few = suspected.count() <= BROADCAST_ROWS
-    suspected = F.broadcast(suspected) if few else suspected.hint("merge")
+    suspected = matched(stored(suspects(digests), "suspects"))
 
     texts = with_row_id(docs, {"text": docs["text"]}).join(suspected, ROW_ID, "left_semi")
     checked = (

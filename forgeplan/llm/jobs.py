@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.llm.exact_dedup import find_copies
+from forgeplan.llm.mixing import mix_rows
 from forgeplan.llm.sharding import shard_rows
-from forgeplan.llm.tables import read_table
+from forgeplan.llm.tables import WORD, read_table
 from forgeplan.llm.warc import read_warc, write_warc
 from forgeplan.session import fresh_dir
 
@@ -46,3 +47,17 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_warc(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes.
+
+    Each source is a member of its own; sources weigh 5, 2 and 1 in turn and together give
+    as many words as the corpus has.
+    """
+    docs = read_table(spark, root, "documents")
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    found = mix_rows(docs, words, F.array(docs["source"]))
+    return found.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )

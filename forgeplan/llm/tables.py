@@ -12,6 +12,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_ID = ["row_file", "row_index"]
+# Row ids up to this number are broadcast (some 50 MB); more go through a shuffled join.
+BROADCAST_ROWS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,24 +43,26 @@ def readable(df: DataFrame) -> DataFrame:
     return df if plain else stored(df, "rows")
 
 
+def matched(ids: DataFrame) -> DataFrame:
+    """A stored table of row ids, marked for a broadcast if it is small enough to hold in memory.
+
+    A larger one is joined by a shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("merge")
+
+
 def keep_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``df`` (a ``readable`` table) whose row id is in ``kept``, columns unchanged.
 
-    The row ids get names that no column of ``df`` has, so extra columns never clash.
+    If ``kept`` has a column ``copies``, each row is repeated so many times. The row ids get
+    names that no column of ``df`` has, so extra columns never clash.
     """
-    names = [free_name(df, c) for c in ROW_ID]
-    ids = kept.select(*[F.col(c).alias(n) for c, n in zip(ROW_ID, names)])
-    rows = with_row_id(df, {"row": F.struct(*[df[f"`{c}`"] for c in df.columns])})
-    rows = rows.withColumnsRenamed(dict(zip(ROW_ID, names)))
-    return rows.join(ids, names, "left_semi").select("row.*")
-
-
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores before it until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = "_" + name
-    return name
+    copies = F.col("copies") if "copies" in kept.columns else F.lit(1)
+    ids = stored(kept.where(copies > 0).select(*ROW_ID, copies.cast("int").alias("copies")), "kept")
+    rows = with_row_id(df, {"row": F.struct(*[df[f"`{c}`"] for c in df.columns])}).join(matched(ids), ROW_ID)
+    if "copies" in kept.columns:
+        rows = rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return rows.select("row.*")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
