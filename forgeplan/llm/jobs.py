@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.mixing import mix_rows
+from forgeplan.llm.near_dedup import find_near_copies
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import WORD, read_table
 from forgeplan.llm.warc import read_warc, write_warc
@@ -61,3 +62,9 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
+
+
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to by sets of 4-word shingles."""
+    found = find_near_copies(read_table(spark, root, "documents"), width=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
