@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.llm.exact_dedup import find_copies
+from forgeplan.llm.labels import id_fold
 from forgeplan.llm.mixing import mix_rows
 from forgeplan.llm.near_dedup import find_near_copies
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import WORD, read_table
+from forgeplan.llm.toxicity import fit_toxicity, score_toxicity
 from forgeplan.llm.warc import read_warc, write_warc
 from forgeplan.session import fresh_dir
 
@@ -68,3 +70,24 @@ def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the group of near copies it belongs to by sets of 4-word shingles."""
     found = find_near_copies(read_table(spark, root, "documents"), width=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _held_out_scores(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        (id_fold(F.col("doc_id"), folds) == fold).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def _known_labels(spark: SparkSession, root: str, label: str, folds: int, fold: int) -> DataFrame:
+    labels = read_table(spark, root, "labels")
+    return labels.where(id_fold(labels["doc_id"], folds) != fold).select("doc_id", F.col(label).alias("label"))
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out of the learning."""
+    docs = read_table(spark, root, "documents")
+    model = fit_toxicity(docs, _known_labels(spark, root, "toxic", 5, 0))
+    return _held_out_scores(score_toxicity(docs, model), 5, 0)
