@@ -9,6 +9,7 @@ from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.labels import id_fold
 from forgeplan.llm.mixing import mix_rows
 from forgeplan.llm.near_dedup import find_near_copies
+from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import WORD, read_table
 from forgeplan.llm.toxicity import fit_toxicity, score_toxicity
@@ -91,3 +92,10 @@ def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = fit_toxicity(docs, _known_labels(spark, root, "toxic", 5, 0))
     return _held_out_scores(score_toxicity(docs, model), 5, 0)
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is held out of the learning."""
+    docs = read_table(spark, root, "documents")
+    model = fit_quality(docs, _known_labels(spark, root, "quality", 3, 1))
+    return _held_out_scores(score_quality(docs, model), 3, 1)
