@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -31,6 +32,22 @@ def text_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), np.uint16), starts
 
 
+def slices(texts: list[str | None], most: int = 1 << 20) -> Iterator[slice]:
+    """Consecutive slices of up to ``most`` characters; a longer text is a slice of its own.
+
+    They bound the memory of a scan, whatever the lengths of the texts.
+    """
+    start = size = 0
+    for i, text in enumerate(texts):
+        length = len(text or "") + 1
+        if size and size + length > most:
+            yield slice(start, i)
+            start, size = i, 0
+        size += length
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def runs_of(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of one kind, blanks left out."""
     edge = np.flatnonzero(np.diff(kind, prepend=np.uint8(255))).astype(np.int64)

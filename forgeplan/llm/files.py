@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.llm.cuts import minimax_starts
+from forgeplan.llm.tables import filled
 
-LARGEST = 2**63 - 1
 # Ranges of small tables are this small, so that several tasks share the work.
 LEAST_RANGE = 4 << 20
 SPREAD = 32
@@ -43,7 +43,7 @@ def committed_file(folder: str, name: str):
 
 def order_key(column: Column) -> Column:
     """A sort key for ids whose values are never too far apart to subtract; NULL is last."""
-    return F.shiftright(F.coalesce(column, F.lit(LARGEST)), 1)
+    return F.shiftright(filled(column), 1)
 
 
 def range_starts(rows: DataFrame, range_bytes: int) -> list[int]:

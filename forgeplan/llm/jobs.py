@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from forgeplan.llm.near_dedup import find_near_copies
 from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.sharding import shard_rows
 from forgeplan.llm.tables import WORD, read_table
+from forgeplan.llm.token_files import read_tokens, write_tokens
 from forgeplan.llm.toxicity import fit_toxicity, score_toxicity
+from forgeplan.llm.vector_search import top_products
 from forgeplan.llm.warc import read_warc, write_warc
 from forgeplan.session import fresh_dir
 
@@ -99,3 +103,26 @@ def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = fit_quality(docs, _known_labels(spark, root, "quality", 3, 1))
     return _held_out_scores(score_quality(docs, model), 3, 1)
+
+
+def write_document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files and describe what these hold.
+
+    ``tokenizers`` is the folder of the vocabulary, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    folder = fresh_dir(spark, "tokens")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_tokens(read_table(spark, root, "documents"), folder, vocabulary)
+    return read_tokens(spark, folder)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 best matches by integer inner product for every 50th embedding.
+
+    Components count as whole multiples of 1/256, rounded down. Vectors that are NULL or hold
+    a component that is NULL, infinite or not a number take no part.
+    """
+    table = read_table(spark, root, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return top_products(table, F.when(finite, whole), table["vec_id"] % 50 == 0, k=5)

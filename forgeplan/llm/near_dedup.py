@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.llm.components import components
-from forgeplan.llm.tables import ROW_ID, keep_rows, matched, readable, stored, with_row_id
+from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, matched, readable, stored, with_row_id
 
 TREES = 24
 LEVELS = 8  # signature values in a tree's order
@@ -101,7 +101,7 @@ def _sign(width: int):
                         "set_hash": [f"{a:016x}{b:016x}" for a, b in sums],
                         "signature": [next(marks).tobytes() if len(x) else None for x in sets],
                     }
-                ).astype({"doc_id": "Int64"})
+                )
 
     return sign
 
@@ -274,12 +274,12 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     and the row ids. An empty table gives an empty result.
     """
     docs = readable(docs)
-    rows = with_row_id(docs, {"doc_id": docs["doc_id"], "text": docs["text"]})
+    rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]})
     schema = "row_file bigint, row_index bigint, doc_id bigint, n_shingles bigint, set_hash string, signature binary"
     signed = stored(rows.mapInPandas(_sign(width), schema), "signatures")
 
     # one class for each distinct set, named by a hash of its first row
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", *ROW_ID)
+    order = F.struct("doc_id", *ROW_ID)
     full = signed.where("n_shingles > 0")
     classes = full.groupBy("set_hash").agg(F.min(order).alias("first"), F.first("signature").alias("signature"))
     classes = stored(classes.withColumn("id", F.xxhash64("set_hash")), "classes")
@@ -296,13 +296,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     result = signed.drop("signature").join(named, "set_hash", "left")
     alone = F.col("best").isNull()
     first = (F.col("best.row_file") == F.col("row_file")) & (F.col("best.row_index") == F.col("row_index"))
-    return result.select(
-        "doc_id",
-        "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("component_id"),
-        (alone | first).alias("kept"),
-        *ROW_ID,
-    )
+    smallest = F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id"))
+    result = result.select("doc_id", "n_shingles", smallest.alias("component_id"), (alone | first).alias("kept"), *ROW_ID)
+    return result.withColumns({c: emptied(c) for c in ("doc_id", "component_id")})
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -12,6 +12,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_ID = ["row_file", "row_index"]
+NO_ID = 2**63 - 1  # stands for a missing id in pandas, and sorts last
 # Row ids up to this number are broadcast (some 50 MB); more go through a shuffled join.
 BROADCAST_ROWS = 500_000
 
@@ -37,6 +38,16 @@ def with_row_id(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     )
 
 
+def filled(column: Column) -> Column:
+    """An id with ``NO_ID`` for NULL: pandas would turn a column with NULLs into inexact floats."""
+    return F.coalesce(column, F.lit(NO_ID))
+
+
+def emptied(name: str) -> Column:
+    """The reverse of ``filled``."""
+    return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+
+
 def readable(df: DataFrame) -> DataFrame:
     """``df`` itself if it is a plain file table, else a stored copy of it."""
     plain = df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.llm.characters import BLANK, DIGIT, LETTER, MARK, kinds, lowered, owners, run_hashes, runs_of, text_codes
 from forgeplan.llm.labels import labelled_sample
-from forgeplan.llm.tables import ROW_ID, keep_rows, readable, stored, with_row_id
+from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, readable, stored, with_row_id
 
 # Letters that a digit or sign may stand for.
 READINGS = {
@@ -234,10 +234,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
                 evidence = model.evidence(restorer.restore_all(rows["text"].tolist()))
-                yield rows.drop(columns="text").assign(score=model.chance(evidence)).astype({"doc_id": "Int64"})
+                yield rows.drop(columns="text").assign(score=model.chance(evidence))
 
-    rows = with_row_id(docs, {"doc_id": docs["doc_id"], "text": docs["text"]})
-    return rows.mapInPandas(score, "doc_id bigint, row_file bigint, row_index bigint, score double")
+    rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]})
+    scores = rows.mapInPandas(score, "doc_id bigint, row_file bigint, row_index bigint, score double")
+    return scores.withColumn("doc_id", emptied("doc_id"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

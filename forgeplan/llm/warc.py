@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.llm.files import committed_file, open_storage, order_key, range_starts, to_ranges
-from forgeplan.llm.tables import ROW_ID, readable, stored, with_row_id
+from forgeplan.llm.tables import NO_ID, ROW_ID, filled, readable, stored, with_row_id
 from forgeplan.session import materialize
 
 DATE = "2000-01-01T00:00:00Z"
@@ -78,14 +78,14 @@ def _write(folder: str, file_bytes: int, level: int):
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int | None, bytes]]:
         note = None
         for batch in batches:
-            whole = batch.astype({"page_id": object, "refers_to": object})
-            for row in whole.where(whole.notna(), None).itertuples(index=False):
+            batch["url"] = batch["url"].astype(object).where(batch["url"].notna(), None)
+            for row in batch.itertuples(index=False):
                 if row.note:
                     note = row
                     continue
                 revisit = note is not None and (note.row_file, note.row_index) == (row.row_file, row.row_index)
-                data = encode_record(row.page_id, row.url, row.html.encode(), note.refers_to if revisit else None, revisit)
-                yield row.range, row.page_id, _gzip(data, level)
+                page, first = (None if i == NO_ID else int(i) for i in (row.page_id, note.refers_to if revisit else NO_ID))
+                yield row.range, page, _gzip(encode_record(page, row.url, row.html.encode(), first, revisit), level)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = records(batches)
@@ -117,9 +117,9 @@ def find_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     the one referred to. Payloads under ``least_bytes`` are never compared.
     """
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
-    known = with_row_id(pages, {"page_id": pages["page_id"], "size": F.octet_length(payload), "digest": F.sha2(payload, 256)})
+    known = with_row_id(pages, {"page_id": filled(pages["page_id"]), "size": F.octet_length(payload), "digest": F.sha2(payload, 256)})
     known = stored(known.where(F.col("size") >= least_bytes).drop("size"), "payload-digests")
-    order = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", *ROW_ID)
+    order = F.struct("page_id", *ROW_ID)
     first = known.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     other = (F.col("first.row_file") != F.col("row_file")) | (F.col("first.row_index") != F.col("row_index"))
     return known.join(first, "digest").where(other).select("page_id", *ROW_ID, F.col("first.page_id").alias("refers_to"))
@@ -143,13 +143,12 @@ def write_warc(
     html = F.coalesce(pages["html"], F.lit(""))
     sizes = pages.select(order_key(pages["page_id"]).alias("key"), (F.octet_length(html) + 1).cast("bigint").alias("size"))
     starts = range_starts(sizes, range_bytes)
-    rows = with_row_id(pages, {"page_id": pages["page_id"], "url": pages["url"], "html": html})
-    rows = rows.withColumns({"refers_to": F.lit(None).cast("bigint"), "note": F.lit(False)})
+    rows = with_row_id(pages, {"page_id": filled(pages["page_id"]), "url": pages["url"], "html": html})
+    rows = rows.withColumns({"refers_to": F.lit(NO_ID), "note": F.lit(False)})
     # what is known of a revisit travels to the page's range as a row just before the page
     notes = find_revisits(pages, revisit_bytes).withColumn("note", F.lit(True))
     mixed = rows.unionByName(notes, allowMissingColumns=True).withColumn("after", ~F.col("note"))
-    mixed = mixed.withColumn("unknown", F.col("page_id").isNull())
-    ranged = to_ranges(mixed, starts, order_key(F.col("page_id")), ["unknown", "page_id", *ROW_ID, "after"])
+    ranged = to_ranges(mixed, starts, order_key(F.col("page_id")), ["page_id", *ROW_ID, "after"])
     return materialize(ranged.mapInPandas(_write(f"{folder}/records", file_bytes, level), MANIFEST), f"{folder}/manifest")
 
 
@@ -204,4 +203,5 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = False) -> D
 
 def _frame(rows: list[tuple], with_payload: bool) -> pd.DataFrame:
     names = [c.split()[0] for c in RECORD.split(", ")] + ["payload"] * with_payload
-    return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+    columns = dict(zip(names, map(list, zip(*rows)))) if rows else {n: [] for n in names}
+    return pd.DataFrame(columns | {n: pd.array(columns[n], "Int64") for n in ("page_id", "refers_to")})
