@@ -18,13 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeplan.llm.characters import DIGIT, LETTER, MARK, kinds, lowered, owners, runs_of, text_codes
+from forgeplan.llm.characters import DIGIT, LETTER, MARK, kinds, lowered, owners, runs_of, slices, text_codes
 from forgeplan.llm.labels import labelled_sample
-from forgeplan.llm.tables import ROW_ID, keep_rows, readable, stored, with_row_id
+from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, readable, stored, with_row_id
 
 FORMS = 1 << 14  # hashed word forms
 SIZE = 32  # of a vector
-SLICE = 1000  # documents handled at a time
 
 
 def word_forms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +67,9 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, sums = index_vectors(), np.zeros((FORMS, SIZE))
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                form, text = word_forms(batch["text"].iloc[at : at + SLICE].tolist())
+        for texts in (batch["text"].tolist() for batch in batches):
+            for part in slices(texts):
+                form, text = word_forms(texts[part])
                 for gap in (1, 2):
                     near = text[gap:] == text[:-gap]
                     pairs = form[gap:][near] * FORMS + form[:-gap][near]
@@ -190,7 +189,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
 
     def pooled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"pooled": list(pool(batch["text"].tolist(), vectors)), "label": batch["label"]})
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                yield pd.DataFrame({"pooled": list(pool(texts[part], vectors)), "label": batch["label"].iloc[part]})
 
     sample = labelled_sample(docs, labels, most_rows).mapInPandas(pooled, "pooled array<float>, label int")
     sample = stored(sample, "pooled").toPandas()  # most_rows short vectors
@@ -211,13 +212,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                rows = batch.iloc[at : at + SLICE]
-                chance = model.network.chance(pool(rows["text"].tolist(), model.vectors))
-                yield rows.drop(columns="text").assign(score=chance).astype({"doc_id": "Int64"})
-
-    rows = with_row_id(docs, {"doc_id": docs["doc_id"], "text": docs["text"]})
-    return rows.mapInPandas(score, "doc_id bigint, row_file bigint, row_index bigint, score double")
+            texts = batch.pop("text").tolist()
+            for part in slices(texts):
+                chance = model.network.chance(pool(texts[part], model.vectors))
+                yield batch.iloc[part].assign(score=chance)
+
+    rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]})
+    scores = rows.mapInPandas(score, "doc_id bigint, row_file bigint, row_index bigint, score double")
+    return scores.withColumn("doc_id", emptied("doc_id"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
