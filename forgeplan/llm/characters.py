@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 
@@ -48,6 +49,26 @@ def slices(texts: list[str | None], most: int = 1 << 20) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+class Numbering(dict):
+    """Numbers strings in the order in which they first come up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def of(self, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The numbers of all strings, the length of each list, and the strings that are new."""
+        known, count = len(self), np.array([len(x) for x in lists], np.int64)
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(lists)), np.int64, int(count.sum()))
+        return numbers, count, list(islice(reversed(self), len(self) - known))[::-1]
+
+
+def spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All positions of the spans that start at ``begin``, one after the other."""
+    before = np.cumsum(length) - length
+    return np.arange(int(length.sum())) + np.repeat(begin - before, length)
+
+
 def runs_of(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of one kind, blanks left out."""
     edge = np.flatnonzero(np.diff(kind, prepend=np.uint8(255))).astype(np.int64)

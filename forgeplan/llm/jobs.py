@@ -11,9 +11,10 @@ from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.labels import id_fold
 from forgeplan.llm.mixing import mix_rows
 from forgeplan.llm.near_dedup import find_near_copies
+from forgeplan.llm.piece_dropout import encode_pieces
 from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.sharding import shard_rows
-from forgeplan.llm.tables import WORD, read_table
+from forgeplan.llm.tables import read_table, word_count
 from forgeplan.llm.token_files import read_tokens, write_tokens
 from forgeplan.llm.toxicity import fit_toxicity, score_toxicity
 from forgeplan.llm.vector_search import top_products
@@ -64,8 +65,7 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     as many words as the corpus has.
     """
     docs = read_table(spark, root, "documents")
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    found = mix_rows(docs, words, F.array(docs["source"]))
+    found = mix_rows(docs, word_count(docs["text"]), F.array(docs["source"]))
     return found.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
@@ -116,6 +116,12 @@ def write_document_tokens(spark: SparkSession, root: str, tokenizers: str | None
     return read_tokens(spark, folder)
 
 
+def encode_document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of every document under merge-dropout; each text is decoded and compared."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(read_table(spark, root, "documents"), model)
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best matches by integer inner product for every 50th embedding.
 

@@ -76,5 +76,10 @@ def keep_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.select("row.*")
 
 
+def word_count(text: Column) -> Column:
+    """Number of runs of characters other than blanks; 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")

@@ -13,84 +13,96 @@ its symbols and its ids, then the rules as pairs, their lengths, and the symbols
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgeplan.llm.characters import slices
+from forgeplan.llm.characters import Numbering, slices, spans
 from forgeplan.llm.files import committed_file, open_storage, order_key, range_starts, to_ranges
 from forgeplan.llm.tables import NO_ID, ROW_ID, filled, readable, with_row_id
 from forgeplan.session import materialize
 
 BLOCK_IDS = 1 << 21
-RULES_A_ROUND = 4096
+RULES_A_ROUND = 8192
 LEAST_TIMES = 16  # a pair that is replaced occurs so often in its block
 SYMBOLS = 1 << 16
+_OTHER_BLANKS = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class WordTokenizer:
     """Tokenizes texts word by word and remembers the words.
 
     The splitting rule of the byte-level vocabulary never joins characters across a single
-    space between two other characters, so texts may be cut there. Texts with other white
-    space around a space are tokenized as a whole.
+    space or line feed that stands between two other characters, so texts may be cut there.
+    Texts with more white space in one place are tokenized as a whole.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.after_space = np.array([n.startswith("\u0120") for n in names])  # the vocabulary's sign for a space
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.ends, self.used = np.empty(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
+        self.number = Numbering()
+        self.ids, self.ends, self.used = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64), 0
+
+    @staticmethod
+    def split(text: str) -> list[str]:
+        """Words without their leading space; what has none begins with a space or line feed."""
+        marked = text.replace("\n", " \n")
+        if "  " in marked or "\n " in marked or marked[-1:] in (" ", "\n", "") or _OTHER_BLANKS.search(text):
+            return [" " + text]
+        first, *rest = marked.split(" ")
+        return [" " + first, *rest]
 
     def learn(self, words: list[str]) -> None:
         """Tokenize new words and append their ids to the table of known ones."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        first = len(self.number)
-        ends = self.used + np.cumsum([len(x) for x in found])
-        while len(self.ids) < ends[-1]:
+        bare = np.array([w[:1] in ("\n", " ") for w in words])
+        count, parts = np.zeros(len(words), np.int64), []
+        # words after a space are tokenized by the hundred; their first ids tell them apart
+        spaced = [words[i] for i in np.flatnonzero(~bare)]
+        joined = [" " + " ".join(spaced[i : i + 500]) for i in range(0, len(spaced), 500)]
+        for encoded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            parts.append(np.array(encoded.ids, np.uint32))
+        flat = np.concatenate(parts) if parts else np.empty(0, np.uint32)
+        count[~bare] = np.diff(np.flatnonzero(self.after_space[flat]), append=len(flat))
+        single = [w[w[0] == " " :] for w in (words[i] for i in np.flatnonzero(bare))]
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)]
+        count[bare] = [len(x) for x in others]
+        start = np.cumsum(count) - count
+        found = np.empty(int(count.sum()), np.uint32)
+        found[spans(start[~bare], count[~bare])] = flat
+        found[spans(start[bare], count[bare])] = np.fromiter(chain.from_iterable(others), np.uint32)
+        while len(self.ids) < self.used + len(found):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while len(self.ends) < first + len(words) + 1:
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(ends[-1] - self.used))
-        self.ends[first + 1 : first + 1 + len(words)] = ends
-        self.number.update(zip(words, range(first, first + len(words))))
-        self.used = int(ends[-1])
+        self.ids[self.used : self.used + len(found)] = found
+        self.ends = np.concatenate([self.ends, self.used + np.cumsum(count)])
+        self.used += len(found)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > self.most_words:
             self.forget()
-        parts = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            plain = "" not in rest and not any(w[0].isspace() or w[-1].isspace() for w in rest if w) and not first[-1:].isspace()
-            parts.append([first, *[" " + w for w in rest]] if plain else [text])
-        new = [w for w in dict.fromkeys(w for p in parts for w in p) if w not in self.number]
+        words, parts, new = self.number.of([self.split(t) for t in texts])
         if new:
             self.learn(new)
-        words = np.fromiter((self.number[w] for p in parts for w in p), np.int64, sum(map(len, parts)))
-        begin, length = self.ends[words], self.ends[words + 1] - self.ends[words]
+        begin = self.ends[words]
+        length = self.ends[words + 1] - begin
         ids = self.ids[spans(begin, length)]
-        cuts = np.concatenate([[0], np.cumsum(length)])[np.cumsum([len(p) for p in parts])]
-        return np.split(ids, cuts[:-1])
-
-
-def spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """All positions of the spans that start at ``begin``, one after the other."""
-    before = np.cumsum(length) - length
-    return np.arange(int(length.sum())) + np.repeat(begin - before, length)
+        return np.split(ids, np.concatenate([[0], np.cumsum(length)])[np.cumsum(parts)][:-1])
 
 
 def replace_pairs(ids: np.ndarray, last: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -72,14 +72,23 @@ def _search(k: int):
         x, q = np.stack(vectors["vector"]), np.stack(queries["vector"])
         place = {key: i for i, key in enumerate(zip(vectors["row_file"], vectors["row_index"]))}
         own = np.array([place.get(key, -1) for key in zip(queries["row_file"], queries["row_index"])])
-        parts = []
+        found, scores = [], []
         for i, near in enumerate(best_products(q, x, own, k)):
             score = x[near] @ q[i]
-            near, score = (a[np.argsort(-score, kind="stable")[:k]] for a in (near, score))  # ties: smaller id first
-            part = vectors.iloc[near][["vec_id", *ROW_ID]].assign(score=score)
-            row = queries.iloc[i]
-            parts.append(part.assign(query_file=row["row_file"], query_index=row["row_index"], query_id=row["vec_id"]))
-        return pd.concat(parts)
+            best = np.argsort(-score, kind="stable")[:k]  # ties: smaller id first
+            found.append(near[best])
+            scores.append(score[best])
+        asked = queries.iloc[np.repeat(np.arange(len(q)), [len(f) for f in found])]
+        near = vectors.iloc[np.concatenate(found)]
+        return pd.DataFrame(
+            {
+                "query_file": asked["row_file"].to_numpy(),
+                "query_index": asked["row_index"].to_numpy(),
+                "query_id": asked["vec_id"].to_numpy(),
+                **{c: near[c].to_numpy() for c in (*ROW_ID, "vec_id")},
+                "score": np.concatenate(scores),
+            }
+        )
 
     return search
 
