@@ -64,7 +64,8 @@ def _decoder(fallbacks: Sequence[str]):
         pairs = [detect_and_decode(None if v is None else bytes(v), chosen) for v in content]
         return pd.DataFrame({"encoding": [p[0] for p in pairs], "text": [p[1] for p in pairs]})
 
-    return decode_other
+    # kept as one step: Spark would otherwise copy it into every filter on its result
+    return decode_other.asNondeterministic()
 
 
 def plain_utf8(content: Column) -> Column:

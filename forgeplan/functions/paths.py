@@ -13,12 +13,12 @@ def blank(c: Column) -> Column:
 
 def norm_dir(c: Column) -> Column:
     """Collapse runs of '/' into one and drop a trailing '/', so 'a//b/' and 'a/b' compare equal."""
-    return F.regexp_replace(F.regexp_replace(c, "/+", "/"), "/$", "")
+    return F.regexp_replace(F.regexp_replace(c, "/+", "/"), r"/\z", "")
 
 
 def strip_one_slash(c: Column) -> Column:
     """Remove a single trailing '/'."""
-    return F.regexp_replace(c, "/$", "")
+    return F.regexp_replace(c, r"/\z", "")
 
 
 def last_segment(c: Column) -> Column:

@@ -99,4 +99,4 @@ def manifest_values(text: Column, key: str) -> Column:
     spaces; lines containing '..' are dropped first. In file order."""
     value = rf"^{re.escape(key)}=[-+A-Za-z0-9. ]+\z"
     kept = F.filter(lines(text), lambda l: ~l.contains(".."))
-    return F.transform(F.filter(kept, lambda l: l.rlike(value)), lambda l: F.substring(l, len(key) + 2, 1 << 30))
+    return F.transform(F.filter(kept, lambda l: l.rlike(value)), lambda l: F.substring(l, F.lit(len(key) + 2), F.length(l)))

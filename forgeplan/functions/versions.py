@@ -12,7 +12,7 @@ order, so sorting, ranking and max-by stay plain JVM expressions:
 * each non-digit character becomes ``0`` for '~', ``2c`` for a letter ``c`` and
   ``3c`` for any other ``c``;
 * the end of the run becomes ``1``;
-* the digit run becomes its length without leading zeros (three places) and its digits;
+* the digit run becomes its length without leading zeros (ten places) and its digits;
 * the whole key ends with ``1`` (end of string counts as end of run).
 
 Run i pairs with digit run i; a trailing non-digit run pairs with an empty digit run,
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 RELEASE_TAG_PATTERN = r"^v?[0-9]+\.[0-9]+\.[0-9]+"
 
 # Trailing suffixes removed to form the stem: '.' then a letter or '~', then letters, digits or '~'.
-SUFFIX_PATTERN = r"(\.[A-Za-z~][A-Za-z0-9~]*)*$"
+SUFFIX_PATTERN = r"(\.[A-Za-z~][A-Za-z0-9~]*)*\z"
 
 
 def is_release_tag(tag: Column) -> Column:
@@ -51,12 +51,12 @@ def nat_key(s: Column) -> Column:
     ending in a non-digit run has one more run than digit runs, and that last piece gets an
     empty digit run, which counts as zero. Each sub-expression appears once, so Spark
     evaluates it once per row."""
-    runs = F.split(F.regexp_replace(s, "[0-9]+$", ""), "[0-9]+", -1)
+    runs = F.split(F.regexp_replace(s, r"[0-9]+\z", ""), "[0-9]+", -1)
     digits = F.regexp_extract_all(s, F.lit("([0-9]+)"), 1)
 
     def piece_key(run: Column, d: Column) -> Column:
         value = F.ltrim(F.coalesce(d, F.lit("")), F.lit("0"))
-        return F.concat(_encode_non_digits(run), F.lit("1"), F.lpad(F.length(value).cast("string"), 3, "0"), value)
+        return F.concat(_encode_non_digits(run), F.lit("1"), F.lpad(F.length(value).cast("string"), 10, "0"), value)
 
     return F.concat(F.array_join(F.zip_with(runs, digits, piece_key), ""), F.lit("1"))
 

@@ -96,9 +96,9 @@ def parse_manifests(texts: DataFrame) -> DataFrame:
     """(identifier, basedir, pkgs, pkg_args) from each tree's root 'valadoc_env'.
 
     basedir is the first qualifying BASEDIR value; pkgs are the names of every
-    qualifying PKGS line in order, empty names dropped.
+    qualifying PKGS line in order, empty names dropped. A file that cannot be decoded has neither.
     """
-    manifests = texts.filter((F.col("rel_path") == MANIFEST) & F.col("text").isNotNull())
+    manifests = texts.filter(F.col("rel_path") == MANIFEST).withColumn("text", F.coalesce("text", F.lit("")))
     pkgs = F.filter(
         F.flatten(F.transform(manifest_values(F.col("text"), "PKGS"), lambda v: F.split(v, " ", -1))), lambda p: p != ""
     )
@@ -131,10 +131,14 @@ def choose_generator(source_files: DataFrame) -> DataFrame:
     )
 
 
+def root_readmes(source_files: DataFrame) -> DataFrame:
+    """Files at the root of a tree whose name starts with 'readme' in any ASCII case."""
+    return source_files.filter(~F.col("rel_path").contains("/") & F.col("rel_path").rlike("^(?i:readme)"))
+
+
 def pick_readme(source_files: DataFrame) -> DataFrame:
-    """Per tree, the smallest root-level rel_path starting with 'readme' in any ASCII case."""
-    root_level = source_files.filter(~F.col("rel_path").contains("/") & F.col("rel_path").rlike("^(?i:readme)"))
-    return root_level.groupBy("identifier").agg(F.min("rel_path").alias("rel_path"))
+    """Per tree, the smallest rel_path of its root READMEs."""
+    return root_readmes(source_files).groupBy("identifier").agg(F.min("rel_path").alias("rel_path"))
 
 
 def render_readmes(readmes: DataFrame, texts: DataFrame) -> DataFrame:

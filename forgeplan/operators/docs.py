@@ -23,7 +23,7 @@ def read_doc_markers(fs_entries: DataFrame, root: str = DOC_ROOT) -> DataFrame:
     """
     prefix = root.rstrip("/") + "/"
     under = fs_entries.filter(F.col("path").startswith(prefix)).select(
-        F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("rel"), "kind", "text"
+        F.substring(F.col("path"), F.lit(len(prefix) + 1), F.length("path")).alias("rel"), "kind", "text"
     )
     entries = under.filter(~F.col("rel").contains("/") & (F.col("rel") != "")).select(F.col("rel").alias("entry")).distinct()
     markers = (
@@ -31,7 +31,7 @@ def read_doc_markers(fs_entries: DataFrame, root: str = DOC_ROOT) -> DataFrame:
         .select(F.regexp_extract("rel", r"^([^/]+)/tag$", 1).alias("entry"), "text")
         .filter(F.col("entry") != "")
         .groupBy("entry")
-        .agg(F.max(F.regexp_replace("text", "\n+$", "")).alias("marker"))
+        .agg(F.max(F.regexp_replace("text", r"\n+\z", "")).alias("marker"))
     )
     return entries.join(markers, "entry", "left")
 

@@ -18,6 +18,20 @@ VCS_SPELLINGS = {GIT: (GIT, "Repository::Git"), MERCURIAL: (MERCURIAL, "Reposito
 KNOWN_TYPES = ("Git", "Mercurial", "Subversion", "Filesystem", "Bazaar", "Cvs", "Darcs")
 
 
+class IncompleteInventory(RuntimeError):
+    """The file inventory misses folders that must exist, as when a disk is not mounted."""
+
+
+def require_folders(fs_entries: DataFrame, repo_paths: DataFrame | None = None, base: str | None = None) -> None:
+    """Fail if the inventory has no folder, or none below ``base`` although ``repo_paths`` has
+    repositories there: every link would look broken."""
+    dirs = fs_entries.filter(F.col("kind") == "dir")
+    if base is not None:
+        dirs = dirs.filter(F.col("path").startswith(base.rstrip("/") + "/"))
+    if dirs.isEmpty() and (repo_paths is None or not repo_paths.filter(F.col("path").isNotNull()).isEmpty()):
+        raise IncompleteInventory(f"the inventory has no folder below {base or '/'}")
+
+
 def vcs_of(type_col) -> F.Column:
     """'Git' or 'Mercurial' for either spelling of the type, else NULL (exact case, no trimming)."""
     expr = None

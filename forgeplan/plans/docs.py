@@ -47,18 +47,25 @@ class TreeInputs:
         """``texts`` may be an already written copy of the decoded files, so that decoding
         runs once however many outputs are derived from it."""
         self.files = source_files
-        self.texts = texts if texts is not None else corpus.transcode(source_files, fallbacks)
-        self.manifests = corpus.parse_manifests(self.texts)
+        self.fallbacks, self.written = fallbacks, texts
+        self.texts = self.texts_of(source_files)
+        self.manifests = corpus.parse_manifests(self.texts_of(source_files.filter(F.col("rel_path") == corpus.MANIFEST)))
         self.readmes = corpus.pick_readme(source_files)
-        self.rendered = corpus.render_readmes(self.readmes, self.texts)
+        self.readme_texts = self.texts_of(corpus.root_readmes(source_files))
+        self.rendered = corpus.render_readmes(self.readmes, self.readme_texts)
         self.generators = corpus.choose_generator(source_files)
         self.projects = projects
 
+    def texts_of(self, files: DataFrame) -> DataFrame:
+        """Decoded texts of ``files`` alone, or the written copy of all texts."""
+        return self.written if self.written is not None else corpus.transcode(files, self.fallbacks)
+
     def vala_sources(self) -> DataFrame:
         return corpus.vala_sources(self.files, self.manifests)
 
     def pages(self) -> DataFrame:
-        return corpus.inject_fragments(self.texts, self.rendered)
+        pages = self.texts_of(self.files.filter(F.col("rel_path").endswith("index.html")))
+        return corpus.inject_fragments(pages, self.rendered)
 
 
 def build_trees(plan: DocPlan, fallbacks: Sequence[str] = DEFAULT_FALLBACKS, texts_dir: str | None = None) -> TreeInputs:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from forgeplan.operators import forge
 from forgeplan.operators.candidates import link_candidates
-from forgeplan.operators.conflicts import DEFAULT_MAX_ROUNDS, resolve_conflicts
-from forgeplan.operators.links import GIT, MERCURIAL, broken_links, mismatched_links, without_linked
+from forgeplan.operators.conflicts import resolve_conflicts
+from forgeplan.operators.links import GIT, MERCURIAL, broken_links, mismatched_links, require_folders, without_linked
 from forgeplan.operators.members import ALLOWED_ROLES, authorized_members
 from forgeplan.session import fresh_dir, materialize
 from forgeplan.sources.tables import Tables
@@ -56,7 +56,7 @@ def _inserts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(links, broken_ids, mismatched_of, candidates, max_rounds, work_dir=None) -> DataFrame:
+def _assemble(links, broken_ids, mismatched_of, candidates, work_dir=None) -> DataFrame:
     """Deletes (written once to the run folder, since the inserts depend on them), then
     the conflict-free inserts among candidates not linked by a surviving link."""
     base = work_dir or fresh_dir(links.sparkSession, "reconcile")
@@ -67,7 +67,7 @@ def _assemble(links, broken_ids, mismatched_of, candidates, max_rounds, work_dir
         f"{base}/deletes",
     )
     remaining = links.join(deletes.select(F.col("link_id").alias("id")), "id", "left_anti")
-    accepted = resolve_conflicts(without_linked(candidates, remaining), max_rounds=max_rounds, work_dir=f"{base}/conflicts")
+    accepted = resolve_conflicts(without_linked(candidates, remaining), work_dir=f"{base}/conflicts")
     return deletes.unionByName(_inserts(accepted)).select(*CHANGE_COLUMNS)
 
 
@@ -116,16 +116,15 @@ def reconcile_hashed(
     links: DataFrame | None = None,
     base: str = forge.HASHED_BASE,
     allowed: Iterable[str] = ALLOWED_ROLES,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Change set of the hashed-forge reconciliation over ``links`` (default: the snapshot's)."""
     links = t.repo_links if links is None else links
+    require_folders(t.fs_entries, forge.hashed_repo_paths(t.forge_repos, base), base)
     return _assemble(
         links,
         broken_links(links, t.fs_entries, GIT),
         lambda survivors: mismatched_hashed(survivors, t, base),
         hashed_candidates(t, base, allowed),
-        max_rounds,
     )
 
 
@@ -134,17 +133,16 @@ def reconcile_named(
     links: DataFrame | None = None,
     base=forge.NAMED_BASE,
     allowed: Iterable[str] = ALLOWED_ROLES,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Change set of the named-forge reconciliation; ``base`` must be exactly one path."""
     base = forge.single_base(base)
     links = t.repo_links if links is None else links
+    require_folders(t.fs_entries, forge.named_repo_paths(t.forge_repos, base), base)
     return _assemble(
         links,
         broken_links(links, t.fs_entries, MERCURIAL),
         lambda survivors: mismatched_named(survivors, t, base),
         named_candidates(t, base, allowed),
-        max_rounds,
     )
 
 

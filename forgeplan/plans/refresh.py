@@ -27,15 +27,36 @@ def store_rows(fs_entries: DataFrame, doc_root: str = docs.DOC_ROOT) -> DataFram
     """Inventory rows under the store root, with the top-level entry each belongs to."""
     prefix = doc_root.rstrip("/") + "/"
     return fs_entries.filter(F.col("path").startswith(prefix)).dropDuplicates(["path"]).withColumn(
-        "entry", F.substring_index(F.substring(F.col("path"), len(prefix) + 1, 1 << 30), "/", 1)
+        "entry", F.substring_index(F.substring(F.col("path"), F.lit(len(prefix) + 1), F.length("path")), "/", 1)
     )
 
 
 def published_pages(trees: TreeInputs) -> DataFrame:
-    """(identifier, rel_path, text) of the pages and style sheets each tree publishes."""
-    pages = trees.pages().select("identifier", "rel_path", F.col("html").alias("text"))
-    sheets = corpus.patch_stylesheets(trees.texts)
-    return pages.unionByName(sheets).unionByName(corpus.patch_latex(trees.texts))
+    """(identifier, rel_path, size, text) of every file that each tree publishes.
+
+    That is the whole folder of the tree's title page (the 'index.html' nearest to the root,
+    then the first by name), so the page lands at the top; pages get the README and style
+    sheets are patched. LaTeX sources stay out, other files are kept as they are (``text`` is
+    NULL if they are no text). A tree without a title page publishes nothing.
+    """
+    page = F.col("rel_path")
+    titles = trees.texts.filter((page == "index.html") | page.endswith("/index.html"))
+    nearest = F.struct(F.size(F.split(page, "/")).alias("depth"), page.alias("page"))
+    folders = titles.groupBy("identifier").agg(F.min(nearest).alias("_t")).select(
+        "identifier", F.regexp_replace("_t.page", r"index\.html\z", "").alias("_folder")
+    )
+    patched = trees.pages().select("identifier", "rel_path", F.col("html").alias("_new")).unionByName(
+        corpus.patch_stylesheets(trees.texts).withColumnRenamed("text", "_new")
+    )
+    latex = F.concat(F.lit("/"), page).contains("/latex/") | page.endswith(".tex")
+    files = trees.texts.join(folders, "identifier").filter(page.startswith(F.col("_folder")) & ~latex)
+    text = F.coalesce("_new", "text")
+    return files.join(patched, ["identifier", "rel_path"], "left").select(
+        "identifier",
+        F.substring(page, F.length("_folder") + 1, F.length(page)).alias("rel_path"),
+        F.coalesce(F.octet_length(text).cast("bigint"), F.col("size")).alias("size"),
+        text.alias("text"),
+    )
 
 
 def publish_store(store: DataFrame, pages: DataFrame, builds: DataFrame, orphans: DataFrame, doc_root: str = docs.DOC_ROOT) -> DataFrame:
@@ -56,7 +77,7 @@ def publish_store(store: DataFrame, pages: DataFrame, builds: DataFrame, orphans
     )
     files = pages.join(rebuilt.select("identifier"), "identifier", "left_semi").select(
         F.concat(F.lit(root + "/"), F.col("identifier"), F.lit("/html/"), F.col("rel_path")).alias("path"), F.lit("file").alias("kind"),
-        F.octet_length("text").cast("bigint").alias("size"), now.alias("modified_at"), "text",
+        "size", now.alias("modified_at"), "text",
     )
     return kept.unionByName(folders).unionByName(tags).unionByName(files)
 
@@ -76,7 +97,7 @@ def doc_refresh_run(t: Tables, out: str, doc_root: str = docs.DOC_ROOT, allow_al
     """Run (or resume) a refresh under ``out``; returns one row per plan row with its outcome."""
     spark = t.spark
     p = DocPlan(t, doc_root)
-    plan = step(spark, f"{out}/plan", lambda: p.plan)
+    plan = p.plan = step(spark, f"{out}/plan", lambda: p.plan)  # a rerun keeps to the recorded plan
     builds = plan.filter(F.col("status") == "build")
     orphans = plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
     check_orphans(p.markers, orphans, allow_all)
@@ -91,7 +112,16 @@ def doc_refresh_run(t: Tables, out: str, doc_root: str = docs.DOC_ROOT, allow_al
     outcome = (
         F.when(F.col("status") == "orphan", F.lit("removed"))
         .when((F.col("status") == "build") & F.col("_pub").isNotNull(), F.lit("published"))
+        .when((F.col("status") == "build") & F.col("_tree").isNotNull(), F.lit("page_missing"))
         .when(F.col("status") == "build", F.lit("tree_missing"))
         .otherwise(F.lit("skipped"))
     )
-    return plan.join(done, "identifier", "left").select("identifier", "status", "tag", outcome.alias("outcome"))
+    loaded = trees.texts.select("identifier").distinct().withColumn("_tree", F.lit(True))
+    return plan.join(done, "identifier", "left").join(loaded, "identifier", "left").select("identifier", "status", "tag", outcome.alias("outcome"))
+
+
+def checked_plan(t: Tables, doc_root: str = docs.DOC_ROOT) -> DocPlan:
+    """The documentation plan, refused if it would orphan the whole store."""
+    p = DocPlan(t, doc_root)
+    check_orphans(p.markers, p.orphans)
+    return p

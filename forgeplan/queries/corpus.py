@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgeplan.operators import corpus as C
 from forgeplan.plans.docs import TreeInputs
@@ -31,8 +32,6 @@ def parse_valadoc_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valadoc_package_usage(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     pkgs = _trees(spark, root).manifests.select("identifier", F.explode("pkgs").alias("package")).distinct()
     return pkgs.groupBy("package").agg(F.count(F.lit(1)).alias("n_trees"))
 
@@ -55,16 +54,17 @@ def render_readme_html(spark: SparkSession, root: str) -> DataFrame:
 
 def readme_link_inventory(spark: SparkSession, root: str) -> DataFrame:
     trees = _trees(spark, root)
-    return C.readme_links(trees.readmes, trees.texts)
+    return C.readme_links(trees.readmes, trees.readme_texts)
 
 
 def rewrite_doxygen_settings(spark: SparkSession, root: str) -> DataFrame:
     trees = _trees(spark, root)
-    return C.rewrite_doxyfiles(trees.texts, trees.projects)
+    return C.rewrite_doxyfiles(trees.texts_of(trees.files.filter(F.col("rel_path") == "Doxyfile")), trees.projects)
 
 
 def strip_css_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return C.patch_stylesheets(_trees(spark, root).texts)
+    trees = _trees(spark, root)
+    return C.patch_stylesheets(trees.texts_of(trees.files.filter(F.col("rel_path").endswith(".css"))))
 
 
 def inject_readme_fragment(spark: SparkSession, root: str) -> DataFrame:

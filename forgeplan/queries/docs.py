@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgeplan.operators import docs as D
 from forgeplan.operators import releases as REL
 from forgeplan.plans.docs import DocPlan, build_trees, prepare_doc_inputs as _prepare
-from forgeplan.plans.refresh import doc_refresh_run as refresh_run
+from forgeplan.plans.refresh import checked_plan, doc_refresh_run as refresh_run
 from forgeplan.plans.refresh import publish_store, published_pages, store_rows
 from forgeplan.session import fresh_dir
 from forgeplan.sinks.snapshots import write_new
@@ -34,15 +34,16 @@ def stale_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_docs(spark: SparkSession, root: str) -> DataFrame:
-    return DocPlan(Tables(spark, root)).orphans
+    return checked_plan(Tables(spark, root)).orphans
 
 
 def plan_doc_builds(spark: SparkSession, root: str) -> DataFrame:
-    return DocPlan(Tables(spark, root)).plan
+    """The written refresh plan; builds whose markers were committed are no longer in it."""
+    return write_new(checked_plan(Tables(spark, root)).plan, fresh_dir(spark, "doc-plan"))
 
 
 def doc_status_summary(spark: SparkSession, root: str) -> DataFrame:
-    return DocPlan(Tables(spark, root)).plan.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    return checked_plan(Tables(spark, root)).plan.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stale_doc_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -51,21 +52,21 @@ def stale_doc_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artifact_names(spark: SparkSession, root: str) -> DataFrame:
-    return D.artifact_names(DocPlan(Tables(spark, root)).plan).select("identifier", "work_name", "title", "pdf_name", "footer")
+    return D.artifact_names(checked_plan(Tables(spark, root)).plan).select("identifier", "work_name", "title", "pdf_name", "footer")
 
 
 def prepare_doc_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Generator inputs per planned build; the plan and the converted texts are written to a
     new folder first, so each is computed once."""
     run = fresh_dir(spark, "doc-inputs")
-    p = DocPlan(Tables(spark, root))
+    p = checked_plan(Tables(spark, root))
     p.plan = write_new(p.plan, f"{run}/plan")
     return _prepare(p, texts_dir=f"{run}/texts")
 
 
 def commit_doc_markers(spark: SparkSession, root: str) -> DataFrame:
     """Markers after a refresh in which every planned build was published."""
-    p = DocPlan(Tables(spark, root))
+    p = checked_plan(Tables(spark, root))
     return write_new(D.committed_markers(p.markers, p.plan, p.orphans), fresh_dir(spark, "markers"))
 
 
@@ -73,7 +74,7 @@ def publish_doc_store(spark: SparkSession, root: str) -> DataFrame:
     """The store inventory after publishing every planned build whose tree is loaded."""
     run = fresh_dir(spark, "store")
     t = Tables(spark, root)
-    p = DocPlan(t)
+    p = checked_plan(t)
     p.plan = write_new(p.plan, f"{run}/plan")
     trees = build_trees(p, texts_dir=f"{run}/texts")
     orphans = p.plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
@@ -89,7 +90,7 @@ def orphan_store_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per orphaned store entry: files and bytes it holds and when it last changed, to size
     the clean-up before the refresh removes it."""
     t = Tables(spark, root)
-    p = DocPlan(t)
+    p = checked_plan(t)
     held = store_rows(t.fs_entries).join(p.orphans, "entry", "left_semi")
     return p.orphans.join(
         held.groupBy("entry").agg(

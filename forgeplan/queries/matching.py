@@ -71,6 +71,7 @@ def probe_repo_dirs(spark: SparkSession, root: str) -> DataFrame:
     repo_paths = forge.hashed_repo_paths(t.forge_repos).select("path").unionByName(
         forge.named_repo_paths(t.forge_repos).select("path")
     )
+    L.require_folders(t.fs_entries)
     return L.probe_dirs(L.probe_paths(t.repo_links, repo_paths), t.fs_entries)
 
 

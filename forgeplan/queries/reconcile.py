@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,19 @@ from forgeplan.operators import links as L
 from forgeplan.operators.conflicts import resolve_conflicts
 from forgeplan.plans import reconcile as R
 from forgeplan.plans.docs import DocPlan
-from forgeplan.session import fresh_dir
+from forgeplan.session import checkpoint_root, fresh_dir
 from forgeplan.sinks import snapshots as S
 from forgeplan.sources.tables import Tables
 
 
 def reconcile_hashed_forge(spark: SparkSession, root: str) -> DataFrame:
-    return R.reconcile_hashed(Tables(spark, root))
+    """The written change set, after it was applied as a new link snapshot."""
+    return run_hashed(Tables(spark, root), fresh_dir(spark, "reconcile-hashed"))[0]
 
 
 def reconcile_named_forge(spark: SparkSession, root: str) -> DataFrame:
-    return R.reconcile_named(Tables(spark, root))
+    """The written change set, after it was applied as a new link snapshot."""
+    return run_named(Tables(spark, root), fresh_dir(spark, "reconcile-named"))[0]
 
 
 def run_hashed(t: Tables, out: str, links: DataFrame | None = None, allow_all: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +86,9 @@ def decision_log(t: Tables) -> DataFrame:
 
 
 def link_decision_log(spark: SparkSession, root: str) -> DataFrame:
-    return S.append_log(decision_log(Tables(spark, root)), fresh_dir(spark, "decision-log"))
+    """The log of all decisions on the tables below ``root``; a rerun adds only new ones."""
+    name = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return S.append_log(decision_log(Tables(spark, root)), f"{checkpoint_root(spark)}/forgeplan/decision-log-{name}")
 
 
 def reconcile_change_summary(spark: SparkSession, root: str) -> DataFrame:

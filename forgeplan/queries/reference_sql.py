@@ -28,7 +28,7 @@ def nat(x: str) -> str:
     """String key whose binary order is the version order of one string (see functions.versions)."""
     enc = "replace(regexp_replace(regexp_replace(regexp_extract(p, '^[^0-9]*'), '([^A-Za-z~])', '3\\1', 'g'), '([A-Za-z])', '2\\1', 'g'), '~', '0')"
     digits = "ltrim(regexp_extract(p, '[0-9]*$'), '0')"
-    piece = f"{enc} || '1' || lpad(CAST(length({digits}) AS VARCHAR), 3, '0') || {digits}"
+    piece = f"{enc} || '1' || lpad(CAST(length({digits}) AS VARCHAR), 10, '0') || {digits}"
     key = f"array_to_string(list_transform(regexp_extract_all({x}, '([^0-9]+[0-9]*|[0-9]+)'), lambda p: {piece}), '')"
     # The empty string has one piece, an empty run with value zero (it equals '0').
     return f"(CASE WHEN {x} = '' THEN '1000' ELSE {key} END || '1')"

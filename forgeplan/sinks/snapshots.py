@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.plans.reconcile import apply_changes
-from forgeplan.session import step
+from forgeplan.session import is_complete, step
 
 
 class UnsafeChange(RuntimeError):
@@ -71,7 +71,12 @@ def apply_link_changes(links: DataFrame, changes_factory, out: str, allow_all: b
 
 
 def append_log(df: DataFrame, path: str) -> DataFrame:
-    """Append rows to a log table (created on first use) and return the whole log."""
+    """Append the rows that a log table lacks (it is created on first use) and return the log.
+
+    A row that ``df`` holds n times stands n times in the log, however often it is appended.
+    """
+    if is_complete(df.sparkSession, path):
+        df = df.exceptAll(df.sparkSession.read.parquet(path).select(*df.columns))
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
 

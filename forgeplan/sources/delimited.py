@@ -65,7 +65,7 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     field count ('field_count') or a value that does not convert ('bad_value').
     """
     names = [f.name for f in schema.fields]
-    lines = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    lines = spark.read.text(paths, lineSep="\n").select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
     if layout.header:
         lines = lines.filter(F.col("line") != layout.sep.join(names))
     parts = lines.withColumn("_f", F.split(F.col("line"), re.escape(layout.sep), -1))
