@@ -31,7 +31,7 @@ def nat(x: str) -> str:
     piece = f"{enc} || '1' || lpad(CAST(length({digits}) AS VARCHAR), 10, '0') || {digits}"
     key = f"array_to_string(list_transform(regexp_extract_all({x}, '([^0-9]+[0-9]*|[0-9]+)'), lambda p: {piece}), '')"
     # The empty string has one piece, an empty run with value zero (it equals '0').
-    return f"(CASE WHEN {x} = '' THEN '1000' ELSE {key} END || '1')"
+    return f"(CASE WHEN {x} = '' THEN '10000000000' ELSE {key} END || '1')"
 
 
 def stem(x: str) -> str:
