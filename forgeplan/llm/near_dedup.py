@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgeplan.llm.characters import slices
 from forgeplan.llm.components import components
 from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, matched, readable, stored, with_row_id
 
@@ -85,8 +86,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 def _sign(width: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at : at + 500]
+            for part in slices(batch["text"].tolist()):
+                rows = batch.iloc[part]
                 sets = shingle_sets(rows["text"].tolist(), width)
                 full = [x for x in sets if len(x)]
                 marks = iter(signatures(full)) if full else iter(())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.llm.characters import Numbering, slices, spans
-from forgeplan.llm.tables import ROW_ID, emptied, filled, with_row_id
+from forgeplan.llm.tables import ROW_ID, emptied, filled, readable, with_row_id
 
 LONG = 48  # symbols; longer stretches are merged with a heap
 _IRREGULAR = re.compile(r" +[^ \n]*|\n[^ \n]*")
@@ -39,7 +39,7 @@ class PieceEncoder:
     document's key and the word's place. Segmentations of known words are kept, up to a limit.
     """
 
-    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, ways: int = 4, most_words: int = 400_000):
+    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, ways: int = 4, most_words: int = 600_000):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -239,6 +239,7 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
                     sums.append(zlib.crc32(data))
                 yield pd.DataFrame({"doc_id": ids, "n_pieces": [len(f) for f in found], "pieces": found, "text_crc32": sums})
 
+    docs = readable(docs)
     rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]}).drop(*ROW_ID)
     found = rows.mapInPandas(encode, "doc_id bigint, n_pieces bigint, pieces array<int>, text_crc32 bigint")
     return found.withColumn("doc_id", emptied("doc_id")).select("doc_id", "n_pieces", F.col("pieces"), "text_crc32")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeplan.llm.characters import BLANK, DIGIT, LETTER, MARK, kinds, lowered, owners, run_hashes, runs_of, text_codes
+from forgeplan.llm.characters import BLANK, DIGIT, LETTER, MARK, kinds, lowered, owners, run_hashes, runs_of, slices, text_codes
 from forgeplan.llm.labels import labelled_sample
 from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, readable, stored, with_row_id
 
@@ -50,8 +50,9 @@ def count_characters(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, sums = symbols(), np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                s = table[text_codes(batch["text"].iloc[at : at + 1000].tolist())[0]]
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                s = table[text_codes(texts[part])[0]]
                 sums += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
         found = np.flatnonzero(sums)
         yield pd.DataFrame({"run": found, "times": sums[found]})
@@ -178,15 +179,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, mo
     def restore(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(costs)
         for batch in batches:
-            yield batch.assign(text=restorer.restore_all(batch["text"].tolist()))
+            texts = batch["text"].tolist()
+            yield batch.assign(text=[t for part in slices(texts) for t in restorer.restore_all(texts[part])])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text, found = word_features(batch["text"].tolist())
-            pairs = pd.DataFrame({"text": text, "feature": found}).drop_duplicates()
-            toxic = batch["label"].to_numpy()[pairs["text"]]
-            sums = pairs.assign(toxic=toxic, texts=1).groupby("feature", as_index=False)[["toxic", "texts"]].sum()
-            yield sums
+            texts, labels = batch["text"].tolist(), batch["label"].to_numpy()
+            for part in slices(texts):
+                text, found = word_features(texts[part])
+                pairs = pd.DataFrame({"text": text, "feature": found}).drop_duplicates()
+                pairs = pairs.assign(toxic=labels[part][pairs["text"]], texts=1)
+                yield pairs.groupby("feature", as_index=False)[["toxic", "texts"]].sum()
 
     sample = stored(labelled_sample(docs, labels, most_rows).mapInPandas(restore, "text string, label int"), "labelled")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -204,7 +207,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, mo
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"evidence": model.evidence(batch["text"].tolist()), "label": batch["label"]})
+            texts = batch["text"].tolist()
+            for part in slices(texts):
+                yield pd.DataFrame({"evidence": model.evidence(texts[part]), "label": batch["label"].iloc[part]})
 
     known = sample.mapInPandas(weigh, "evidence double, label int").toPandas()  # most_rows pairs of numbers
     model.slope, model.offset = _logistic(known["evidence"].to_numpy(), known["label"].to_numpy())
@@ -231,11 +236,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(model.costs)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.iloc[at : at + 1000]
-                evidence = model.evidence(restorer.restore_all(rows["text"].tolist()))
-                yield rows.drop(columns="text").assign(score=model.chance(evidence))
+            texts = batch.pop("text").tolist()
+            for part in slices(texts):
+                evidence = model.evidence(restorer.restore_all(texts[part]))
+                yield batch.iloc[part].assign(score=model.chance(evidence))
 
+    docs = readable(docs)
     rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]})
     scores = rows.mapInPandas(score, "doc_id bigint, row_file bigint, row_index bigint, score double")
     return scores.withColumn("doc_id", emptied("doc_id"))
