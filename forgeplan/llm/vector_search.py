@@ -120,5 +120,6 @@ def top_products(table: DataFrame, vector: Column, is_query: Column, k: int) ->
         _search(k),
         "query_file bigint, query_index bigint, query_id bigint, row_file bigint, row_index bigint, vec_id bigint, score bigint",
     )
+    found = stored(found, "best-products")  # whole rows: a later count must not prune what the search reads
     order = Window.partitionBy("query_file", "query_index").orderBy(F.desc("score"), "vec_id", *ROW_ID)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", emptied("vec_id"), "score")

@@ -171,6 +171,7 @@ def test_search_equals_all_products(spark):
         scores = [(-sum(a * b for a, b in zip(v, rows[q][1])), i is None, i or 0) for j, (i, v) in enumerate(rows) if j != q and v and len(v) == 20]
         own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == q)
         assert own == [(n, None if missing else i, -s) for n, (s, missing, i) in enumerate(sorted(scores)[:5], 1)]
+    assert top_products(table, table["vector"], table["vec_id"] % 50 == 0, 5).count() == len(found)
     assert top_products(table.limit(0), F.col("vector"), F.col("vec_id") == 0, 5).count() == 0
 
 
