@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeplan.functions.paths import last_segment
+from forgeplan.functions.dates import DAY_MICROS, utc_date
+from forgeplan.functions.paths import blank, last_segment, norm_dir
 from forgeplan.functions.versions import with_version_key
-from forgeplan.operators.links import VCS_SPELLINGS
+from forgeplan.operators.links import MERCURIAL, VCS_SPELLINGS, existing_dirs
+from forgeplan.operators.releases import release_first_times
 
 DOC_ROOT = "/var/doc/tracker"
 # Tracker module whose projects get embedded documentation.
@@ -142,3 +144,58 @@ def committed_markers(markers: DataFrame, plan: DataFrame, orphans: DataFrame) -
         .join(built.select("entry"), "entry", "left_anti")
     )
     return kept.select("entry", "marker").unionByName(built)
+
+
+def doc_blockers(projects: DataFrame, enabled_modules: DataFrame, stale: DataFrame, fs_entries: DataFrame, root: str = DOC_ROOT, module: str = DOC_MODULE) -> DataFrame:
+    """(project_id, identifier, outcome): why a project that wants documentation has none that
+    is current, by the first reason that applies, or 'published'."""
+    wanting = enabled_modules.filter(F.col("name") == module).select(F.col("project_id").alias("id"))
+    wanted = projects.join(wanting, "id", "left_semi").select(F.col("id").alias("project_id"), "identifier")
+    folder = F.when(F.col("type").isin(*VCS_SPELLINGS[MERCURIAL]), F.concat("root_url", F.lit("/.hg"))).otherwise(F.col("root_url"))
+    primary = stale.select("project_id", "type", "status", F.when(~blank(F.col("root_url")), norm_dir(folder)).alias("dir_key"))
+    dirs = existing_dirs(fs_entries).withColumn("_dir", F.lit(True))
+    pages = fs_entries.filter((F.col("kind") == "file") & F.col("path").startswith(root + "/") & F.col("path").endswith("/html/index.html"))
+    pages = pages.select("path").distinct().withColumn("_page", F.lit(True))
+    page = F.concat(F.lit(root + "/"), F.col("identifier"), F.lit("/html/index.html"))
+    outcome = (
+        F.when(F.col("status").isNull(), "no_link")
+        .when(~F.coalesce(F.col("type").isin(*TAGGED_TYPES), F.lit(False)), "wrong_type")
+        .when(F.col("_dir").isNull(), "repository_missing")
+        .when(F.col("status") == "no_tag", "no_release")
+        .when(F.col("status") == "build", "build_due")
+        .when(F.col("_page").isNull(), "page_missing")
+        .otherwise("published")
+    )
+    return (
+        wanted.join(primary, "project_id", "left")
+        .join(dirs, "dir_key", "left")
+        .withColumn("path", page)
+        .join(pages, "path", "left")
+        .select("project_id", "identifier", outcome.alias("outcome"))
+    )
+
+
+def build_backlog_age(builds: DataFrame, repo_tags: DataFrame) -> DataFrame:
+    """When each planned build's release was first tagged, and how many days before the latest
+    listing of any tag that was. The machine's clock plays no part, so reruns agree."""
+    wanted = builds.select("root_url", "tag").distinct()
+    tagged = repo_tags.join(wanted, ["root_url", "tag"], "left_semi").groupBy("root_url", "tag").agg(F.min("tagged_at").alias("tagged_at"))
+    latest = repo_tags.select(F.max("listed_at")).scalar()
+    age = (F.unix_micros(latest) - F.unix_micros("tagged_at")) / F.lit(float(DAY_MICROS))
+    return builds.join(tagged, ["root_url", "tag"]).select("identifier", "project_id", "tag", "tagged_at", age.alias("age_days"))
+
+
+def replayed_builds(primary: DataFrame, repo_tags: DataFrame) -> DataFrame:
+    """Per day, the builds that a refresh at the end of each UTC day would have run.
+
+    A target is built on the days on which its greatest release tag changes. Tags are reduced to
+    the greatest of each day before the window, so a repository has one row a day at most.
+    """
+    targets = primary.filter(F.col("type").isin(*TAGGED_TYPES)).groupBy("root_url").agg(F.count(F.lit(1)).alias("_n"))
+    firsts = release_first_times(repo_tags.join(targets, "root_url", "left_semi"))
+    daily = with_version_key(firsts.withColumn("day", utc_date(F.col("released_at"))), "tag", "_k").groupBy("root_url", "day").agg(F.max("_k").alias("_k"))
+    earlier = Window.partitionBy("root_url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    built = daily.withColumn("_before", F.max("_k").over(earlier)).filter(F.col("_before").isNull() | (F.col("_k") > F.col("_before")))
+    return built.join(targets, "root_url").groupBy("day").agg(
+        F.sum("_n").alias("n_builds"), F.coalesce(F.sum(F.when(F.col("_before").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_first")
+    )

@@ -57,6 +57,18 @@ def named_repo_paths(forge_repos: DataFrame, base: str | list[str] = NAMED_BASE)
     )
 
 
+def all_repo_paths(forge_repos: DataFrame, hashed_base: str = HASHED_BASE, named_base: str = NAMED_BASE) -> DataFrame:
+    """(forge, repo_id, path) of the repositories of both forges."""
+    hashed = hashed_repo_paths(forge_repos, hashed_base).select(F.lit(HASHED).alias("forge"), "repo_id", "path")
+    return hashed.unionByName(named_repo_paths(forge_repos, named_base).select(F.lit(NAMED).alias("forge"), "repo_id", "path"))
+
+
+def configured_base(named_settings: DataFrame) -> str | None:
+    """The named forge's repository folder by its own settings; None unless exactly one is set."""
+    n, value = named_settings.filter(F.col("section") == "paths").agg(F.count(F.lit(1)), F.max("value")).first()
+    return value if n == 1 else None
+
+
 def repo_owner_emails(forge_repos: DataFrame, forge_users: DataFrame) -> DataFrame:
     """Inner match of repositories to their owner account on the same forge (repeats multiply)."""
     r = forge_repos.alias("r")

@@ -175,3 +175,45 @@ def validate_links(links: DataFrame, projects: DataFrame) -> DataFrame:
         .when(F.col("_n") > 1, F.lit("duplicate_id"))
     )
     return joined.select(*links.columns, reason.alias("reason"))
+
+
+def link_churn(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What came and went between two link snapshots, by project and path.
+
+    Links whose id is in both snapshots are left out, even if edited. A project's path (root_url,
+    else url, in lower case; NULL without either) is 're-added' if links to it were both removed
+    and added, else 'removed' or 'added'.
+    """
+    path = F.lower(F.coalesce(F.nullif("root_url", F.lit("")), F.nullif("url", F.lit(""))))
+
+    def only(links: DataFrame, other: DataFrame, gone: bool) -> DataFrame:
+        fresh = links.join(other.select("id"), "id", "left_anti")
+        return fresh.select("project_id", path.alias("path"), "id", F.lit(gone).alias("gone"))
+
+    def ids(gone: bool) -> F.Column:
+        return F.array_sort(F.collect_set(F.when(F.col("gone") == gone, F.col("id"))))
+
+    moved = only(before, after, True).unionByName(only(after, before, False))
+    change = F.when(F.size("added_ids") == 0, "removed").when(F.size("removed_ids") == 0, "added").otherwise("re-added")
+    return (
+        moved.groupBy("project_id", "path")
+        .agg(ids(True).alias("removed_ids"), ids(False).alias("added_ids"))
+        .select("project_id", "path", change.alias("change"), "removed_ids", "added_ids")
+    )
+
+
+def links_without_authority(links: DataFrame, repo_paths: DataFrame, accounts: DataFrame, authorized: DataFrame) -> DataFrame:
+    """Links to catalogued repositories none of whose owners holds an allowed role in the project.
+
+    ``repo_paths`` is (forge, repo_id, path) and ``accounts`` (forge, repo_id, user_id). The
+    reason is 'no_account' if no owner has a tracker account, else 'no_role'.
+    """
+    repos = repo_paths.select("forge", "repo_id", F.lower("path").alias("path_key")).distinct()
+    owners = link_path_keys(links).join(repos, "path_key").join(accounts, ["forge", "repo_id"], "left")
+    judged = owners.join(authorized.withColumn("_ok", F.lit(True)), ["user_id", "project_id"], "left")
+    return (
+        judged.groupBy(F.col("id").alias("link_id"), "project_id")
+        .agg(F.count("_ok").alias("_ok"), F.count("user_id").alias("_accounts"))
+        .filter(F.col("_ok") == 0)
+        .select("link_id", "project_id", F.when(F.col("_accounts") == 0, "no_account").otherwise("no_role").alias("reason"))
+    )

@@ -25,3 +25,15 @@ def authorized_members(members: DataFrame, tracker_roles: DataFrame, allowed: It
     """
     held = members.select("user_id", "project_id", F.explode(F.array_distinct("role_ids")).alias("role_id"))
     return held.join(allowed_role_ids(tracker_roles, allowed), "role_id", "left_semi").select("user_id", "project_id").distinct()
+
+
+def with_role_ids(memberships: DataFrame, assignments: DataFrame) -> DataFrame:
+    """(id, user_id, project_id, role_ids) of each membership, from a tracker that keeps role
+    assignments (member_id, role_id) in a table of their own.
+
+    ``role_ids`` holds the distinct ids in ascending order, and is empty without assignments.
+    """
+    held = assignments.groupBy(F.col("member_id").alias("id")).agg(F.array_sort(F.collect_set("role_id")).alias("role_ids"))
+    return memberships.select("id", "user_id", "project_id").distinct().join(held, "id", "left").select(
+        "id", "user_id", "project_id", F.coalesce("role_ids", F.array().cast("array<bigint>")).alias("role_ids")
+    )

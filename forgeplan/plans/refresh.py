@@ -59,13 +59,45 @@ def published_pages(trees: TreeInputs) -> DataFrame:
     )
 
 
+def untouched(store: DataFrame, rebuilt: DataFrame, orphans: DataFrame, root: str) -> DataFrame:
+    """Store rows that a publish leaves as they are: all but orphaned entries and the folders,
+    pages and tags of rebuilt projects."""
+    entry = F.concat(F.lit(root + "/"), F.col("entry"))
+    html = F.concat(entry, F.lit("/html"))
+    replaced = F.col("path").isin(entry, html, F.concat(entry, F.lit("/tag"))) | F.col("path").startswith(F.concat(html, F.lit("/")))
+    built = rebuilt.select(F.col("identifier").alias("entry")).distinct().withColumn("_built", F.lit(True))
+    return store.join(orphans.select("entry"), "entry", "left_anti").join(built, "entry", "left").filter(F.col("_built").isNull() | ~replaced)
+
+
+def store_manifest(
+    fs_entries: DataFrame, source_files: DataFrame, builds: DataFrame, orphans: DataFrame, doc_root: str = docs.DOC_ROOT
+) -> tuple[DataFrame, DataFrame]:
+    """(path, origin) of every file the store must hold after a refresh, and the builds that
+    have no documentation to publish, whose old files stay.
+
+    A build's documentation is the whole folder of its first title page by name.
+    """
+    root = doc_root.rstrip("/")
+    files = corpus.visible_files(source_files.join(builds.select("identifier"), "identifier", "left_semi"))
+    page = F.col("rel_path")
+    titles = files.filter((page == "index.html") | page.endswith("/index.html")).groupBy("identifier").agg(
+        F.regexp_replace(F.min("rel_path"), r"index\.html\z", "").alias("_folder")
+    )
+    html = files.join(titles, "identifier").filter(page.startswith(F.col("_folder"))).select(
+        "identifier", F.concat(F.lit("html/"), F.substring(page, F.length("_folder") + 1, F.length(page))).alias("file")
+    )
+    new = html.unionByName(titles.select("identifier", F.lit("tag").alias("file")))
+    kept = untouched(store_rows(fs_entries, doc_root), titles, orphans, root).filter(F.col("kind") == "file")
+    manifest = new.select(F.concat_ws("/", F.lit(root), "identifier", "file").alias("path"), F.lit("new").alias("origin"))
+    return manifest.unionByName(kept.select("path", F.lit("kept").alias("origin"))), builds.join(titles, "identifier", "left_anti")
+
+
 def publish_store(store: DataFrame, pages: DataFrame, builds: DataFrame, orphans: DataFrame, doc_root: str = docs.DOC_ROOT) -> DataFrame:
-    """The store after publishing: entries of rebuilt projects replaced by their new pages
-    and tag, orphaned entries dropped, everything else kept unchanged."""
+    """The store after publishing: pages and tags of rebuilt projects replaced by the new
+    ones, orphaned entries dropped, everything else kept unchanged."""
     root = doc_root.rstrip("/")
     rebuilt = builds.join(pages.select("identifier").distinct(), "identifier", "left_semi").select("identifier", "tag")
-    removed = rebuilt.select(F.col("identifier").alias("entry")).unionByName(orphans.select("entry")).distinct()
-    kept = store.join(removed, "entry", "left_anti").select(*STORE_COLUMNS)
+    kept = untouched(store, rebuilt, orphans, root).select(*STORE_COLUMNS)
     now = F.current_timestamp()
     folders = rebuilt.select(F.explode(F.array(
         F.concat(F.lit(root + "/"), F.col("identifier")), F.concat(F.lit(root + "/"), F.col("identifier"), F.lit("/html"))

@@ -9,7 +9,7 @@ from forgeplan.operators import docs as D
 from forgeplan.operators import releases as REL
 from forgeplan.plans.docs import DocPlan, build_trees, prepare_doc_inputs as _prepare
 from forgeplan.plans.refresh import checked_plan, doc_refresh_run as refresh_run
-from forgeplan.plans.refresh import publish_store, published_pages, store_rows
+from forgeplan.plans.refresh import publish_store, published_pages, store_manifest, store_rows
 from forgeplan.session import fresh_dir
 from forgeplan.sinks.snapshots import write_new
 from forgeplan.sources.tables import Tables
@@ -106,3 +106,33 @@ def orphan_store_usage(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
         "last_modified_at",
     )
+
+
+def doc_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Per project that wants documentation: the first reason why none is published or current."""
+    t = Tables(spark, root)
+    return D.doc_blockers(t.projects, t.enabled_modules, DocPlan(t).stale, t.fs_entries)
+
+
+def doc_build_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    """How long each planned build has been due, to order the build queue."""
+    p = checked_plan(Tables(spark, root))
+    return D.build_backlog_age(p.builds(), p.t.repo_tags)
+
+
+def doc_store_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every file the store must hold after a refresh, for mirrors and to notice an incomplete
+    publish. It is written to a new folder, beside the builds that have nothing to publish."""
+    run = fresh_dir(spark, "store-manifest")
+    p = checked_plan(Tables(spark, root))
+    p.plan = write_new(p.plan, f"{run}/plan")
+    orphans = p.plan.filter(F.col("status") == "orphan").select(F.col("identifier").alias("entry"))
+    manifest, failed = store_manifest(p.t.fs_entries, p.t.source_files, p.builds(), orphans)
+    write_new(failed, f"{run}/failed")
+    return write_new(manifest, f"{run}/manifest")
+
+
+def replay_nightly_doc_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Documentation builds that each night of the tag history would have run."""
+    t = Tables(spark, root)
+    return D.replayed_builds(D.primary_doc_target(D.doc_targets(t.repo_links, t.projects, t.enabled_modules)), t.repo_tags)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.operators import links as L
 from forgeplan.operators.conflicts import resolve_conflicts
+from forgeplan.operators.mounts import mount_check, require_mounts
 from forgeplan.plans import reconcile as R
 from forgeplan.plans.docs import DocPlan
 from forgeplan.session import checkpoint_root, fresh_dir
@@ -40,8 +41,10 @@ def run_both(t: Tables, out: str, allow_all: bool = False) -> DataFrame:
     """Hashed reconciliation applied first, then named reconciliation on its result.
 
     Each step keeps its change set and snapshot under ``out``; a rerun after a stop
-    resumes at the first unfinished step.
+    resumes at the first unfinished step. Nothing is done unless both forges' repository
+    folders are mounted.
     """
+    require_mounts(mount_check(t.forge_repos, t.named_settings, t.fs_entries, t.repo_links))
     _, first = run_hashed(t, f"{out}/hashed", allow_all=allow_all)
     _, final = run_named(t, f"{out}/named", links=first, allow_all=allow_all)
     return final

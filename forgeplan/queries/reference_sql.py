@@ -239,6 +239,12 @@ DOC_CTES = (MARKERS, TARGETS, PRIMARY, RELEASES, RANKED, LATEST, STALE, ORPHANS,
 FIRST_RELEASE = f"""firsts AS (
   SELECT root_url, tag, min(tagged_at) AS released_at FROM repo_tags WHERE {RELEASE} GROUP BY root_url, tag)"""
 
+OWNED_REPOS = """owned_repos AS (
+  SELECT r.forge, r.repo_id, r.owner_id, h.path FROM forge_repos r JOIN hashed_paths h ON r.forge = 'hashed' AND h.repo_id = r.repo_id
+  UNION SELECT r.forge, r.repo_id, r.owner_id, n.path FROM forge_repos r JOIN named_paths n ON r.forge = 'named' AND n.repo_id = r.repo_id),
+accounts AS (SELECT 'hashed' AS forge, * FROM owner_hashed UNION ALL SELECT 'named', * FROM owner_named),
+matches AS (SELECT 'hashed' AS forge, * FROM match_hashed UNION ALL SELECT 'named', * FROM match_named)"""
+
 ORACLES: dict[str, str] = {
     "hashed_repo_paths": with_(HASHED_PATHS) + "SELECT repo_id, repo_name, path, type FROM hashed_paths",
     "named_repo_paths": with_(NAMED_PATHS) + "SELECT repo_id, repo_name, path, name, type FROM named_paths",
@@ -420,15 +426,105 @@ SELECT identifier, tag FROM plan WHERE status = 'build'""",
         for t, k in (("projects", "id"), ("tracker_users", "id"), ("email_addresses", "id"), ("members", "id"),
                      ("tracker_roles", "id"), ("enabled_modules", "id"), ("repo_links", "id"))
     ),
-    "read_delimited_exports": "SELECT * FROM repo_links",
-    "scan_release_files": """SELECT identifier, rel_path, octet_length(content) AS size, content
-FROM (SELECT DISTINCT identifier, rel_path, content FROM source_files)""",
-    "scan_doc_store": f"""SELECT e.entry,
-       (SELECT max(regexp_replace(coalesce(f.text, ''), '\\n+$', '')) FROM fs_entries f
-        WHERE f.kind = 'file' AND f.path = '{DOC_ROOT}/' || e.entry || '/tag') AS marker
-FROM (SELECT DISTINCT substr(path, {len(DOC_ROOT) + 2}) AS entry FROM fs_entries
-      WHERE starts_with(path, '{DOC_ROOT}/') AND substr(path, {len(DOC_ROOT) + 2}) <> ''
-        AND NOT contains(substr(path, {len(DOC_ROOT) + 2}), '/')) e""",
+    "forge_mount_check": with_(
+        DIRS, HASHED_PATHS,
+        broken("bg", "repo_links", ("Git", "Repository::Git"), ""),
+        broken("bh", "repo_links", ("Mercurial", "Repository::Mercurial"), "/.hg"),
+        f"""bases AS (
+  SELECT 'hashed' AS forge, '{HASHED_BASE}' AS base
+  UNION ALL SELECT 'named', CASE WHEN count(*) = 1 THEN max(value) END FROM named_settings WHERE section = 'paths')""",
+        f"""counted AS (
+  SELECT b.forge, b.base,
+         (SELECT count(DISTINCT r.repo_id) FROM forge_repos r WHERE r.forge = b.forge) AS n_repos,
+         (SELECT count(DISTINCT r.repo_id) FROM forge_repos r JOIN dirs
+            ON d = {norm("b.base || '/' || CASE b.forge WHEN 'hashed' THEN r.hashed_path || '.git' ELSE r.repo_name END")}
+          WHERE r.forge = b.forge) AS n_present,
+         (SELECT count(DISTINCT l.id) FROM repo_links l
+          WHERE (l.id IN (SELECT id FROM bg) OR l.id IN (SELECT id FROM bh))
+            AND (starts_with(l.url, b.base || '/') OR starts_with(l.root_url, b.base || '/'))) AS n_links_lost
+  FROM bases b)""",
+    ) + """SELECT forge, base AS base_path, n_repos, n_present, n_links_lost,
+       CASE WHEN base IS NULL THEN 'no_base' WHEN n_repos > 0 AND n_present = 0 THEN 'unmounted' ELSE 'ok' END AS state
+FROM counted""",
+    "forge_owner_link_coverage": with_(
+        DIRS, *HASHED_BASE_CTES, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, CANDS_NAMED, RESOLVABLE_NAMED,
+        *changes_hashed("h_", "repo_links"), applied("l1", "repo_links", "h_changes"),
+        *changes_named("n_", "l1"), applied("l2", "l1", "n_changes"), OWNED_REPOS, """judged AS (
+  SELECT o.*,
+         CASE WHEN EXISTS (SELECT 1 FROM l2 WHERE lower(l2.url) = lower(o.path) OR lower(l2.root_url) = lower(o.path)) THEN 'linked'
+              WHEN NOT EXISTS (SELECT 1 FROM accounts a WHERE a.forge = o.forge AND a.repo_id = o.repo_id)
+                OR NOT EXISTS (SELECT 1 FROM matches m WHERE m.forge = o.forge AND m.repo_id = o.repo_id) THEN 'unmatched'
+              WHEN NOT EXISTS (SELECT 1 FROM accounts a JOIN matches m ON m.forge = a.forge AND m.repo_id = a.repo_id
+                               JOIN authorized x ON x.user_id = a.user_id AND x.project_id = m.project_id
+                               WHERE a.forge = o.forge AND a.repo_id = o.repo_id) THEN 'no_role'
+              ELSE 'displaced' END AS outcome
+  FROM (SELECT DISTINCT r.forge, r.repo_id, r.path, u.user_id, u.email FROM owned_repos r
+        JOIN forge_users u ON u.forge = r.forge AND u.user_id = r.owner_id) o)""", recursive=True,
+    ) + """SELECT forge, user_id, email, count(*) AS n_repos, count(*) FILTER (WHERE outcome = 'linked') AS n_linked,
+       count(*) FILTER (WHERE outcome = 'no_role') AS n_no_role, count(*) FILTER (WHERE outcome = 'unmatched') AS n_unmatched,
+       count(*) FILTER (WHERE outcome = 'displaced') AS n_displaced
+FROM judged GROUP BY forge, user_id, email""",
+    "link_churn_between_snapshots": """WITH moved AS (
+  SELECT *, 1 AS gone FROM repo_links_prior WHERE id NOT IN (SELECT id FROM repo_links)
+  UNION ALL SELECT *, 0 FROM repo_links WHERE id NOT IN (SELECT id FROM repo_links_prior))
+SELECT project_id, CASE WHEN root_url <> '' THEN lower(root_url) WHEN url <> '' THEN lower(url) END AS path,
+       CASE WHEN min(gone) = 1 THEN 'removed' WHEN max(gone) = 0 THEN 'added' ELSE 're-added' END AS change,
+       coalesce(list_sort(list(DISTINCT id) FILTER (WHERE gone = 1)), []) AS removed_ids,
+       coalesce(list_sort(list(DISTINCT id) FILTER (WHERE gone = 0)), []) AS added_ids
+FROM moved GROUP BY ALL""",
+    "links_without_authority": with_(AUTHORIZED, HASHED_PATHS, NAMED_PATHS, OWNER_HASHED, OWNER_NAMED, MATCH_HASHED, MATCH_NAMED, OWNED_REPOS, """held AS (
+  SELECT DISTINCT l.id, l.project_id, a.user_id FROM repo_links l
+  JOIN owned_repos r ON lower(r.path) = lower(l.url) OR lower(r.path) = lower(l.root_url)
+  LEFT JOIN accounts a ON a.forge = r.forge AND a.repo_id = r.repo_id)""") + """SELECT DISTINCT id AS link_id, project_id,
+       CASE WHEN EXISTS (SELECT 1 FROM held g WHERE g.id = h.id AND g.user_id IS NOT NULL) THEN 'no_role' ELSE 'no_account' END AS reason
+FROM held h
+WHERE NOT EXISTS (SELECT 1 FROM held g JOIN authorized x ON x.user_id = g.user_id AND x.project_id = g.project_id WHERE g.id = h.id)""",
+    "person_accounts": """WITH RECURSIVE accounts AS (
+  SELECT 'tracker' AS system, id AS account_id FROM tracker_users UNION SELECT forge, user_id FROM forge_users),
+held AS (
+  SELECT 'tracker:' || u.id AS a, lower(e.address) AS email FROM tracker_users u JOIN email_addresses e ON e.user_id = u.id
+  UNION SELECT forge || ':' || user_id, lower(email) FROM forge_users),
+near AS (SELECT DISTINCT x.a, y.a AS b FROM held x JOIN held y ON x.email = y.email AND x.email <> ''),
+reached AS (
+  SELECT system || ':' || account_id AS a, system || ':' || account_id AS b FROM accounts
+  UNION SELECT r.a, n.b FROM reached r JOIN near n ON n.a = r.b)
+SELECT system, account_id, min(b) AS person, count(DISTINCT b) AS n_accounts
+FROM accounts JOIN reached ON a = system || ':' || account_id GROUP BY system, account_id""",
+    "doc_blockers": with_(DIRS, *DOC_CTES) + f"""SELECT p.id AS project_id, p.identifier,
+       CASE WHEN s.project_id IS NULL THEN 'no_link'
+            WHEN s.type NOT IN ('Git', 'Repository::Git', 'Mercurial', 'Repository::Mercurial') THEN 'wrong_type'
+            WHEN coalesce(s.root_url, '') = '' OR NOT EXISTS (SELECT 1 FROM dirs WHERE d =
+              {norm("s.root_url || CASE WHEN s.type IN ('Mercurial', 'Repository::Mercurial') THEN '/.hg' ELSE '' END")}) THEN 'repository_missing'
+            WHEN s.status = 'no_tag' THEN 'no_release'
+            WHEN s.status = 'build' THEN 'build_due'
+            WHEN NOT EXISTS (SELECT 1 FROM fs_entries f WHERE f.kind = 'file'
+              AND f.path = '{DOC_ROOT}/' || p.identifier || '/html/index.html') THEN 'page_missing'
+            ELSE 'published' END AS outcome
+FROM projects p LEFT JOIN stale s ON s.project_id = p.id
+WHERE p.id IN (SELECT project_id FROM enabled_modules WHERE name = 'redmine_embedded')""",
+    "doc_build_backlog_age": with_(*DOC_CTES) + """SELECT p.identifier, p.project_id, p.tag, min(t.tagged_at) AS tagged_at,
+       (epoch_us((SELECT max(listed_at) FROM repo_tags)) - epoch_us(min(t.tagged_at))) / 86400000000.0 AS age_days
+FROM plan p JOIN repo_tags t ON t.root_url = p.root_url AND t.tag = p.tag WHERE p.status = 'build' GROUP BY ALL""",
+    "doc_store_manifest": with_(*DOC_CTES, """shown AS (
+  SELECT DISTINCT identifier, rel_path FROM source_files
+  WHERE NOT contains('/' || rel_path, '/.') AND identifier IN (SELECT identifier FROM plan WHERE status = 'build'))""", """titles AS (
+  SELECT identifier, regexp_replace(min(rel_path), 'index\\.html$', '') AS folder FROM shown
+  WHERE '/' || rel_path LIKE '%/index.html' GROUP BY identifier)""") + f"""SELECT '{DOC_ROOT}/' || s.identifier || '/html/' || substr(s.rel_path, length(t.folder) + 1) AS path, 'new' AS origin
+FROM shown s JOIN titles t ON t.identifier = s.identifier AND starts_with(s.rel_path, t.folder)
+UNION ALL SELECT '{DOC_ROOT}/' || identifier || '/tag', 'new' FROM titles
+UNION ALL
+SELECT DISTINCT f.path, 'kept' FROM fs_entries f
+WHERE f.kind = 'file' AND starts_with(f.path, '{DOC_ROOT}/')
+  AND NOT EXISTS (SELECT 1 FROM titles t WHERE f.path = '{DOC_ROOT}/' || t.identifier || '/tag'
+                  OR starts_with(f.path, '{DOC_ROOT}/' || t.identifier || '/html/'))
+  AND NOT EXISTS (SELECT 1 FROM orphans o WHERE f.path = '{DOC_ROOT}/' || o.entry OR starts_with(f.path, '{DOC_ROOT}/' || o.entry || '/'))""",
+    "replay_nightly_doc_builds": with_(TARGETS, PRIMARY, RELEASES, RANKED, FIRST_RELEASE, """dated AS (
+  SELECT f.root_url, CAST(f.released_at AS DATE) AS day, r.rank FROM firsts f JOIN ranked r ON r.root_url = f.root_url AND r.tag = f.tag)""", """best AS (
+  SELECT DISTINCT d.root_url, d.day, (SELECT min(e.rank) FROM dated e WHERE e.root_url = d.root_url AND e.day <= d.day) AS now,
+         (SELECT min(e.rank) FROM dated e WHERE e.root_url = d.root_url AND e.day < d.day) AS before
+  FROM dated d WHERE d.root_url IN (SELECT root_url FROM primary_t))""") + """SELECT b.day, count(*) AS n_builds, count(*) FILTER (WHERE b.before IS NULL) AS n_first
+FROM best b JOIN primary_t p ON p.root_url = b.root_url AND p.type IN ('Git', 'Repository::Git', 'Mercurial', 'Repository::Mercurial')
+WHERE b.before IS NULL OR b.now < b.before GROUP BY b.day""",
     "candidate_blockers_hashed": with_(
         *HASHED_BASE_CTES, unlinked("u", "cands_hashed", "repo_links"), greedy("g", "u"), recursive=True,
     ) + """SELECT r.repo_id,

@@ -43,6 +43,7 @@ REPO_LINKS = _schema(
     ("id", _long), ("project_id", _long), ("url", _str), ("root_url", _str), ("type", _str),
     ("path_encoding", _str), ("is_default", _int), ("identifier", _str), ("created_on", _ts),
 )
+NAMED_SETTINGS = _schema(("id", _long), ("section", _str), ("name", _str), ("value", _str))
 FORGE_REPOS = _schema(
     ("forge", _str), ("repo_id", _long), ("repo_name", _str), ("hashed_path", _str),
     ("repo_type", _str), ("owner_id", _long), ("description", _str), ("created_at", _ts),
@@ -68,6 +69,8 @@ TABLES: dict[str, T.StructType] = {
     "tracker_roles": TRACKER_ROLES,
     "enabled_modules": ENABLED_MODULES,
     "repo_links": REPO_LINKS,
+    "repo_links_prior": REPO_LINKS,
+    "named_settings": NAMED_SETTINGS,
     "forge_repos": FORGE_REPOS,
     "forge_users": FORGE_USERS,
     "fs_entries": FS_ENTRIES,

@@ -77,7 +77,7 @@ def test_the_whole_folder_of_the_title_page_is_published(spark):
     files = [
         ("p", "doc/html/index.html"), ("p", "doc/html/a.css"), ("p", "doc/html/sub/index.html"), ("p", "doc/html/logo.png"),
         ("p", "doc/html/latex/x.html"), ("p", "doc/latex/refman.tex"), ("p", "main.c"), ("q", "only.css"),
-    ]
+    ]
     rows = [(i, path, 7, None if path.endswith("png") else "old") for i, path in files]
     pages = published_pages(Trees(spark.createDataFrame(rows, "identifier string, rel_path string, size bigint, text string")))
     store_rows = [(f"/var/doc/tracker/{i}/{f}", "file", 1, None, "v0", i) for i in "pq" for f in ("tag", "html/index.html", "html/gone.html")]
@@ -88,4 +88,4 @@ def test_the_whole_folder_of_the_title_page_is_published(spark):
     assert found == {
         "p/tag": (3, "v1\n"), "p/html/index.html": (3, "new"), "p/html/a.css": (3, "old"), "p/html/sub/index.html": (3, "new"),
         "p/html/logo.png": (7, None), "q/tag": (1, "v0"), "q/html/index.html": (1, "v0"), "q/html/gone.html": (1, "v0"),
-    }
+    }
