@@ -146,7 +146,7 @@ def train(x: np.ndarray, y: np.ndarray, units: int = 32, epochs: int = 60, seed:
         x.mean(axis=0), x.std(axis=0) + 1e-3,
         random.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], units)), np.zeros(units),
         random.normal(0, units**-0.5, units), np.zeros(1),
-    )
+    )
     weights = [net.hidden, net.hidden_bias, net.out, net.out_bias]
     means, squares, turn = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     scaled = (x - net.centre) / net.scale

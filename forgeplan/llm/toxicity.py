@@ -26,7 +26,7 @@ from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, readable, s
 READINGS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
-}
+}
 SYMBOLS = 64  # blank, 26 letters, 36 classes of other letters, one of digits and signs
 PREFIXES = (4, 5, 6)
 SWAP_COST = 1.0  # of reading a sign as a letter

@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 
-from forgeplan.llm.components import components
+from forgeplan.operators.components import components
 from forgeplan.llm.cuts import minimax_starts
 from forgeplan.llm.exact_dedup import drop_copies, find_copies
 from forgeplan.llm.mixing import capped_targets, min_cost_flow, mix_rows, mixed
@@ -186,7 +186,7 @@ def test_warc_round_trip(spark):
     found = {r.page_id: r for r in read_warc(spark, folders[0], with_payload=True).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items()} == {
         5: ("revisit", 3), 3: ("response", None), None: ("revisit", 3), 1: ("response", None), 2: ("response", None), 4: ("response", None),
-    }
+    }
     for i, _, html in rows:
         assert found[i].payload_digest == hashlib.sha256((html or "").encode()).hexdigest()
         assert found[i].payload_bytes == len((html or "").encode())

@@ -20,7 +20,7 @@ TOKENIZERS = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     "", "a", " a", "a ", "a  b", "\n", "a\nb", "a \n b\n\n", "  ", "x▁y", "日本語 テキスト 🙂", "=" * 300, "\x00 \t x",
     "it's   they'll go", "don't stop. 12 34\r\nnext", "<|endoftext|> here", None, "word " * 5000,
-]
+]
 
 
 def test_rice_codes():
