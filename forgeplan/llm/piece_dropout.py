@@ -36,10 +36,11 @@ class PieceEncoder:
 
     ``rate`` is the chance that a merge is skipped; 0 gives the model's own segmentation.
     Each word of a text is cut in one of ``ways`` ways, picked by a hash of ``seed``, the
-    document's key and the word's place. Segmentations of known words are kept, up to a limit.
+    document's key and the word's place. Segmentations of known words are kept; beyond
+    ``most_words`` of them, only those of frequent words are.
     """
 
-    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, ways: int = 4, most_words: int = 600_000):
+    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, ways: int = 4, most_words: int = 200_000):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -74,9 +75,27 @@ class PieceEncoder:
     def forget(self) -> None:
         self.number = Numbering()
         self.words: list[str] = []
+        self.seen = np.zeros(0, np.int64)
         self.entry = np.full(1 << 16, -1, np.int64)
         self.pieces, self.ends, self.used = np.empty(1 << 16, np.int32), np.zeros(1, np.int64), 0
 
+    def forget_rare(self) -> None:
+        """Keep only the words that come up again and again, half of ``most_words`` at most."""
+        often = np.flatnonzero(self.seen > 1)
+        often = np.sort(often[np.argsort(-self.seen[often], kind="stable")][: self.most_words // 2])
+        words, seen = [self.words[i] for i in often], self.seen[often] // 2
+        entry = self.entry[spans(often * self.ways, np.full(len(often), self.ways))]
+        known = np.flatnonzero(entry >= 0)
+        begin, end = self.ends[entry[known]], self.ends[entry[known] + 1]
+        pieces = self.pieces[spans(begin, end - begin)]
+        self.forget()
+        self.number.update(zip(words, range(len(words))))
+        self.words, self.seen = words, seen
+        self.entry = np.full(max(len(entry), len(self.entry)), -1, np.int64)
+        self.entry[known] = np.arange(len(known))
+        self.pieces, self.used = np.concatenate([pieces, self.pieces]), len(pieces)
+        self.ends = np.concatenate([[0], np.cumsum(end - begin)])
+
     def merges(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, way: np.ndarray) -> np.ndarray:
         """The piece that each pair becomes, or -1 if there is none or the merge is skipped."""
         out = np.full(len(left), -1, np.int64)
@@ -175,9 +194,10 @@ class PieceEncoder:
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray]:
         """The piece ids of each text; ``keys`` are whole numbers that vary the choice of ways."""
         if len(self.words) > self.most_words:
-            self.forget()
+            self.forget_rare()
         found, count, new = self.number.of([self.split(t or "") for t in texts])
         self.words += new
+        self.seen = np.bincount(found, minlength=len(self.words)) + np.pad(self.seen, (0, len(new)))
         while len(self.entry) < len(self.words) * self.ways:
             self.entry = np.concatenate([self.entry, np.full(len(self.entry), -1, np.int64)])
         with np.errstate(over="ignore"):

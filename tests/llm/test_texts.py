@@ -52,6 +52,17 @@ def test_dropout_varies_and_decodes():
         assert encoders[0].decode(np.array(pieces, int)) == (text or "").encode()
 
 
+def test_a_small_word_table_gives_the_same_pieces():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = [f"often the same word and once number{i} {'again ' * (i % 3)}" for i in range(200)]
+    keys = np.arange(len(texts))
+    small = PieceEncoder(model, rate=0.3, most_words=20)
+    found = [small.encode([text], keys[i : i + 1])[0].tolist() for i, text in enumerate(texts)]
+    assert found == [p.tolist() for p in PieceEncoder(model, rate=0.3).encode(texts, keys)]
+    assert len(small.words) < 40
+
+
 def test_short_and_long_words_merge_alike():
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
         encoder = PieceEncoder(file.read(), rate=0.2, seed=4)
