@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 A text's characters are merged pair by pair, best piece first, as a SentencePiece model of type
-BPE does. Each candidate merge is skipped if a keyed hash of it falls below the dropout
-rate, so a word is cut in various ways, yet always the same way for the same seed. Every
-segmentation decodes to the text it came from.
+BPE does. Each candidate merge is skipped with the chance of the dropout rate, drawn anew for
+every place in every document by a keyed hash, so a word can be cut in any way that skipped
+merges lead to, yet a place is always cut the same way for the same seed. Every segmentation
+decodes to the text it came from.
 """
 
 from __future__ import annotations
@@ -31,21 +32,31 @@ def _mixed(x: np.ndarray) -> np.ndarray:
         return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _room(array: np.ndarray, size: int, fill: int = 0) -> np.ndarray:
+    """``array`` itself, or a copy of at least twice the length if it is shorter than ``size``."""
+    if size <= len(array):
+        return array
+    return np.concatenate([array, np.full(max(size - len(array), len(array)), fill, array.dtype)])
+
+
 class PieceEncoder:
     """Encodes and decodes texts with the pieces of a serialized SentencePiece BPE model.
 
     ``rate`` is the chance that a merge is skipped; 0 gives the model's own segmentation.
-    Each word of a text is cut in one of ``ways`` ways, picked by a hash of ``seed``, the
-    document's key and the word's place. Segmentations of known words are kept; beyond
-    ``most_words`` of them, only those of frequent words are.
+    Which merges are skipped depends on ``seed``, the document's key and the word's place.
+
+    A cut follows from the word and the steps at which a merge was skipped. The cuts that came
+    up are kept as a tree: a word's plain cut is a root, and one more skipped step leads to a
+    child. Beyond ``most_words`` words, or some times as many cuts, only frequent cuts are kept;
+    the others are made again when they come up.
     """
 
-    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, ways: int = 4, most_words: int = 200_000):
+    def __init__(self, model: bytes, rate: float = 0.1, seed: int = 0, most_words: int = 200_000):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
-        self.rate, self.seed, self.ways, self.most_words = rate, np.uint64(seed), ways if rate else 1, most_words
+        self.rate, self.seed, self.most_words = rate, np.uint64(seed), most_words
         names = [processor.id_to_piece(i) for i in range(size)]
         plain = [not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)) for i in range(size)]
         ids = {name.replace("▁", " "): i for i, name in enumerate(names) if plain[i]}
@@ -65,6 +76,7 @@ class PieceEncoder:
         joins = [(ids[n[:k]] * size + ids[n[k:]], i) for n, i in ids.items() for k in range(1, len(n)) if n[:k] in ids and n[k:] in ids]
         joins = np.array(sorted(joins), np.int64).reshape(-1, 2)
         self.size, self.pairs, self.joined = size, joins[:, 0], joins[:, 1]
+        self.join = dict(joins.tolist())
         self.left, self.right = np.zeros(size, bool), np.zeros(size, bool)
         self.left[self.pairs // size], self.right[self.pairs % size] = True, True
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
@@ -75,42 +87,85 @@ class PieceEncoder:
     def forget(self) -> None:
         self.number = Numbering()
         self.words: list[str] = []
-        self.seen = np.zeros(0, np.int64)
-        self.entry = np.full(1 << 16, -1, np.int64)
-        self.pieces, self.ends, self.used = np.empty(1 << 16, np.int32), np.zeros(1, np.int64), 0
+        self.root = np.zeros(0, np.int64)  # each word's plain cut, -1 if it is not made yet
+        self.cuts = 0
+        # of each cut: its word, the cut with one skip less, the step of its last skip, the merges
+        # after that, where its children are listed, how often it was passed, and where its pieces end
+        self.word, self.parent, self.skip, self.merged, self.children, self.seen = (np.zeros(1 << 12, np.int64) for _ in range(6))
+        self.ends = np.zeros((1 << 12) + 1, np.int64)
+        self.child, self.listed = np.full(1 << 16, -1, np.int32), 0
+        self.pieces = np.empty(1 << 16, np.int32)
 
     def forget_rare(self) -> None:
-        """Keep only the words that come up again and again, half of ``most_words`` at most."""
-        often = np.flatnonzero(self.seen > 1)
-        often = np.sort(often[np.argsort(-self.seen[often], kind="stable")][: self.most_words // 2])
-        words, seen = [self.words[i] for i in often], self.seen[often] // 2
-        entry = self.entry[spans(often * self.ways, np.full(len(often), self.ways))]
-        known = np.flatnonzero(entry >= 0)
-        begin, end = self.ends[entry[known]], self.ends[entry[known] + 1]
-        pieces = self.pieces[spans(begin, end - begin)]
+        """Keep only the cuts that come up again and again, half of ``most_words`` at most."""
+        seen = self.seen[: self.cuts]
+        often = np.flatnonzero(seen > 1)
+        # a parent is passed as often as its child at least and comes before it, so it stays too
+        often = np.sort(often[np.argsort(-seen[often], kind="stable")][: self.most_words // 2])
+        place = np.full(self.cuts + 1, -1, np.int64)  # the last one stands for no parent
+        place[often] = np.arange(len(often))
+        word, parent = self.word[often], place[self.parent[often]]
+        skip, merged, seen = self.skip[often], self.merged[often], seen[often] // 2
+        count = self.ends[often + 1] - self.ends[often]
+        pieces = self.pieces[spans(self.ends[often], count)]
+        kept, word = np.unique(word, return_inverse=True)
+        words = [self.words[i] for i in kept]
         self.forget()
         self.number.update(zip(words, range(len(words))))
-        self.words, self.seen = words, seen
-        self.entry = np.full(max(len(entry), len(self.entry)), -1, np.int64)
-        self.entry[known] = np.arange(len(known))
-        self.pieces, self.used = np.concatenate([pieces, self.pieces]), len(pieces)
-        self.ends = np.concatenate([[0], np.cumsum(end - begin)])
-
-    def merges(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, way: np.ndarray) -> np.ndarray:
-        """The piece that each pair becomes, or -1 if there is none or the merge is skipped."""
+        self.words, self.root = words, np.full(len(words), -1, np.int64)
+        self._keep(word, parent, skip, merged, pieces, count)
+        self.seen[: self.cuts] = seen
+
+    def _keep(self, word: np.ndarray, parent: np.ndarray, skip: np.ndarray, merged: np.ndarray, pieces: np.ndarray, count: np.ndarray) -> None:
+        """Add cuts to the tree; parents come before their children."""
+        first, end = self.cuts, self.cuts + len(word)
+        used = int(self.ends[first])
+        for name, size in (*((n, end) for n in ("word", "parent", "skip", "merged", "children", "seen")), ("ends", end + 1), ("pieces", used + len(pieces))):
+            setattr(self, name, _room(getattr(self, name), size))
+        slots = np.where(merged + count <= LONG, merged, 0) if self.rate else np.zeros(len(word), np.int64)
+        self.child = _room(self.child, self.listed + int(slots.sum()), -1)
+        self.word[first:end], self.parent[first:end], self.skip[first:end], self.merged[first:end] = word, parent, skip, merged
+        self.children[first:end] = self.listed + np.cumsum(slots) - slots
+        self.listed += int(slots.sum())
+        self.seen[first:end] = 0
+        self.pieces[used : used + len(pieces)] = pieces
+        self.ends[first + 1 : end + 1] = used + np.cumsum(count)
+        self.cuts = end
+        plain = parent < 0
+        self.root[word[plain]] = np.arange(first, end)[plain]
+        below = np.flatnonzero(~plain)
+        below = below[~self.is_long(parent[below])]
+        self.child[self.children[parent[below]] + skip[below] - self.skip[parent[below]] - 1] = first + below
+
+    def is_long(self, cuts: np.ndarray) -> np.ndarray:
+        """Whether the word of each plain cut is too long for its other cuts to be kept."""
+        return self.merged[cuts] + self.ends[cuts + 1] - self.ends[cuts] > LONG
+
+    def merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair becomes, or -1 if there is none."""
         out = np.full(len(left), -1, np.int64)
         open_pair = np.flatnonzero(self.left[left] & self.right[right])
         key = left[open_pair] * self.size + right[open_pair]
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         hit = self.pairs[at] == key
-        if self.rate:
-            with np.errstate(over="ignore"):
-                salt = (place[open_pair] * self.ways + way[open_pair]).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-                draw = _mixed(_mixed(key.astype(np.uint64) + salt) + self.seed)
-            hit &= (draw >> np.uint64(11)).astype(np.float64) >= self.rate * 2.0**53
         out[open_pair[hit]] = self.joined[at[hit]]
         return out
 
+    def gaps(self, keys: np.ndarray, turns: np.ndarray | int) -> np.ndarray:
+        """How many merges are made before the next one is skipped, each skipped with chance ``rate``."""
+        with np.errstate(over="ignore", divide="ignore"):
+            draw = _mixed(_mixed(keys) + np.asarray(turns, np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+            return (np.log(((draw >> np.uint64(11)) + 0.5) * 2.0**-53) / np.log1p(-self.rate)).astype(np.int64)
+
+    def skips(self, key: np.uint64) -> Iterator[int]:
+        """All steps at which a merge is skipped at one place."""
+        step, turn = -1, 0
+        while True:
+            for gap in self.gaps(np.full(64, key), np.arange(turn, turn + 64)).tolist():
+                step += gap + 1
+                yield step
+            turn += 64
+
     def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """First symbols of all words, characters or their bytes, and each one's word."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -121,64 +176,78 @@ class PieceEncoder:
         flat = np.array([i for s in spelled for i in s], np.int64)
         return flat[spans((np.cumsum(length) - length)[place], length[place])], np.repeat(owner, length[place])
 
-    def segment(self, words: list[str], ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the symbols of all words, in every round the best pair of each word.
+    def segment(self, words: list[str], skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge the symbols of all words, in every step the best pair of each word.
 
-        Returns the pieces of all words, one after the other, and each word's number of pieces.
+        ``skipped`` tells for each word and step whether the merge is skipped; that pair stays
+        apart unless one of its sides grows. Returns the pieces of all words, one after the other,
+        each word's number of pieces, and its number of steps.
         """
         symbol, word = self.symbols(words)
         count = np.bincount(word, minlength=len(words))
         start = np.cumsum(count) - count
         place = np.arange(len(symbol)) - start[word]
-        finished = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        finished, steps = [(np.empty(0, np.int64), np.empty(0, np.int64))], np.zeros(len(words), np.int64)
         for i in np.flatnonzero(count > LONG):
-            pieces = self.segment_long(symbol[start[i] : start[i] + count[i]], int(ways[i]))
+            pieces, steps[i] = self.segment_long(symbol[start[i] : start[i] + count[i]], iter(np.flatnonzero(skipped[i]).tolist()))
             finished.append((np.full(len(pieces), i), pieces))
         short = count[word] <= LONG
         symbol, word, place = symbol[short], word[short], place[short]
+        to = np.full(len(symbol), -1, np.int64)  # what each symbol and the next one become
+        pair, step = np.arange(len(symbol)), 0
         while len(symbol):
-            left = np.flatnonzero(word[1:] == word[:-1])
-            to = self.merges(symbol[left], symbol[left + 1], place[left], ways[word[left]])
-            left, to = left[to >= 0], to[to >= 0]
+            pair = pair[(pair >= 0) & (pair < len(symbol) - 1)]
+            pair = pair[word[pair] == word[pair + 1]]
+            to[pair] = self.merges(symbol[pair], symbol[pair + 1])
             # the best rank of each word, then the leftmost pair of that rank
+            left = np.flatnonzero(to >= 0)
             own = np.flatnonzero(np.diff(word[left], prepend=-1))
-            order = self.rank[to] * (LONG + 1) + place[left]
-            best = np.repeat(np.minimum.reduceat(order, own), np.diff(own, append=len(left))) if len(left) else order
-            left, to = left[order == best], to[order == best]
+            order = self.rank[to[left]] * (LONG + 1) + place[left]
+            if len(left):
+                left = left[order == np.repeat(np.minimum.reduceat(order, own), np.diff(own, append=len(left)))]
             busy = np.zeros(len(words), bool)
             busy[word[left]] = True
-            symbol[left] = to
-            kept = np.ones(len(symbol), bool)
+            steps[word[left]] += 1
+            if step < skipped.shape[1]:
+                skip = skipped[word[left], step]
+                to[left[skip]] = -1
+                left = left[~skip]
+            symbol[left], to[left] = to[left], -1
+            kept = busy[word]
+            finished.append((word[~kept], symbol[~kept]))
             kept[left + 1] = False
-            still = busy[word]
-            finished.append((word[~still], symbol[~still]))
-            kept &= still
-            symbol, word, place = symbol[kept], word[kept], place[kept]
+            left = np.cumsum(kept)[left] - 1
+            symbol, word, place, to = symbol[kept], word[kept], place[kept], to[kept]
+            pair, step = np.concatenate([left - 1, left]), step + 1
         owner, pieces = (np.concatenate(x) for x in zip(*finished))
-        return pieces[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+        return pieces[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words)), steps
 
-    def segment_long(self, symbols: np.ndarray, way: int) -> np.ndarray:
+    def segment_long(self, symbols: np.ndarray, skips: Iterator[int]) -> tuple[np.ndarray, int]:
         """The same merges for one long stretch, with a heap of candidates."""
         n = len(symbols)
         piece, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
-        place = np.arange(n)
-        to = self.merges(symbols[:-1], symbols[1:], place[:-1], np.full(n - 1, way))
+        to = self.merges(symbols[:-1], symbols[1:])
         heap = [(int(self.rank[t]), i, piece[i], piece[i + 1], int(t)) for i, t in enumerate(to) if t >= 0]
         heapq.heapify(heap)
+        step, skip = 0, next(skips, -1)
         while heap:
             _, i, a, b, t = heapq.heappop(heap)
             j = after[i]
             if piece[i] != a or j >= n or piece[j] != b:
                 continue
+            step += 1
+            if step - 1 == skip:
+                skip = next(skips, -1)
+                continue
             piece[i], piece[j], after[i] = t, -1, after[j]
             if after[i] < n:
                 before[after[i]] = i
             for x, y in ((before[i], i), (i, after[i])):
                 if x >= 0 and y < n:
-                    m = int(self.merges(np.array([piece[x]]), np.array([piece[y]]), np.array([x]), np.array([way]))[0])
-                    if m >= 0:
+                    m = self.join.get(piece[x] * self.size + piece[y])
+                    if m is not None:
                         heapq.heappush(heap, (int(self.rank[m]), x, piece[x], piece[y], m))
-        return np.array([p for p in piece if p >= 0], np.int64)
+        return np.array([p for p in piece if p >= 0], np.int64), step
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -192,35 +261,69 @@ class PieceEncoder:
         return marked.split(" ")
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray]:
-        """The piece ids of each text; ``keys`` are whole numbers that vary the choice of ways."""
-        if len(self.words) > self.most_words:
+        """The piece ids of each text; ``keys`` are whole numbers that vary the skipped merges."""
+        if len(self.words) > self.most_words or max(self.cuts, self.ends[self.cuts] // 8) > 4 * self.most_words:
             self.forget_rare()
         found, count, new = self.number.of([self.split(t or "") for t in texts])
         self.words += new
-        self.seen = np.bincount(found, minlength=len(self.words)) + np.pad(self.seen, (0, len(new)))
-        while len(self.entry) < len(self.words) * self.ways:
-            self.entry = np.concatenate([self.entry, np.full(len(self.entry), -1, np.int64)])
-        with np.errstate(over="ignore"):
-            key = np.repeat(_mixed(keys.astype(np.uint64) + self.seed), count) + np.arange(len(found), dtype=np.uint64) - np.repeat((np.cumsum(count) - count).astype(np.uint64), count)
-        slot = found * self.ways + (_mixed(key) >> np.uint64(33)).astype(np.int64) % self.ways
-        missing = np.unique(slot[self.entry[slot] < 0])
+        self.root = np.concatenate([self.root, np.full(len(new), -1)])
+        missing = np.unique(found[self.root[found] < 0])
         if len(missing):
-            self._learn(missing)
-        entry = self.entry[slot]
-        length = self.ends[entry + 1] - self.ends[entry]
-        pieces = self.pieces[spans(self.ends[entry], length)]
+            self._learn(missing, np.full(len(missing), -1), np.full(len(missing), -1))
+        cut = self.root[found]
+        self.seen[: self.cuts] += np.bincount(cut, minlength=self.cuts)
+        if self.rate and len(cut):
+            with np.errstate(over="ignore"):
+                key = np.repeat(_mixed(_mixed(keys.astype(np.uint64) + np.uint64(1)) + self.seed), count)
+                key += np.arange(len(found), dtype=np.uint64) - np.repeat((np.cumsum(count) - count).astype(np.uint64), count)
+            self._skip(cut, key)
+        length = self.ends[cut + 1] - self.ends[cut]
+        pieces = self.pieces[spans(self.ends[cut], length)]
         return np.split(pieces, np.concatenate([[0], np.cumsum(length)])[np.cumsum(count)][:-1]) if len(texts) else []
 
-    def _learn(self, slots: np.ndarray) -> None:
-        words = [self.words[i] for i in slots // self.ways]
-        words = [w if w[:1] in ("\n", " ") else " " + w for w in words]
-        found, count = self.segment(words, slots % self.ways)
-        self.entry[slots] = len(self.ends) - 1 + np.arange(len(slots))
-        while len(self.pieces) < self.used + len(found):
-            self.pieces = np.concatenate([self.pieces, np.empty_like(self.pieces)])
-        self.pieces[self.used : self.used + len(found)] = found
-        self.ends = np.concatenate([self.ends, self.used + np.cumsum(count)])
-        self.used += len(found)
+    def _skip(self, cut: np.ndarray, key: np.ndarray) -> None:
+        """Replace each place's plain cut by the one that its skipped merges lead to."""
+        live, turn = np.arange(len(cut)), 0
+        while len(live):
+            gap = self.gaps(key[live], turn)
+            more = gap < self.merged[cut[live]]
+            live, gap = live[more], gap[more]
+            if not turn:
+                long = self.is_long(cut[live])
+                for i in live[long].tolist():
+                    cut[i] = self._learn_long(int(cut[i]), key[i])
+                live, gap = live[~long], gap[~long]
+            parent = cut[live]
+            slot = self.children[parent] + gap
+            new = np.flatnonzero(self.child[slot] < 0)
+            if len(new):
+                new = new[np.unique(slot[new], return_index=True)[1]]
+                self._learn(self.word[parent[new]], parent[new], self.skip[parent[new]] + 1 + gap[new])
+            cut[live] = self.child[slot]
+            self.seen[: self.cuts] += np.bincount(cut[live], minlength=self.cuts)
+            turn += 1
+
+    def _spelled(self, word: int) -> str:
+        w = self.words[word]
+        return w if w[:1] in ("\n", " ") else " " + w
+
+    def _learn(self, word: np.ndarray, parent: np.ndarray, skip: np.ndarray) -> None:
+        """Make the cuts of words that skip a merge at step ``skip`` (-1: none) and those of ``parent``."""
+        skipped = np.zeros((len(word), int(skip.max()) + 1), bool)
+        rows, at, above = np.arange(len(word)), skip, parent
+        while (inner := at >= 0).any():
+            rows, at, above = rows[inner], at[inner], above[inner]
+            skipped[rows, at] = True
+            at, above = self.skip[above], self.parent[above]
+        pieces, count, steps = self.segment([self._spelled(i) for i in word.tolist()], skipped)
+        self._keep(word, parent, skip, steps - skip - 1, pieces, count)
+
+    def _learn_long(self, plain: int, key: np.uint64) -> int:
+        """Make the cut of a long word at one place."""
+        word = self.word[plain : plain + 1].copy()
+        pieces, _ = self.segment_long(self.symbols([self._spelled(int(word[0]))])[0], self.skips(key))
+        self._keep(word, np.array([plain]), np.zeros(1, np.int64), np.zeros(1, np.int64), pieces, np.array([len(pieces)]))
+        return self.cuts - 1
 
     def decode(self, pieces: np.ndarray) -> bytes:
         """The UTF-8 bytes of the text that the pieces were made from."""

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,9 +68,32 @@ def test_short_and_long_words_merge_alike():
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
         encoder = PieceEncoder(file.read(), rate=0.2, seed=4)
     for i, word in enumerate([" thinking", " aaaaaaaaaaaaaaa", " señoritas", "\n<div><div>"]):
-        symbols, _ = encoder.symbols([word])
-        short, count = encoder.segment([word], np.array([i % 4]))
-        assert short.tolist() == encoder.segment_long(symbols, i % 4).tolist() and count.tolist() == [len(short)]
+        for skips in ([], [i % 4], [0, 2, 3]):
+            symbols, _ = encoder.symbols([word])
+            short, count, steps = encoder.segment([word], np.isin(np.arange(5), skips)[None])
+            long, long_steps = encoder.segment_long(symbols, iter(skips))
+            assert short.tolist() == long.tolist() and count.tolist() == [len(short)] and steps.tolist() == [long_steps]
+
+
+def test_cuts_are_as_frequent_as_the_library_draws_them():
+    import sentencepiece
+
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    n = 20_000
+    found = Counter(tuple(p.tolist()) for p in PieceEncoder(model, rate=0.1).encode(["the thinking"] * n, np.arange(n)))
+    drawn = Counter(tuple(library.encode("the thinking", enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(n))
+    assert len(found) > 50
+    assert all(abs(found[cut] - drawn[cut]) < 0.02 * n for cut in found | drawn)
+
+
+def test_long_words_vary_too():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
+        encoder = PieceEncoder(file.read(), rate=0.1)
+    found = encoder.encode(["thinking" * 20] * 50, np.arange(50))
+    assert len({tuple(p.tolist()) for p in found}) > 40
+    assert {encoder.decode(p) for p in found} == {b"thinking" * 20}
 
 
 def test_tokenizer_equals_the_library():
