@@ -33,7 +33,7 @@ SWAP_COST = 1.0  # of reading a sign as a letter
 KEEP_COST = 2.0  # of reading a sign in a word as itself
 _SIGNS = re.escape("".join(READINGS))
 _TOKEN = re.compile(rf"[^\W_{_SIGNS}]*(?:[{_SIGNS}]+[^\W_{_SIGNS}]+)+[0-9]*|[^\W\d_]+[0-9]+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
-_SPACED = re.compile(rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{3,}}(?![\w{_SIGNS}])")
+_SPACED = re.compile(rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])")
 
 
 def symbols() -> np.ndarray:
@@ -82,7 +82,9 @@ class Restorer:
     known: dict[str, str] = field(default_factory=dict)
 
     def read(self, word: str) -> str:
-        """The likeliest reading of a word, by Viterbi search over its lattice."""
+        """The likeliest reading of a word, or of letters with blanks between them."""
+        if len(word) > 40:  # too rare to keep
+            return self._search(word)
         if word not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
@@ -90,15 +92,19 @@ class Restorer:
         return self.known[word]
 
     def _search(self, word: str) -> str:
-        paths = {(0, 0): (0.0, "")}  # last two symbols: cost and letters so far
-        for m in re.finditer(r"(.)\1*", word, re.DOTALL):
-            char, times = m[1], len(m[0])
+        """Viterbi search over the lattice of readings; each blank may stay or go."""
+        spaced = " " in word
+        paths = {(0, 0): (0.0, None)}  # last two symbols: cost, and the letters so far as a chain
+        for m in re.finditer(r"[^ ]" if spaced else r"(.)\1*", word, re.DOTALL):
+            char, times = m[0][0], len(m[0])
             kept = KEEP_COST * (char in READINGS)
             options = [(char * min(times, 2), kept)] + [(char, kept)] * (times > 2)
             for letter in READINGS.get(char, ""):
                 options += [(letter, SWAP_COST)] + [(letter * 2, SWAP_COST)] * (times > 1)
-            best: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            if spaced and m.start():
+                options += [(" " + letters, extra) for letters, extra in options]
+            best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, chain) in paths.items():
                 for letters, extra in options:
                     x, y, total = a, b, cost + extra
                     for c in letters:
@@ -106,12 +112,17 @@ class Restorer:
                         total += float(self.costs[x, y, s])
                         x, y = y, s
                     if (x, y) not in best or total < best[x, y][0]:
-                        best[x, y] = (total, text + letters)
+                        best[x, y] = (total, (chain, letters))
             paths = best
-        return min((cost + float(self.costs[a, b, 0]), text) for (a, b), (cost, text) in paths.items())[1]
+        chain = min(((cost + float(self.costs[a, b, 0]), chain) for (a, b), (cost, chain) in paths.items()), key=lambda x: x[0])[1]
+        found = []
+        while chain:
+            chain, letters = chain
+            found.append(letters)
+        return "".join(reversed(found))
 
     def restore(self, text: str) -> str:
-        text = _SPACED.sub(lambda m: self.read(m[0][::2]), text.lower())
+        text = _SPACED.sub(lambda m: self.read(" ".join(m[0][::2])), text.lower())
         return _TOKEN.sub(lambda m: self.read(m[0]) if len(m[0]) <= 40 else m[0], text)
 
     def restore_all(self, texts: list[str | None]) -> list[str | None]:
@@ -123,11 +134,11 @@ class Restorer:
         spots = np.zeros(len(codes), bool)
         spots[1:] = (sign[1:] & letter[:-1] & (kind[1:] == DIGIT)) | (letter[1:] & sign[:-1])
         spots[2:] |= letter[2:] & (low[2:] == low[1:-1]) & (low[2:] == low[:-2])
-        alone = np.zeros(len(codes) + 6, bool)
+        alone = np.zeros(len(codes) + 4, bool)
         solid = letter | sign
         gap = np.concatenate([[True], ~solid, [True]])
         alone[: len(codes)] = solid & gap[:-2] & gap[2:]
-        spots |= (alone[:-6] & alone[2:-4] & alone[4:-2] & alone[6:])[: len(codes)]
+        spots |= alone[:-4] & alone[2:-2] & alone[4:]
         out = list(texts)
         for i in np.unique(owners(np.flatnonzero(spots), starts)):
             out[i] = self.restore(texts[i])
