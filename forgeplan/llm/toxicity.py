@@ -123,7 +123,7 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         text = _SPACED.sub(lambda m: self.read(" ".join(m[0][::2])), text.lower())
-        return _TOKEN.sub(lambda m: self.read(m[0]) if len(m[0]) <= 40 else m[0], text)
+        return _TOKEN.sub(lambda m: self.read(m[0]), text)
 
     def restore_all(self, texts: list[str | None]) -> list[str | None]:
         """Restore the texts that have a disguised spot; the others are returned as they are."""

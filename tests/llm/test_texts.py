@@ -193,13 +193,13 @@ def test_restorer_leaves_plain_words(labelled):
     assert restorer.restore_all(["so ku mi", None, "at 12:30"]) == ["so ku mi", None, "at 12:30"]
 
 
-def test_spaced_words_are_restored(spark):
+def test_spaced_and_stretched_words_are_restored(spark):
     # made up for the test: the language model learns from harmless and rude sentences alike
     lines = ["you are a stupid man", "you idiot", "are you a man", "a man and a dog", "you and i", "he is bad", "a fat cat sat"]
     docs = readable(spark.createDataFrame([(i, line) for i, line in enumerate(lines * 20)], "doc_id bigint, text string"))
     restorer = Restorer(language_model(count_characters(docs)))
-    disguised = ["you are a s t u p i d man", "y o u i d i o t", "a f a t cat", "f-a-t"]
-    assert restorer.restore_all(disguised) == ["you are a stupid man", "you idiot", "a fat cat", "fat"]
+    disguised = ["you are a s t u p i d man", "y o u i d i o t", "a f a t cat", "st" + "u" * 40 + "pid", "f-a-t"]
+    assert restorer.restore_all(disguised) == ["you are a stupid man", "you idiot", "a fat cat", "stupid", "fat"]
 
 
 def test_quality_of_held_out_texts(labelled):
