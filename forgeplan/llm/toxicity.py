@@ -3,12 +3,12 @@
 Writers hide insults by digits and signs for letters, by blanks between letters and by
 repeated letters. Such spots become a lattice of possible readings, and a Viterbi search
 finds the likeliest one under a character language model of the whole corpus. Words and word
-beginnings of the restored text that set toxic documents apart then give the score.
+beginnings of the restored text that are commoner in toxic documents then give the score, with
+weights that a logistic model fits to all of them together.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,6 +31,8 @@ SYMBOLS = 64  # blank, 26 letters, 36 classes of other letters, one of digits an
 PREFIXES = (4, 5, 6)
 SWAP_COST = 1.0  # of reading a sign as a letter
 KEEP_COST = 2.0  # of reading a sign in a word as itself
+LEAST_RATIO = 16.0  # chance alone gives a higher one to about 1 feature in 16,000
+PENALTY = 0.3  # on the squares of weights
 _SIGNS = re.escape("".join(READINGS))
 _TOKEN = re.compile(rf"[^\W_{_SIGNS}]*(?:[{_SIGNS}]+[^\W_{_SIGNS}]+)+[0-9]*|[^\W\d_]+[0-9]+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _SPACED = re.compile(rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])")
@@ -161,28 +163,30 @@ class ToxicityModel:
     costs: np.ndarray
     features: np.ndarray  # sorted hashes
     weights: np.ndarray
-    slope: float
     offset: float
 
-    def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Sum of the weights of the distinct telling features of each (restored) text."""
+    def telling(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and place in ``features`` of the distinct telling features of (restored) texts."""
         text, found = word_features(texts)
         if not len(self.features) or not len(found):
-            return np.zeros(len(texts))
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         place = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
         hit = self.features[place] == found
         pairs = np.unique(text[hit] * len(self.features) + place[hit])
-        return np.bincount(pairs // len(self.features), self.weights[pairs % len(self.features)], minlength=len(texts))
+        return pairs // len(self.features), pairs % len(self.features)
 
-    def chance(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
+    def chance(self, texts: list[str | None]) -> np.ndarray:
+        text, place = self.telling(texts)
+        evidence = np.bincount(text, self.weights[place], minlength=len(texts))
+        return 1 / (1 + np.exp(-np.clip(evidence + self.offset, -30, 30)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_features: int = 5_000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
 
     The language model counts all texts. The telling features come from up to ``most_rows``
-    labelled ones: those whose share among toxic texts is clearly higher than among others.
+    labelled ones: those that occur in toxic texts more often than chance explains, be they
+    found in clean texts too.
     Without labels of both kinds nothing is telling and every score is one half or less.
     """
     costs = language_model(count_characters(docs))
@@ -205,43 +209,82 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, mo
     sample = stored(labelled_sample(docs, labels, most_rows).mapInPandas(restore, "text string, label int"), "labelled")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
-        return ToxicityModel(costs, np.empty(0, np.int64), np.empty(0), 1.0, -1.0)
+        return ToxicityModel(costs, np.empty(0, np.int64), np.empty(0), -1.0)
     counts = sample.mapInPandas(count, "feature bigint, toxic bigint, texts bigint")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    # log odds of a toxic text with the feature, against the odds of any text
-    clean = F.col("texts") - F.col("toxic")
-    weight = F.log((F.col("toxic") + 0.5) / (clean + 0.5)) - math.log((toxic + 0.5) / (total - toxic + 0.5))
-    telling = counts.withColumn("weight", weight).where("toxic >= 5 and weight > 4")
-    lexicon = telling.orderBy(F.desc(F.col("weight") * F.col("toxic")), "feature").limit(most_features).toPandas()
-    lexicon = lexicon.sort_values("feature")
-    model = ToxicityModel(costs, lexicon["feature"].to_numpy(), lexicon["weight"].to_numpy(), 1.0, -1.0)
-
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # likelihood ratio of the feature's own share of toxic texts against the share of all texts
+    clean, share = F.col("texts") - F.col("toxic"), toxic / total
+    ratio = 2 * (
+        F.col("toxic") * F.log(F.col("toxic") / (F.col("texts") * share))
+        + F.when(clean > 0, clean * F.log(clean / (F.col("texts") * (1 - share)))).otherwise(0)
+    )
+    telling = counts.where((F.col("toxic") >= 3) & (F.col("toxic") > F.col("texts") * share)).withColumn("ratio", ratio)
+    lexicon = telling.where(F.col("ratio") > LEAST_RATIO).orderBy(F.desc("ratio"), "feature").limit(most_features)
+    features = np.sort(lexicon.select("feature").toPandas()["feature"].to_numpy(np.int64))
+    model = ToxicityModel(costs, features, np.zeros(len(features)), -1.0)
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
-                yield pd.DataFrame({"evidence": model.evidence(texts[part]), "label": batch["label"].iloc[part]})
-
-    known = sample.mapInPandas(weigh, "evidence double, label int").toPandas()  # most_rows pairs of numbers
-    model.slope, model.offset = _logistic(known["evidence"].to_numpy(), known["label"].to_numpy())
+                text, place = model.telling(texts[part])
+                ends = np.searchsorted(text, np.arange(1, part.stop - part.start))
+                places = [p.astype(np.uint16).tobytes() for p in np.split(place, ends)]
+                yield pd.DataFrame({"places": places, "label": batch["label"].iloc[part].to_numpy()})
+
+    known = sample.mapInPandas(mark, "places binary, label int").toPandas()  # most_rows short lists
+    known = sorted((bytes(p), y) for p, y in zip(known["places"], known["label"]))  # the order in which rows arrive must not matter
+    place = np.frombuffer(b"".join(p for p, _ in known), np.uint16).astype(np.int64)
+    text = np.repeat(np.arange(len(known)), [len(p) // 2 for p, _ in known])
+    model.weights, model.offset = _logistic(text, place, np.array([y for _, y in known], float), len(features))
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by damped Newton steps."""
-    design, beta = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - 1e-2 * beta
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
-        beta = beta + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(beta[0]), float(beta[1])
+def _logistic(text: np.ndarray, place: np.ndarray, y: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+    """Weights of ``size`` features and an offset, by Newton steps on the regularised likelihood.
+
+    Text ``text[i]`` has the feature ``place[i]``. Each step is solved by conjugate gradients.
+    """
+    ridge = np.append(np.full(size, PENALTY), 1e-2)
+    beta = np.zeros(size + 1)
+
+    def evidence(b: np.ndarray) -> np.ndarray:
+        return np.bincount(text, b[place], minlength=len(y)) + b[-1]
+
+    def back(x: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(place, x[text], minlength=size), x.sum())
+
+    def loss(b: np.ndarray) -> float:
+        z = evidence(b)
+        return float(np.sum(np.logaddexp(0, z) - y * z) + ridge @ (b * b) / 2)
+
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(evidence(beta), -30, 30)))
+        rest = back(y - p) - ridge * beta
+        if np.abs(rest).max() < 1e-4:
+            break
+        step, way, square = np.zeros(size + 1), rest.copy(), rest @ rest
+        least = square * 1e-8
+        for _ in range(100):
+            bend = back(p * (1 - p) * evidence(way)) + ridge * way
+            far = square / (way @ bend)
+            step += far * way
+            rest = rest - far * bend
+            square, last = rest @ rest, square
+            if square <= least:
+                break
+            way = rest + square / last * way
+        now, part = loss(beta), 1.0
+        while part > 1e-6 and loss(beta + part * step) > now:
+            part /= 2
+        beta = beta + part * step
+    return beta[:-1], float(beta[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: toxic) and row ids of every row of ``docs``.
 
-    An empty or NULL text has no evidence and gets the lowest score; repeated rows get equal ones.
+    An empty or NULL text has no evidence for or against it; repeated rows get equal scores.
     """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,8 +292,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             texts = batch.pop("text").tolist()
             for part in slices(texts):
-                evidence = model.evidence(restorer.restore_all(texts[part]))
-                yield batch.iloc[part].assign(score=model.chance(evidence))
+                yield batch.iloc[part].assign(score=model.chance(restorer.restore_all(texts[part])))
 
     docs = readable(docs)
     rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]})

@@ -193,6 +193,20 @@ def test_restorer_leaves_plain_words(labelled):
     assert restorer.restore_all(["so ku mi", None, "at 12:30"]) == ["so ku mi", None, "at 12:30"]
 
 
+def test_insults_that_clean_texts_hold_too(spark):
+    """Invented texts: 'oaf' stands in 100 toxic and 20 clean ones, 'grub' and 'slop' together tell."""
+    draw = random.Random(8)
+    words = ["".join(draw.choice("aeiou") + draw.choice("lmnrst") for _ in range(3)) for _ in range(300)]
+    rows = []
+    for i in range(1000):
+        more = ["oaf"] if i < 120 else ["grub", "slop"] if i < 180 else ["grub"] if i < 210 else ["slop"] if i < 240 else []
+        rows.append((i, " ".join(draw.choices(words, k=30) + more), int(i < 100 or 120 <= i < 180)))
+    docs = readable(spark.createDataFrame(rows, "doc_id bigint, text string, label int"))
+    model = fit_toxicity(docs, docs)
+    found = model.chance(["so an oaf", "grub and slop", "grub", "slop", "so", ""])
+    assert (found >= 0.5).tolist() == [True, True, False, False, False, False]
+
+
 def test_spaced_and_stretched_words_are_restored(spark):
     # made up for the test: the language model learns from harmless and rude sentences alike
     lines = ["you are a stupid man", "you idiot", "are you a man", "a man and a dog", "you and i", "he is bad", "a fat cat sat"]
