@@ -13,12 +13,13 @@ import heapq
 from bisect import bisect_right
 from collections import defaultdict
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeplan.llm.tables import ROW_ID, keep_rows, readable, stored, with_row_id
+from forgeplan.llm.tables import ROW_ID, keep_rows, matched, readable, stored, with_row_id
 
 # The order of selection is summed up in so many steps; only one step of each set is ranked.
 STEPS = 1024
@@ -130,8 +131,9 @@ def mix_rows(
     ``sources`` is an array of the sources that hold a row (a NULL array or element counts as
     the source NULL), ``size`` its words. Together the sources take as many words as there
     are, shared by weight, and no row is taken more than ``most`` times. Rows are taken whole,
-    in an order that depends on ``seed``, ``doc_id`` and the text only, and one
-    fitting row closes the gap that whole rows leave. Repeated rows are taken one by one.
+    in an order that depends on ``seed``, ``doc_id`` and the text only. Rows that are larger than
+    what is missing are passed over until no row left fits; then one more row is taken if that
+    comes nearer to the target. Repeated rows are taken one by one.
 
     Returns ``doc_id``, ``size``, ``sources``, ``source_size`` and ``target`` (of the first of
     the row's sources), ``copies`` and the row ids. An empty table gives an empty result.
@@ -144,42 +146,65 @@ def mix_rows(
         "sources": F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(None).cast("string"))),
         "draw": F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]),
     }
-    rows = stored(with_row_id(docs, wanted).withColumn("step", F.pmod("draw", F.lit(STEPS)).cast("int")), "mix-rows")
-    groups = [(r[0], r[1]) for r in rows.groupBy("sources").agg(F.sum("size")).collect()]
+    key = F.to_json(F.struct("sources"), {"ignoreNullFields": "false"})
+    steps = {"step": F.pmod("draw", F.lit(STEPS)).cast("int"), "set": key}
+    rows = stored(with_row_id(docs, wanted).withColumns(steps), "mix-rows")
+    found = rows.groupBy("set", "sources").agg(F.sum("size")).collect()
+    groups = [(names, words) for _, names, words in found]
     if not groups:
         return _result(rows.withColumns({"source_size": F.lit(0), "target": F.lit(0.0), "copies": F.lit(0)}))
     by_source, taken = plan_mix(groups, weights, most)
 
-    # all rows of a set are taken `whole` times, and those up to a point in the seeded order once more
+    # all rows of a set are taken `whole` times, and some of them once more
+    plan, missing = [], {}
+    for (key, names, words), take in zip(found, taken):
+        whole, missing[key] = divmod(take, words) if words else (1, 0)
+        plan.append((key, whole, *by_source[names[0]]))
+    rule = docs.sparkSession.createDataFrame(plan, "set string, whole int, source_size bigint, target double")
+    chosen = left = _take(rows.join(F.broadcast(rule), "set"), missing)  # one rule for each set of sources
+    later = []
+    while True:
+        gaps = F.broadcast(docs.sparkSession.createDataFrame(list(missing.items()), "set string, gap bigint"))
+        left = left.where("not more").select("set", "size", "draw", "step", *ROW_ID)
+        left = left.join(gaps, "set").where("size > 0 and size < 2 * gap")
+        if left.where("size <= gap").isEmpty():
+            break
+        left = _take(left.drop("gap"), missing)
+        later.append(left.where("more").select(*ROW_ID))
+    # one more row of each set, of the size that best fits what is missing
+    fit = F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", *ROW_ID)
+    later.append(left.groupBy("set").agg(F.min(fit).alias("last")).select("last.row_file", "last.row_index"))
+    more = stored(reduce(DataFrame.unionByName, later).withColumn("closing", F.lit(1)), "mix-more")
+    copies = F.col("whole") + F.col("more").cast("int") + F.coalesce("closing", F.lit(0))
+    return _result(chosen.join(matched(more), ROW_ID, "left").withColumn("copies", copies))
+
+
+def _take(rows: DataFrame, missing: dict[str, int]) -> DataFrame:
+    """Mark by ``more`` the rows to take of each set, in the seeded order, as long as they fit.
+
+    Rows that are larger than what is ``missing`` of their set are passed over. The words
+    taken are subtracted from ``missing``.
+    """
+    spark = rows.sparkSession
+    gaps = F.broadcast(spark.createDataFrame(list(missing.items()), "set string, gap bigint"))
     steps = defaultdict(lambda: [0] * STEPS)
-    for names, step, words in rows.groupBy("sources", "step").agg(F.sum("size")).collect():
-        steps[tuple(names)][step] = words
+    for key, step, words in rows.join(gaps, "set").where("size <= gap").groupBy("set", "step").agg(F.sum("size")).collect():
+        steps[key][step] = words
     plan = []
-    for (names, words), take in zip(groups, taken):
-        whole, rest = divmod(take, words) if words else (1, 0)
-        ends = [0, *accumulate(steps[tuple(names)])]
-        step = bisect_right(ends, rest) - 1
-        target = by_source[names[0]]
-        plan.append((names, whole, min(step, STEPS), rest - ends[step], rest, *target))
-    schema = "sources array<string>, whole int, last_step int, words_left bigint, rest bigint, source_size bigint, target double"
-    rule = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))  # one row for each set of sources
-    key = [F.to_json(F.struct("sources"), {"ignoreNullFields": "false"}).alias("set")]
-    ruled = rows.select("*", *key).join(rule.select("*", *key).drop("sources"), "set")
-
-    # of the step that the point falls into, rows are taken as long as they fit
-    edge = F.col("step") == F.col("last_step")
+    for key, gap in missing.items():
+        ends = [0, *accumulate(steps[key])]
+        step = bisect_right(ends, gap) - 1
+        plan.append((key, gap, step, gap - ends[step]))
+    ruled = rows.join(F.broadcast(spark.createDataFrame(plan, "set string, gap bigint, last_step int, words_left bigint")), "set")
+    # only the rows of the step that the point falls into are ranked
+    edge = (F.col("step") == F.col("last_step")) & (F.col("size") <= F.col("gap"))
     upto = F.sum("size").over(Window.partitionBy("set").orderBy("draw", *ROW_ID))
     ranked = ruled.where(edge).withColumn("more", upto <= F.col("words_left"))
-    plain = ruled.where(~edge).withColumn("more", F.col("step") < F.col("last_step"))
-    chosen = stored(plain.unionByName(ranked), "mix-chosen")
-    # one more row of each set, of the size that best fits what is missing
-    missing = chosen.groupBy("set").agg((F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"))
-    fit = F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", *ROW_ID)
-    last = chosen.where("not more").join(F.broadcast(missing), "set").where("size > 0 and size < 2 * gap")
-    last = last.groupBy("set").agg(F.min(fit).alias("last")).select("set", "last.row_file", "last.row_index")
-    ends = chosen.join(F.broadcast(last.withColumn("closing", F.lit(1))), ["set", *ROW_ID], "left")
-    copies = F.col("whole") + F.col("more").cast("int") + F.coalesce("closing", F.lit(0))
-    return _result(ends.withColumn("copies", copies))
+    plain = ruled.where(~edge).withColumn("more", (F.col("step") < F.col("last_step")) & (F.col("size") <= F.col("gap")))
+    marked = stored(plain.unionByName(ranked).drop("gap", "last_step", "words_left"), "mix-taken")
+    for key, words in marked.where("more").groupBy("set").agg(F.sum("size")).collect():
+        missing[key] -= words
+    return marked
 
 
 def _result(rows: DataFrame) -> DataFrame:

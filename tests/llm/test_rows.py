@@ -161,6 +161,17 @@ def test_mix(docs, no_docs, spark):
     assert mixed(no_docs, word_count(no_docs["text"]), F.array("source")).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_passes_over_rows_that_do_not_fit(spark, seed):
+    # one row holds 60 % of the words of `a`, which is to give about a quarter of them
+    rows = [(0, "w " * 6000, "a")] + [(i, "w " * 40, "a") for i in range(1, 101)] + [(1000 + i, "w " * 50, "b") for i in range(100)]
+    table = readable(spark.createDataFrame(rows, DOCS))
+    found = mix_rows(table, word_count(table["text"]), F.array("source"), weights=(1, 5), seed=seed).collect()
+    for source in ("a", "b"):
+        own = [r for r in found if r.sources == [source]]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 25
+
+
 def test_search_equals_all_products(spark):
     draw = random.Random(2)
     rows = [(i, [draw.randint(-300, 300) for _ in range(20)]) for i in range(300)]
