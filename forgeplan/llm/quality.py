@@ -1,8 +1,8 @@
 """Quality scores of texts from random-indexing word vectors and a small neural network.
 
-Every word form has a fixed random index vector. A form's word vector sums up the index
-vectors of the forms that stand near it anywhere in the corpus, so forms used alike get
-vectors alike. A document's vectors are pooled: their mean, their spread and the mean step
+Every word has a fixed random index vector. Its word vector sums up the index vectors of
+the words that stand near it anywhere in the corpus, so words used alike get vectors alike.
+Rare words share the vectors of their form, which is known by capitals and ending. A document's vectors are pooled: their mean, their spread and the mean step
 from one word to the next, which tells running text from repetition. A two-layer network
 scores the pooled vector, and a temperature fitted on texts it has not seen calibrates the
 probability.
@@ -18,20 +18,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeplan.llm.characters import DIGIT, LETTER, MARK, kinds, lowered, owners, runs_of, slices, text_codes
+from forgeplan.llm.characters import DIGIT, LETTER, MARK, kinds, lowered, owners, run_hashes, runs_of, slices, text_codes
 from forgeplan.llm.labels import labelled_sample
 from forgeplan.llm.tables import ROW_ID, emptied, filled, keep_rows, readable, stored, with_row_id
 
-FORMS = 1 << 14  # hashed word forms
+FORMS = 1 << 14  # hashed forms of rare words, numbers and marks
+MOST_WORDS = 1 << 16  # with a vector of their own, the most frequent ones
+LEAST_TIMES = 10  # that such a word occurs; fewer neighbours tell little
 SIZE = 32  # of a vector
+WIDTH = 3 * SIZE + 3  # of a pooled text
 
 
-def word_forms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The form number and the text number of every run of letters, digits or marks.
+def word_forms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Form number, text number, word hash and capitals of every run of letters, digits or marks.
 
     A form is known by its capitals and its last two letters, a run of digits by its length, a
     run of marks by its last two marks and its length. Every word has a form that way, however
-    rare the word.
+    rare the word. The hash is that of the whole lower-case word, 0 for digits and marks.
+    Capitals are 1 for a first one, 2 for a second one, 3 for both.
     """
     codes, starts = text_codes(texts)
     kind = kinds()[codes]
@@ -49,41 +53,71 @@ def word_forms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         mixed = (form * 4 + sort).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(50)).astype(np.int64), owners(begin, starts)
+    word = np.where(sort == LETTER, run_hashes(lowered()[codes], begin, end, ())[0].astype(np.int64), 0)
+    return (mixed >> np.uint64(50)).astype(np.int64), owners(begin, starts), word, np.where(sort == LETTER, capitals, 0)
 
 
-def index_vectors() -> np.ndarray:
-    """Sparse random vectors of -1, 0 and 1, one for each form; the same in every run."""
-    draw = np.random.default_rng(7).random((FORMS, SIZE))
-    return ((draw > 0.9).astype(np.int8) - (draw < 0.1).astype(np.int8)).astype(np.float32)
+def numbered(form: np.ndarray, word: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each word's place in the sorted hashes ``words``, after all forms; its form if it is not there."""
+    if not len(words):
+        return form
+    place = np.minimum(np.searchsorted(words, word), len(words) - 1)
+    return np.where(words[place] == word, FORMS + place, form)
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The unit context vector of every form, from all words of all ``docs``.
+def index_vectors(words: np.ndarray) -> np.ndarray:
+    """Sparse random vectors of -1, 0 and 1, one for each form and word; the same in every run."""
+    seeds = np.concatenate([np.arange(1, FORMS + 1), words]).astype(np.uint64)[:, None]
+    with np.errstate(over="ignore"):
+        draw = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(SIZE, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        draw = (draw ^ (draw >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        draw = ((draw ^ (draw >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)
+    return (draw > 0.9 * 2**32).astype(np.float32) - (draw < 0.1 * 2**32).astype(np.float32)
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """The sorted hashes of the words of ``docs`` that get vectors of their own."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in (batch["text"].tolist() for batch in batches):
+            for part in slices(texts):
+                words, times = np.unique(word_forms(texts[part])[2], return_counts=True)
+                yield pd.DataFrame({"word": words, "times": times})
+
+    counts = docs.select("text").mapInPandas(count, "word bigint, times bigint").where("word != 0")
+    often = counts.groupBy("word").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES)
+    return np.sort(often.orderBy(F.desc("times"), "word").limit(MOST_WORDS).select("word").toPandas()["word"].to_numpy(np.int64))
+
+
+def word_vectors(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """The unit context vector of every form and of ``words``, from all words of all ``docs``.
 
     Each task sums up pairs of neighbouring forms in a table of fixed size, which then
     meets the sums of other tasks row by row.
     """
 
+    size = FORMS + len(words)
+
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, sums = index_vectors(), np.zeros((FORMS, SIZE))
+        index, sums = index_vectors(words), np.zeros((size, SIZE))
         for texts in (batch["text"].tolist() for batch in batches):
             for part in slices(texts):
-                form, text = word_forms(texts[part])
+                form, text, word, _ = word_forms(texts[part])
+                form = numbered(form, word, words)
                 for gap in (1, 2):
                     near = text[gap:] == text[:-gap]
-                    pairs = form[gap:][near] * FORMS + form[:-gap][near]
+                    pairs = form[gap:][near] * size + form[:-gap][near]
                     pairs, times = np.unique(pairs, return_counts=True)
-                    left, right, times = pairs // FORMS, pairs % FORMS, times[:, None].astype(np.float32)
+                    left, right, times = pairs // size, pairs % size, times[:, None].astype(np.float32)
                     _add_rows(sums, left, index[right] * times)
                     _add_rows(sums, right, np.roll(index[left], 1, axis=1) * times)
         used = np.flatnonzero(np.abs(sums).sum(axis=1))
-        yield pd.DataFrame({"form": used, "vector": list(sums[used])})
+        yield pd.DataFrame({"form": used, "vector": pd.Series(list(sums[used]), dtype=object)})
 
     parts = docs.select("text").mapInPandas(add, "form int, vector array<double>")
     total = parts.groupBy("form").agg(F.array(*[F.sum(F.col("vector")[i]) for i in range(SIZE)]).alias("vector"))
-    vectors = np.zeros((FORMS, SIZE))
-    for form, vector in total.collect():  # FORMS rows at most
+    vectors = np.zeros((size, SIZE))
+    for form, vector in total.collect():  # FORMS + MOST_WORDS rows at most
         vectors[form] = vector
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.maximum(length, 1e-9)).astype(np.float32)
@@ -97,10 +131,11 @@ def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
         sums[rows[first]] += np.add.reduceat(values[order], first, axis=0)
 
 
-def pool(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:
-    """Mean, spread and mean step of each text's word vectors, and the log of its length."""
-    form, text = word_forms(texts)
-    out = np.zeros((len(texts), 3 * SIZE + 1), np.float32)
+def pool(texts: list[str | None], words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Mean, spread and mean step of each text's word vectors, its share of capitals and log length."""
+    form, text, word, capitals = word_forms(texts)
+    form = numbered(form, word, words)
+    out = np.zeros((len(texts), WIDTH), np.float32)
     if not len(form):
         return out
     first = np.flatnonzero(np.diff(text, prepend=-1))
@@ -113,7 +148,8 @@ def pool(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:
     near = text[2:] == text[:-2]
     step[2:][near] = np.abs(found[2:][near] - found[:-2][near])
     steps = np.add.reduceat(step, first, axis=0) / count
-    out[own] = np.hstack([mean, np.sqrt(np.maximum(spread, 0)), steps, np.log1p(count) / 10])
+    shares = np.add.reduceat(np.stack([capitals & 1, capitals >> 1], axis=1), first, axis=0) / count
+    out[own] = np.hstack([mean, np.sqrt(np.maximum(spread, 0)), steps, shares, np.log1p(count) / 10])
     return out
 
 
@@ -175,6 +211,7 @@ def train(x: np.ndarray, y: np.ndarray, units: int = 32, epochs: int = 60, seed:
 
 @dataclass
 class QualityModel:
+    words: np.ndarray  # sorted hashes
     vectors: np.ndarray
     network: Network
 
@@ -185,23 +222,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     The word vectors sum up all texts; the network learns from up to ``most_rows`` labelled
     ones. Without any labelled text every score is one half.
     """
-    vectors = word_vectors(docs)
+    words = frequent_words(docs)
+    vectors = word_vectors(docs, words)
 
     def pooled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
-                yield pd.DataFrame({"pooled": list(pool(texts[part], vectors)), "label": batch["label"].iloc[part]})
+                yield pd.DataFrame({"pooled": list(pool(texts[part], words, vectors)), "label": batch["label"].iloc[part]})
 
     sample = labelled_sample(docs, labels, most_rows).mapInPandas(pooled, "pooled array<float>, label int")
     sample = stored(sample, "pooled").toPandas()  # most_rows short vectors
     if sample.empty:
-        width = 3 * SIZE + 1
-        zero = Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1))
-        return QualityModel(vectors, zero)
+        zero = Network(np.zeros(WIDTH), np.ones(WIDTH), np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), np.zeros(1))
+        return QualityModel(words, vectors, zero)
     x = np.stack(sample["pooled"]).astype(np.float64)
     order = np.lexsort(x.T)  # the order in which rows arrive must not matter
-    return QualityModel(vectors, train(x[order], sample["label"].to_numpy(np.float64)[order]))
+    return QualityModel(words, vectors, train(x[order], sample["label"].to_numpy(np.float64)[order]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -214,7 +251,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             texts = batch.pop("text").tolist()
             for part in slices(texts):
-                chance = model.network.chance(pool(texts[part], model.vectors))
+                chance = model.network.chance(pool(texts[part], model.words, model.vectors))
                 yield batch.iloc[part].assign(score=chance)
 
     docs = readable(docs)

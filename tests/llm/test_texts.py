@@ -221,6 +221,16 @@ def test_quality_of_held_out_texts(labelled):
     assert accuracy(score_quality(labelled, fit_quality(labelled, known)), labelled, "good") > 0.98
 
 
+def test_quality_shows_in_words_with_equal_endings(spark):
+    """Invented texts: good and bad ones differ only in the beginnings of their words."""
+    draw = random.Random(4)
+    ends = [a + b for a in "aeiou" for b in "lmnrst"]
+    rows = [(i, " ".join(draw.choice(["ka", "po"] if i % 4 < 2 else ["vu", "zi"]) + draw.choice(ends) for _ in range(40)), int(i % 4 < 2)) for i in range(600)]
+    docs = readable(spark.createDataFrame(rows, "doc_id bigint, text string, good int"))
+    known = docs.where("doc_id % 2 = 1").selectExpr("doc_id", "good as label")
+    assert accuracy(score_quality(docs, fit_quality(docs, known)), docs, "good") > 0.98
+
+
 def test_no_labels(labelled):
     none = labelled.limit(0).selectExpr("doc_id", "good as label")
     assert {r.score for r in score_quality(labelled, fit_quality(labelled, none)).collect()} == {0.5}
