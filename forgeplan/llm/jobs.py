@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeplan.llm.alignment import align_documents
 from forgeplan.llm.exact_dedup import find_copies
 from forgeplan.llm.labels import id_fold
 from forgeplan.llm.mixing import mix_rows
+from forgeplan.llm.merkle import fields_digest, fold_proof, prove_rows
 from forgeplan.llm.near_dedup import find_near_copies
+from forgeplan.llm.packing import pack_documents
 from forgeplan.llm.piece_dropout import encode_pieces
 from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.sharding import shard_rows
@@ -116,6 +119,61 @@ def write_document_tokens(spark: SparkSession, root: str, tokenizers: str | None
     return read_tokens(spark, folder)
 
 
+def pack_document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every stretch of every document lies in training sequences of 2048 ids."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_documents(read_table(spark, root, "documents"), vocabulary, width=2048, end_id=1)
+    pieces = packed.select("sequence_id", "ids", F.explode("pieces").alias("piece"))
+    return pieces.select(
+        "piece.doc_id",
+        "piece.start",
+        "piece.length",
+        F.crc32(F.expr("substring(ids, int(4 * piece.offset + 1), int(4 * piece.length))")).alias("ids_crc32"),
+        "piece.doc_tokens",
+        "sequence_id",
+        "piece.offset",
+    )
+
+
+def align_document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_documents(
+        read_table(spark, root, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A digest tree over all documents, and for each one whether its proof leads to the root.
+
+    For a fifth of the documents the proof is tried on a text in lower case, as a changed
+    document would have it; where that changes the text, the proof must fail.
+    """
+    docs = read_table(spark, root, "documents")
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tried = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    altered = F.when(tried, fields_digest(*[docs[n] for n in names[:-1]], changed))
+    proofs = prove_rows(docs, docs["source"], docs["doc_id"], fields_digest(*[docs[n] for n in names]), {"doc_id": docs["doc_id"], "altered": altered})
+    folded = fold_proof(F.coalesce("altered", "leaf"), F.col("places"), F.col("siblings"))
+    proofs = proofs.withColumn("folded_root", folded)
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
 def encode_document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """The pieces of every document under merge-dropout; each text is decoded and compared."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

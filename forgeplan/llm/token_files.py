@@ -42,15 +42,17 @@ class WordTokenizer:
 
     The splitting rule of the byte-level vocabulary never joins characters across a single
     space or line feed that stands between two other characters, so texts may be cut there.
-    Texts with more white space in one place are tokenized as a whole.
+    Texts with more white space in one place, or with the name of a special token, are
+    tokenized as a whole. With ``plain`` the names of special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.after_space = np.array([n.startswith("\u0120") for n in names])  # the vocabulary's sign for a space
@@ -60,9 +62,10 @@ class WordTokenizer:
         self.number = Numbering()
         self.ids, self.ends, self.used = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64), 0
 
-    @staticmethod
-    def split(text: str) -> list[str]:
+    def split(self, text: str) -> list[str]:
         """Words without their leading space; what has none begins with a space or line feed."""
+        if any(name in text for name in self.special):
+            return [" " + text]
         marked = text.replace("\n", " \n")
         if "  " in marked or "\n " in marked or marked[-1:] in (" ", "\n", "") or _OTHER_BLANKS.search(text):
             return [" " + text]
