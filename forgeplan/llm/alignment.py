@@ -29,7 +29,7 @@ from forgeplan.llm.tables import readable, stored
 from forgeplan.llm.token_files import WordTokenizer
 
 SECTION = 8 << 20  # characters
-KNOWN_WINDOWS = 400_000  # kept from one section to the next
+KNOWN_WINDOWS = 150_000  # kept from one section to the next
 
 _SECTIONS = """section bigint, doc_id bigint, n_a bigint, n_b bigint, windows array<int>,
     labels array<string>, groups array<int>, links array<int>, ends array<bigint>, pairs array<struct<a: int, b: int, documents: int>>"""
@@ -71,7 +71,7 @@ class Aligner:
     """Aligns batches of texts and remembers the windows that came up."""
 
     def __init__(self, definition: str, model: bytes):
-        self.tokenizer = WordTokenizer(definition, most_words=300_000, plain=True)
+        self.tokenizer = WordTokenizer(definition, most_words=200_000, plain=True)
         self.encoder = PieceEncoder(model, rate=0.0)
         self.a = byte_level_spelling(self.tokenizer.tokenizer)
         surface = self.encoder
