@@ -3,7 +3,7 @@
 Both vocabularies spell out the same bytes, so tokens correspond where their bytes do. After a text
 is tokenized twice, places where a token of either side starts with a space at the same byte are
 sure to be shared ends; they cut the text into windows, a word each as a rule. What a window's ids
-align to doesn't depend on the text around it, so each pair of id tuples is aligned once.
+align to doesn't depend on the text around it, so each pair of id tuples is aligned once in a section.
 
 Documents are taken in sections. A section lists its distinct windows and links once, and its
 documents name windows by number; how often each link occurs in the corpus is joined to the
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,7 @@ from forgeplan.llm.piece_dropout import PieceEncoder
 from forgeplan.llm.tables import readable, stored
 from forgeplan.llm.token_files import WordTokenizer
 
-SECTION = 8 << 20  # characters
-KNOWN_WINDOWS = 150_000  # kept from one section to the next
+SECTION = 4 << 20  # characters
 
 _SECTIONS = """section bigint, doc_id bigint, n_a bigint, n_b bigint, windows array<int>,
     labels array<string>, groups array<int>, links array<int>, ends array<bigint>, pairs array<struct<a: int, b: int, documents: int>>"""
@@ -57,57 +55,73 @@ def byte_level_spelling(tokenizer) -> Spelling:
     return Spelling([bytes(value[c] for c in name) for name in names])
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], length_a: np.ndarray, length_b: np.ndarray) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
-    """The smallest groups of tokens of both sides that cover the same bytes."""
-    if len(a) == 1 or len(b) == 1:
-        return [(a, b)]
-    ends_a, ends_b = np.cumsum(length_a[list(a)]), np.cumsum(length_b[list(b)])
-    shared, cut_a, cut_b = np.intersect1d(ends_a, ends_b, return_indices=True)
-    bounds = zip([0, *(cut_a[:-1] + 1)], cut_a + 1, [0, *(cut_b[:-1] + 1)], cut_b + 1)
-    return [(a[i:j], b[k:m]) for i, j, k, m in bounds]
+def windows_of(a: np.ndarray, b: np.ndarray, spelled_a: Spelling, spelled_b: Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """First tokens of all windows on both sides, for ids that spell out the same bytes.
+
+    A window starts where tokens of both sides start with a space at the same byte, as every text does.
+    """
+    at_a, at_b = (np.cumsum(s.length[i]) - s.length[i] for s, i in ((spelled_a, a), (spelled_b, b)))
+    spaced = np.zeros(int(at_b.max(initial=0) + 1 + at_a.max(initial=0)), bool)
+    spaced[at_a[spelled_a.spaced[a]]] = True
+    begin = np.flatnonzero(spelled_b.spaced[b] & spaced[at_b])
+    return np.searchsorted(at_a, at_b[begin]), begin
+
+
+def groups_of(a: np.ndarray, b: np.ndarray, spelled_a: Spelling, spelled_b: Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """First tokens on both sides of the smallest groups that cover the same bytes."""
+    at_a, at_b = (np.cumsum(s.length[i]) - s.length[i] for s, i in ((spelled_a, a), (spelled_b, b)))
+    _, begin_a, begin_b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
+    return begin_a, begin_b
+
+
+def distinct_tuples(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal rows of ids: an example of each distinct row, and every row's number.
+
+    Each part gives all ids, and where each row starts and how long it is; a row is what it has in
+    all parts. Hashes find equal rows, and all ids are compared; should two different rows share a
+    hash, the second gets a number of its own.
+    """
+    total = np.zeros(len(parts[0][1]), np.uint64)
+    rows = np.arange(len(total))
+    with np.errstate(over="ignore"):
+        for ids, begin, size in parts:
+            place = np.arange(len(ids), dtype=np.uint64) - np.repeat(begin.astype(np.uint64), size)
+            mixed = (ids.astype(np.uint64) + np.uint64(1)) * (place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xD6E8FEB86659FD93))
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+            total = total * np.uint64(0x100000001B3) + np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin)
+    _, example, number = np.unique(total, return_index=True, return_inverse=True)
+    equal = np.ones(len(total), bool)
+    for ids, begin, size in parts:
+        twin = example[number]
+        equal &= size == size[twin]
+        checked = np.flatnonzero(equal)
+        wrong = ids[spans(begin[checked], size[checked])] != ids[spans(begin[twin[checked]], size[checked])]
+        equal[np.repeat(rows[checked], size[checked])[wrong]] = False
+    other = np.flatnonzero(~equal)
+    number[other] = len(example) + np.arange(len(other))
+    return np.concatenate([example, other]), number
+
+
+def _bounds(count: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(count)]).astype(np.int64)
+
+
+def _lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 class Aligner:
-    """Aligns batches of texts and remembers the windows that came up."""
+    """Aligns the tokens of texts, a section at a time."""
 
     def __init__(self, definition: str, model: bytes):
         self.tokenizer = WordTokenizer(definition, most_words=200_000, plain=True)
         self.encoder = PieceEncoder(model, rate=0.0)
         self.a = byte_level_spelling(self.tokenizer.tokenizer)
-        surface = self.encoder
-        self.b = Spelling(
-            [surface.surface[s : s + n].tobytes() for s, n in zip(surface.surface_start, surface.surface_length)]
-        )
-        self.known: dict[bytes, tuple[str, int, list[tuple[int, int]]]] = {}
-        self.begin_section()
-
-    def begin_section(self) -> None:
-        if len(self.known) > KNOWN_WINDOWS:
-            self.known = {}
-        self.number: dict[bytes, int] = {}  # windows of the section
-        self.pair: dict[tuple[int, int], int] = {}  # and its links
-        self.labels: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[list[int]] = []
-        self.documents = np.zeros(1 << 12, np.int64)  # that hold each link
-
-    def window(self, key: bytes) -> int:
-        """The number of a window in the section; ``key`` holds its size on the first side, then all ids."""
-        if key not in self.number:
-            if key not in self.known:
-                size, *ids = np.frombuffer(key, np.int32).tolist()
-                groups = align(tuple(ids[:size]), tuple(ids[size:]), self.a.length, self.b.length)
-                label = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-                self.known[key] = label, len(groups), [(i, j) for x, y in groups for i in x for j in y]
-            label, groups, pairs = self.known[key]
-            self.number[key] = len(self.labels)
-            self.labels.append(label)
-            self.groups.append(groups)
-            self.links.append([self.pair.setdefault(p, len(self.pair)) for p in pairs])
-        return self.number[key]
-
-    def add(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Align texts: how many tokens of both sides each has, its number of windows, and all windows."""
+        pieces = zip(self.encoder.surface_start, self.encoder.surface_length)
+        self.b = Spelling([self.encoder.surface[s : s + n].tobytes() for s, n in pieces])
+
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of both sides; none for a text that a side doesn't spell out byte for byte."""
         # a text with the library's own sign for a space doesn't come back from its pieces
         usable = [t if t and "▁" not in t else "" for t in texts]
         found_a = self.tokenizer.encode([" " + t if t else "" for t in usable])
@@ -116,78 +130,49 @@ class Aligner:
             spelled = (" " + text).encode("utf-8", "surrogatepass") if text else b""
             if self.a.bytes_of(found_a[i]).tobytes() != spelled or self.b.bytes_of(found_b[i]).tobytes() != spelled:
                 found_a[i], found_b[i] = found_a[i][:0], found_b[i][:0]
+        return found_a, found_b
+
+    def section(self, found_a: list[np.ndarray], found_b: list[np.ndarray]) -> tuple[dict[str, pa.Array], dict[str, pa.Array]]:
+        """The columns of all texts of a section, and the lists that their windows refer to."""
         n_a, n_b = (np.array([len(f) for f in found], np.int64) for found in (found_a, found_b))
-        ids_a, ids_b = (np.concatenate(found).astype(np.int32) for found in (found_a, found_b))
-        windows, first = self._windows(ids_a, ids_b)
-        count = np.diff(np.searchsorted(first, np.concatenate([[0], np.cumsum(n_a)])))
-        self._count(windows, count)
-        return n_a, n_b, count, windows
-
-    def _windows(self, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every window and the position of its first token."""
-        if not len(ids_a):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        at_a, at_b = (np.cumsum(s.length[i]) - s.length[i] for s, i in ((self.a, ids_a), (self.b, ids_b)))
-        # texts start with a space too, so each begins a window
-        anchor = np.zeros(int(at_a[-1]) + 1, np.uint8)
-        anchor[at_a[self.a.spaced[ids_a]]] = 1
-        spaced_b = np.flatnonzero(self.b.spaced[ids_b])
-        spaced_b = spaced_b[at_b[spaced_b] < len(anchor)]
-        begin_b = spaced_b[anchor[at_b[spaced_b]] == 1]
-        begin_a = np.searchsorted(at_a, at_b[begin_b])
+        ids_a, ids_b = (np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64) for found in (found_a, found_b))
+        begin_a, begin_b = windows_of(ids_a, ids_b, self.a, self.b)
         size_a, size_b = np.diff(begin_a, append=len(ids_a)), np.diff(begin_b, append=len(ids_b))
-        # one array with each window's size and ids, to cut keys from
-        width = 1 + size_a + size_b
-        ends = np.cumsum(width)
-        flat = np.empty(int(ends[-1]), np.int32)
-        start = ends - width
-        flat[start] = size_a
-        flat[spans(start + 1, size_a)], flat[spans(start + 1 + size_a, size_b)] = ids_a, ids_b
-        # equal windows have equal hashes; each distinct one is looked up once and all are compared with it
-        with np.errstate(over="ignore"):
-            place = np.arange(len(flat), dtype=np.uint64) - np.repeat(start.astype(np.uint64), width)
-            mixed = (flat.astype(np.uint64) + np.uint64(1)) * (place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xD6E8FEB86659FD93))
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            hashes = np.add.reduceat(mixed, start)
-        _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        data, low, high = flat.tobytes(), (start * 4).tolist(), (ends * 4).tolist()
-        number = np.array([self.window(data[low[i] : high[i]]) for i in example.tolist()])[kind]
-        twin = example[kind]
-        alike = width == width[twin]
-        same = np.ones(len(flat), bool)
-        checked = np.flatnonzero(alike)
-        inner = spans(start[checked], width[checked])
-        same[inner] = flat[inner] == flat[spans(start[twin[checked]], width[checked])]
-        for i in np.flatnonzero(~(alike & np.logical_and.reduceat(same, start))).tolist():
-            number[i] = self.window(data[low[i] : high[i]])
-        return number, begin_a
-
-    def _count(self, windows: np.ndarray, count: np.ndarray) -> None:
-        """Add one to every link for each text that holds it."""
-        if len(self.documents) < len(self.pair):
-            self.documents = np.concatenate([self.documents, np.zeros(len(self.pair), np.int64)])
-        if not len(windows):
-            return
-        text = np.repeat(np.arange(len(count)), count)
-        distinct = np.unique(text * len(self.labels) + windows)
-        text, windows = np.divmod(distinct, len(self.labels))
-        kinds, place = np.unique(windows, return_inverse=True)
-        links = [self.links[k] for k in kinds.tolist()]
-        size = np.array([len(x) for x in links], np.int64)
-        flat = np.fromiter(chain.from_iterable(links), np.int64, int(size.sum()))
-        held = np.repeat(text, size[place]) * len(self.pair) + flat[spans((np.cumsum(size) - size)[place], size[place])]
-        self.documents[: len(self.pair)] += np.bincount(np.unique(held) % len(self.pair), minlength=len(self.pair))
-
-    def lists(self) -> dict[str, list]:
-        """What the section's numbers stand for."""
-        counted = zip(self.pair, self.documents.tolist())
-        return {
-            "labels": self.labels,
-            "groups": self.groups,
-            "links": list(chain.from_iterable(self.links)),
-            "ends": np.cumsum([len(x) for x in self.links], dtype=np.int64).tolist(),
-            "pairs": [{"a": a, "b": b, "documents": n} for (a, b), n in counted],
+        example, window = distinct_tuples([(ids_a, begin_a, size_a), (ids_b, begin_b, size_b)])
+        count = np.diff(np.searchsorted(begin_a, _bounds(n_a)))
+
+        # every distinct window is aligned once
+        own_a, own_b = ids_a[spans(begin_a[example], size_a[example])], ids_b[spans(begin_b[example], size_b[example])]
+        group_a, group_b = groups_of(own_a, own_b, self.a, self.b)
+        first_group = np.searchsorted(group_a, _bounds(size_a[example]))
+        in_a, in_b = np.diff(group_a, append=len(own_a)), np.diff(group_b, append=len(own_b))
+        group = np.repeat(np.arange(len(in_a)), in_a * in_b)
+        i, j = np.divmod(np.arange(len(group)) - _bounds(in_a * in_b)[group], in_b[group])
+        width = len(self.b.length)
+        pairs, link = np.unique(own_a[group_a[group] + i] * width + own_b[group_b[group] + j], return_inverse=True)
+        first_link = _bounds(in_a * in_b)[first_group]
+
+        # each text counts once for every link it holds
+        text, held = np.divmod(np.unique(np.repeat(np.arange(len(count)), count) * len(example) + window), max(len(example), 1))
+        links = np.diff(first_link)[held]
+        held = np.unique(np.repeat(text, links) * len(pairs) + link[spans(first_link[held], links)])
+        documents = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
+
+        sides = [
+            pc.binary_join(_lists(np.append(begin, len(own)), pa.array(own).cast(pa.string())), ",")
+            for begin, own in ((group_a, own_a), (group_b, own_b))
+        ]
+        labels = pc.binary_join(_lists(first_group, pc.binary_join_element_wise(*sides, "|")), ";")
+        counted = [pa.array(x.astype(np.int32)) for x in (pairs // width, pairs % width, documents)]
+        texts = {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "windows": _lists(_bounds(count), window.astype(np.int32))}
+        lists = {
+            "labels": labels,
+            "groups": pa.array(np.diff(first_group).astype(np.int32)),
+            "links": pa.array(link.astype(np.int32)),
+            "ends": pa.array(first_link[1:]),
+            "pairs": pa.StructArray.from_arrays(counted, names=["a", "b", "documents"]),
         }
+        return texts, {name: _lists(np.array([0, len(values)]), values) for name, values in lists.items()}
 
 
 _aligners: dict[int, Aligner] = {}  # kept while a Python worker lives
@@ -202,35 +187,35 @@ def _section_schema() -> pa.Schema:
 
 def _sections(definition: str, model: bytes):
     schema = _section_schema()
-    lists = schema.names[5:]
 
     def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(model, zlib.crc32(definition.encode()))
         if key not in _aligners:
             _aligners[key] = Aligner(definition, model)
-        aligner = _aligners[key]
-        section, size = TaskContext.get().partitionId() << 32, 0
-        aligner.begin_section()
+        aligner, section = _aligners[key], TaskContext.get().partitionId() << 32
+        doc_ids, found_a, found_b, size = [], [], [], 0
 
-        def close() -> pa.RecordBatch:
-            row = {"section": section, **aligner.lists()}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
+        def close() -> Iterator[pa.RecordBatch]:
+            for columns in aligner.section(found_a, found_b):
+                rows = len(next(iter(columns.values())))
+                given = {"section": pa.array(np.full(rows, section)), **columns}
+                if "windows" in columns:
+                    given["doc_id"] = pa.concat_arrays(doc_ids)
+                yield pa.RecordBatch.from_arrays([given.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
 
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for rows in slices(texts):
-                n_a, n_b, count, windows = aligner.add(texts[rows])
-                ends = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
-                columns = [pa.array(np.full(len(count), section)), batch.column(0).slice(rows.start, len(count)), pa.array(n_a), pa.array(n_b)]
-                columns.append(pa.ListArray.from_arrays(ends, pa.array(windows.astype(np.int32))))
-                columns += [pa.nulls(len(count), schema.field(n).type) for n in lists]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+                for all_ids, ids in zip((found_a, found_b), aligner.tokens(texts[rows])):
+                    all_ids += ids
+                doc_ids.append(batch.column(0).slice(rows.start, len(found_a) - sum(map(len, doc_ids))))
                 size += sum(len(t or "") for t in texts[rows])
                 if size >= SECTION:
-                    yield close()
-                    section, size = section + 1, 0
-                    aligner.begin_section()
-        yield close()
+                    yield from close()
+                    section += 1
+                    doc_ids, found_a, found_b, size = [], [], [], 0
+        if doc_ids:
+            yield from close()
 
     return sections
 
