@@ -6,8 +6,8 @@ sure to be shared ends; they cut the text into windows, a word each as a rule. W
 align to doesn't depend on the text around it, so each pair of id tuples is aligned once in a section.
 
 Documents are taken in sections. A section lists its distinct windows and links once, and its
-documents name windows by number; how often each link occurs in the corpus is joined to the
-sections' lists, not to the documents.
+documents name windows by number. Sections wait in files while Spark counts their links over the
+whole corpus; only links and counts go through shuffles, not the documents.
 """
 
 from __future__ import annotations
@@ -23,15 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeplan.llm.characters import slices, spans
+from forgeplan.llm.files import committed_file, open_storage
 from forgeplan.llm.piece_dropout import PieceEncoder
 from forgeplan.llm.tables import readable, stored
 from forgeplan.llm.token_files import WordTokenizer
+from forgeplan.session import fresh_dir
 
 SECTION = 4 << 20  # characters
 
-_SECTIONS = """section bigint, doc_id bigint, n_a bigint, n_b bigint, windows array<int>,
-    labels array<string>, groups array<int>, links array<int>, ends array<bigint>, pairs array<struct<a: int, b: int, documents: int>>"""
-
 
 class Spelling:
     """The bytes of every token of one vocabulary."""
@@ -132,8 +131,8 @@ class Aligner:
                 found_a[i], found_b[i] = found_a[i][:0], found_b[i][:0]
         return found_a, found_b
 
-    def section(self, found_a: list[np.ndarray], found_b: list[np.ndarray]) -> tuple[dict[str, pa.Array], dict[str, pa.Array]]:
-        """The columns of all texts of a section, and the lists that their windows refer to."""
+    def section(self, found_a: list[np.ndarray], found_b: list[np.ndarray]) -> tuple[dict[str, pa.Array], ...]:
+        """The columns of all texts of a section, the lists that their windows refer to, and the links."""
         n_a, n_b = (np.array([len(f) for f in found], np.int64) for found in (found_a, found_b))
         ids_a, ids_b = (np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64) for found in (found_a, found_b))
         begin_a, begin_b = windows_of(ids_a, ids_b, self.a, self.b)
@@ -170,24 +169,35 @@ class Aligner:
             "groups": pa.array(np.diff(first_group).astype(np.int32)),
             "links": pa.array(link.astype(np.int32)),
             "ends": pa.array(first_link[1:]),
-            "pairs": pa.StructArray.from_arrays(counted, names=["a", "b", "documents"]),
         }
-        return texts, {name: _lists(np.array([0, len(values)]), values) for name, values in lists.items()}
+        lists = {name: _lists(np.array([0, len(values)]), values) for name, values in lists.items()}
+        return texts, lists, dict(zip(("pair", "a", "b", "documents"), [pa.array(np.arange(len(pairs), dtype=np.int32)), *counted]))
 
 
 _aligners: dict[int, Aligner] = {}  # kept while a Python worker lives
 
 
-def _section_schema() -> pa.Schema:
-    pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("documents", pa.int32())])
+def _stored_schema() -> pa.Schema:
     numbers = pa.list_(pa.int32())
-    types = [("section", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("windows", numbers)]
-    return pa.schema([*types, ("labels", pa.list_(pa.string())), ("groups", numbers), ("links", numbers), ("ends", pa.list_(pa.int64())), ("pairs", pa.list_(pair))])
+    texts = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("windows", numbers)]
+    return pa.schema([*texts, ("labels", pa.list_(pa.string())), ("groups", numbers), ("links", numbers), ("ends", pa.list_(pa.int64()))])
+
+
+def _write_section(folder: str, section: int, rows: list[dict[str, pa.Array]]) -> None:
+    schema, packed = _stored_schema(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with committed_file(folder, f"{section}.arrow") as stream, pa.ipc.new_stream(stream, schema, options=packed) as out:
+        for columns in rows:
+            size = len(next(iter(columns.values())))
+            out.write_batch(pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema))
 
 
-def _sections(definition: str, model: bytes):
-    schema = _section_schema()
+def _read_section(folder: str, section: int) -> pa.Table:
+    storage, path = open_storage(folder)
+    with storage.open_input_stream(f"{path}/{section}.arrow", compression=None) as stream:
+        return pa.ipc.open_stream(stream).read_all()
 
+
+def _sections(definition: str, model: bytes, folder: str):
     def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(model, zlib.crc32(definition.encode()))
         if key not in _aligners:
@@ -195,13 +205,13 @@ def _sections(definition: str, model: bytes):
         aligner, section = _aligners[key], TaskContext.get().partitionId() << 32
         doc_ids, found_a, found_b, size = [], [], [], 0
 
-        def close() -> Iterator[pa.RecordBatch]:
-            for columns in aligner.section(found_a, found_b):
-                rows = len(next(iter(columns.values())))
-                given = {"section": pa.array(np.full(rows, section)), **columns}
-                if "windows" in columns:
-                    given["doc_id"] = pa.concat_arrays(doc_ids)
-                yield pa.RecordBatch.from_arrays([given.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
+        def close() -> pa.RecordBatch:
+            texts, lists, links = aligner.section(found_a, found_b)
+            _write_section(folder, section, [{**texts, "doc_id": pa.concat_arrays(doc_ids)}, lists])
+            if not len(links["pair"]):  # a section without links needs a row too
+                links = {name: pa.nulls(1, pa.int32()) for name in links}
+            rows = {"section": pa.array(np.full(len(links["pair"]), section)), **links}
+            return pa.RecordBatch.from_arrays(list(rows.values()), names=list(rows))
 
         for batch in batches:
             texts = batch.column(1).to_pylist()
@@ -211,42 +221,45 @@ def _sections(definition: str, model: bytes):
                 doc_ids.append(batch.column(0).slice(rows.start, len(found_a) - sum(map(len, doc_ids))))
                 size += sum(len(t or "") for t in texts[rows])
                 if size >= SECTION:
-                    yield from close()
+                    yield close()
                     section += 1
                     doc_ids, found_a, found_b, size = [], [], [], 0
         if doc_ids:
-            yield from close()
+            yield close()
 
     return sections
 
 
-def _describe(rows: pa.Table, counts: pa.Table) -> pa.Table:
-    """Sums over the links and the groups of all documents of a section."""
-    listed = rows.filter(pc.is_valid(rows["labels"])).combine_chunks()
-    rows = rows.filter(pc.is_valid(rows["windows"])).combine_chunks()
-    labels, groups, links, ends = (listed[c].chunk(0).flatten() for c in ("labels", "groups", "links", "ends"))
-    count, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
-    pair = counts["pair"].to_numpy()
-    count[pair], best[pair] = counts["documents"].to_numpy(), counts["best"].to_numpy()
-    links, bounds = links.to_numpy(), np.concatenate([[0], ends.to_numpy()])
-
-    def each(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[at])
-
-    held = rows["windows"].chunk(0) if len(rows) else pa.array([], pa.list_(pa.int32()))
-    windows = held.flatten().to_numpy()
-    at = np.concatenate([[0], np.cumsum(pc.list_value_length(held).to_numpy())]).astype(np.int64)
-    of_window = {
-        "n_groups": groups.to_numpy(),
-        "n_links": np.diff(bounds),
-        "n_best": each(best[links], bounds),
-        "count_sum": each(count[links], bounds),
-    }
-    out = rows.select(["doc_id", "n_a", "n_b"])
-    for name, values in of_window.items():
-        out = out.append_column(name, pa.array(each(values[windows], at).astype(np.int64)))
-    texts = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), labels.take(pa.array(windows)))
-    return out.append_column("groups", pc.binary_join(texts, ";").cast(pa.string()))
+def _describe(folder: str):
+    def describe(counts: pa.Table) -> pa.Table:
+        """Sums over the links and the groups of all documents of a section."""
+        rows = _read_section(folder, counts["section"][0].as_py())
+        listed = rows.filter(pc.is_valid(rows["labels"])).combine_chunks()
+        rows = rows.filter(pc.is_valid(rows["windows"])).combine_chunks()
+        labels, groups, links, ends = (listed[c].chunk(0).flatten() for c in ("labels", "groups", "links", "ends"))
+        counts = counts.filter(pc.is_valid(counts["pair"]))
+        count, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        pair = counts["pair"].to_numpy()
+        count[pair], best[pair] = counts["documents"].to_numpy(), counts["best"].to_numpy()
+        links, bounds = links.to_numpy(), np.concatenate([[0], ends.to_numpy()])
+
+        def each(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+
+        held = rows["windows"].chunk(0)
+        windows, at = held.flatten().to_numpy(), _bounds(pc.list_value_length(held).to_numpy())
+        of_window = {
+            "n_groups": groups.to_numpy(),
+            "n_links": np.diff(bounds),
+            "n_best": each(best[links], bounds),
+            "count_sum": each(count[links], bounds),
+        }
+        out = rows.select(["doc_id", "n_a", "n_b"])
+        for name, values in of_window.items():
+            out = out.append_column(name, pa.array(each(values[windows], at).astype(np.int64)))
+        return out.append_column("groups", pc.binary_join(_lists(at, labels.take(pa.array(windows))), ";"))
+
+    return describe
 
 
 def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
@@ -270,15 +283,13 @@ def align_documents(docs: DataFrame, tokenizer_file: str, model_file: str) -> Da
         model = file.read()
     docs = readable(docs)
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
-    sections = stored(texts.mapInArrow(_sections(definition, model), _SECTIONS), "alignment-sections")
-    pairs = sections.where("pairs IS NOT NULL").select("section", F.posexplode("pairs").alias("pair", "link"))
-    pairs = pairs.select("section", "pair", "link.*")
+    folder = fresh_dir(docs.sparkSession, "alignment")
+    links = "section bigint, pair int, a int, b int, documents int"
+    pairs = stored(texts.mapInArrow(_sections(definition, model, folder), links), "alignment-links")
     totals = pairs.groupBy("a", "b").agg(F.sum("documents").alias("documents"))
     highest = F.max("documents").over(Window.partitionBy("a"))  # at most one row for each id of side b
     totals = totals.withColumn("best", (F.col("documents") == highest).cast("int"))
-    counts = pairs.drop("documents").join(totals, ["a", "b"])
-    counts = counts.select(F.col("section").alias("of_section"), "pair", "documents", "best")
+    counts = pairs.drop("documents").join(totals, ["a", "b"], "left").select("section", "pair", "documents", "best")
     result = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint,
         count_sum bigint, groups string"""
-    listed = sections.drop("pairs")
-    return listed.groupBy("section").cogroup(counts.groupBy("of_section")).applyInArrow(_describe, result)
+    return counts.groupBy("section").applyInArrow(_describe(folder), result)
