@@ -19,6 +19,23 @@ def link_candidates(repo_projects: DataFrame, repo_accounts: DataFrame, authoriz
     return pairs.select("repo_id", "project_id").join(paths, "repo_id").select("project_id", "path", "type").distinct()
 
 
+def owned_name_candidates(
+    repo_names: DataFrame, repo_accounts: DataFrame, authorized: DataFrame, project_names: DataFrame, repo_paths: DataFrame
+) -> DataFrame:
+    """The same where a repository matches every project of its name.
+
+    ``repo_names`` is (repo_id, name_key) and ``project_names`` (project_id, name_key). Users are
+    given the names of the projects they are authorized in, and repositories the names their owners
+    use, so the join is on user and name at once: a name that very many projects and repositories
+    share is paired only where a role allows a link.
+    """
+    grants = authorized.join(project_names, "project_id").select("user_id", "name_key", "project_id")
+    owned = repo_accounts.join(repo_names, "repo_id").select("user_id", "name_key", "repo_id")
+    paths = repo_paths.filter(F.col("path").isNotNull()).select("repo_id", "path", "type")
+    pairs = owned.join(grants, ["user_id", "name_key"]).select("repo_id", "project_id").distinct()
+    return pairs.join(paths, "repo_id").select("project_id", "path", "type").distinct()
+
+
 def candidate_repos(candidates: DataFrame, repo_paths: DataFrame) -> DataFrame:
     """(repo_id) of repositories whose path appears among ``candidates``."""
     return repo_paths.select("repo_id", "path").join(candidates.select("path").distinct(), "path", "left_semi").select("repo_id").distinct()

@@ -24,6 +24,7 @@ from forgeplan.functions.text import (
     set_keys,
     strip_blocks,
 )
+from forgeplan.session import fresh_dir, materialize
 
 MANIFEST = "valadoc_env"
 CONTENTS_MARKER = '<div class="contents">'
@@ -57,6 +58,8 @@ DOXYGEN_OVERRIDES = (
 )
 
 # Style-sheet patch: one selector line narrowed, then two rule blocks removed.
+BROADCAST_ROWS = 500_000  # row positions, some 20 MB
+
 CSS_SELECTOR_LINE = ("body, table, div, p, dl {", "table, p, dl {")
 CSS_BLOCKS = (("h1.groupheader {", "}"), ("a {", "}"))
 
@@ -66,9 +69,25 @@ LATEX_MAKEFILE_WORD = ("pdflatex", "pdflatex -interaction batchmode")
 LATEX_BABEL = ("\\usepackage{babel}", "\\usepackage[russian]{babel}")
 
 
-def distinct_files(source_files: DataFrame) -> DataFrame:
-    """One row per (identifier, rel_path); copies collapse."""
-    return source_files.dropDuplicates(["identifier", "rel_path"])
+def distinct_files(source_files: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """One row per (identifier, rel_path); copies collapse.
+
+    Only names and row positions are shuffled to find the copies: the first row by file and position
+    stays, the others are taken out while the contents are read. Beyond ``broadcast_rows`` copies,
+    or for a table that is not read from files, whole rows are shuffled.
+    """
+    key = ["identifier", "rel_path"]
+    if "_metadata" not in source_files._jdf.queryExecution().analyzed().metadataOutput().mkString(","):
+        return source_files.dropDuplicates(key)
+    meta = source_files.metadataColumn("_metadata")
+    placed = source_files.select("*", F.xxhash64(meta["file_path"]).alias("_file"), meta["row_index"].alias("_row"))
+    place = F.struct("_file", "_row")
+    names = placed.select(*key, place.alias("_place"))
+    repeated = names.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")).filter("_n > 1")
+    copies = names.join(repeated, key).filter(F.col("_place") != F.col("_first")).select("_place.*")
+    copies = materialize(copies, fresh_dir(source_files.sparkSession, "file-copies"))
+    copies = F.broadcast(copies) if copies.count() <= broadcast_rows else copies.hint("merge")
+    return placed.join(copies, ["_file", "_row"], "left_anti").select(*source_files.columns)
 
 
 def visible(rel_path) -> F.Column:

@@ -63,10 +63,26 @@ def all_repo_paths(forge_repos: DataFrame, hashed_base: str = HASHED_BASE, named
     return hashed.unionByName(named_repo_paths(forge_repos, named_base).select(F.lit(NAMED).alias("forge"), "repo_id", "path"))
 
 
+def configured_bases(named_settings: DataFrame) -> list[str]:
+    """The repository folders that the named forge's own settings name; two are enough to know it's too many."""
+    found = named_settings.filter((F.col("section") == "paths") & F.col("value").isNotNull())
+    return [r.value.rstrip("/") for r in found.select("id", "value").distinct().limit(2).collect()]
+
+
 def configured_base(named_settings: DataFrame) -> str | None:
     """The named forge's repository folder by its own settings; None unless exactly one is set."""
-    n, value = named_settings.filter(F.col("section") == "paths").agg(F.count(F.lit(1)), F.max("value")).first()
-    return value if n == 1 else None
+    bases = configured_bases(named_settings)
+    return bases[0] if len(bases) == 1 else None
+
+
+def hashed_repo_names(forge_repos: DataFrame) -> DataFrame:
+    """(repo_id, name_key) of hashed-forge repositories."""
+    return forge_rows(forge_repos, HASHED).select("repo_id", F.lower("repo_name").alias("name_key")).distinct()
+
+
+def project_names(projects: DataFrame) -> DataFrame:
+    """(project_id, name_key) of all projects that have a name."""
+    return projects.filter(F.col("name").isNotNull()).select(F.col("id").alias("project_id"), F.lower("name").alias("name_key")).distinct()
 
 
 def repo_owner_emails(forge_repos: DataFrame, forge_users: DataFrame) -> DataFrame:
@@ -127,9 +143,7 @@ def resolve_owner_accounts_named(forge_repos, forge_users, email_addresses, trac
 
 def match_repo_projects_hashed(forge_repos: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (repo_id, project_id) where the repository name equals the project name, ignoring case."""
-    repos = forge_rows(forge_repos, HASHED).select("repo_id", F.lower("repo_name").alias("name_key"))
-    names = projects.filter(F.col("name").isNotNull()).select(F.col("id").alias("project_id"), F.lower("name").alias("name_key"))
-    return repos.join(names, "name_key").select("repo_id", "project_id").distinct()
+    return hashed_repo_names(forge_repos).join(project_names(projects), "name_key").select("repo_id", "project_id").distinct()
 
 
 def match_repo_projects_named(forge_repos: DataFrame, projects: DataFrame, base: str | list[str] = NAMED_BASE) -> DataFrame:

@@ -14,13 +14,14 @@ take the repository's own type.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.operators import forge
-from forgeplan.operators.candidates import link_candidates
+from forgeplan.operators.candidates import link_candidates, owned_name_candidates
 from forgeplan.operators.conflicts import resolve_conflicts
 from forgeplan.operators.links import GIT, MERCURIAL, broken_links, mismatched_links, require_folders, without_linked
 from forgeplan.operators.members import ALLOWED_ROLES, authorized_members
@@ -56,27 +57,42 @@ def _inserts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(links, broken_ids, mismatched_of, candidates, work_dir=None) -> DataFrame:
-    """Deletes (written once to the run folder, since the inserts depend on them), then
-    the conflict-free inserts among candidates not linked by a surviving link."""
-    base = work_dir or fresh_dir(links.sparkSession, "reconcile")
+@dataclass
+class Rules:
+    """How one forge judges links: ids of broken and of mismatched ones, and all candidate links."""
+
+    broken: Callable[[DataFrame], DataFrame]
+    mismatched: Callable[[DataFrame], DataFrame]
+    candidates: DataFrame
+
+
+def deletes_of(links: DataFrame, rules: Rules) -> DataFrame:
+    """Deletes of broken links, then of mismatched ones among the rest; each link is judged by its own rows."""
+    broken_ids = rules.broken(links)
     survivors = links.join(broken_ids, "id", "left_anti")
-    mismatched_ids = mismatched_of(survivors)
-    deletes = materialize(
-        _deletes(links, broken_ids, "broken").unionByName(_deletes(survivors, mismatched_ids, "mismatched")),
-        f"{base}/deletes",
-    )
+    return _deletes(links, broken_ids, "broken").unionByName(_deletes(survivors, rules.mismatched(survivors), "mismatched"))
+
+
+def inserts_of(candidates: DataFrame, links: DataFrame, deletes: DataFrame, work_dir: str) -> DataFrame:
+    """The conflict-free inserts among candidates not linked by a link that survives ``deletes``."""
     remaining = links.join(deletes.select(F.col("link_id").alias("id")), "id", "left_anti")
-    accepted = resolve_conflicts(without_linked(candidates, remaining), work_dir=f"{base}/conflicts")
-    return deletes.unionByName(_inserts(accepted)).select(*CHANGE_COLUMNS)
+    return _inserts(resolve_conflicts(without_linked(candidates, remaining), work_dir=work_dir))
+
+
+def changes_of(links: DataFrame, rules: Rules) -> DataFrame:
+    """The change set over ``links``. Deletes are written once, since the inserts depend on them."""
+    base = fresh_dir(links.sparkSession, "reconcile")
+    deletes = materialize(deletes_of(links, rules), f"{base}/deletes")
+    return deletes.unionByName(inserts_of(rules.candidates, links, deletes, f"{base}/conflicts")).select(*CHANGE_COLUMNS)
 
 
 def hashed_candidates(t: Tables, base: str = forge.HASHED_BASE, allowed: Iterable[str] = ALLOWED_ROLES) -> DataFrame:
     repos = t.forge_repos
-    return link_candidates(
-        forge.match_repo_projects_hashed(repos, t.projects),
+    return owned_name_candidates(
+        forge.hashed_repo_names(repos),
         forge.resolve_owner_accounts_hashed(repos, t.forge_users, t.email_addresses, t.tracker_users),
         authorized_members(t.members, t.tracker_roles, allowed),
+        forge.project_names(t.projects),
         forge.hashed_repo_paths(repos, base),
     )
 
@@ -111,6 +127,25 @@ def mismatched_named(links: DataFrame, t: Tables, base=forge.NAMED_BASE) -> Data
     return mismatched_links(links, t.projects, resolvable_named_repos(t, base))
 
 
+def hashed_rules(t: Tables, base: str = forge.HASHED_BASE, allowed: Iterable[str] = ALLOWED_ROLES) -> Rules:
+    require_folders(t.fs_entries, forge.hashed_repo_paths(t.forge_repos, base), base)
+    return Rules(
+        lambda links: broken_links(links, t.fs_entries, GIT),
+        lambda links: mismatched_hashed(links, t, base),
+        hashed_candidates(t, base, allowed),
+    )
+
+
+def named_rules(t: Tables, base=forge.NAMED_BASE, allowed: Iterable[str] = ALLOWED_ROLES) -> Rules:
+    base = forge.single_base(base)
+    require_folders(t.fs_entries, forge.named_repo_paths(t.forge_repos, base), base)
+    return Rules(
+        lambda links: broken_links(links, t.fs_entries, MERCURIAL),
+        lambda links: mismatched_named(links, t, base),
+        named_candidates(t, base, allowed),
+    )
+
+
 def reconcile_hashed(
     t: Tables,
     links: DataFrame | None = None,
@@ -118,14 +153,7 @@ def reconcile_hashed(
     allowed: Iterable[str] = ALLOWED_ROLES,
 ) -> DataFrame:
     """Change set of the hashed-forge reconciliation over ``links`` (default: the snapshot's)."""
-    links = t.repo_links if links is None else links
-    require_folders(t.fs_entries, forge.hashed_repo_paths(t.forge_repos, base), base)
-    return _assemble(
-        links,
-        broken_links(links, t.fs_entries, GIT),
-        lambda survivors: mismatched_hashed(survivors, t, base),
-        hashed_candidates(t, base, allowed),
-    )
+    return changes_of(t.repo_links if links is None else links, hashed_rules(t, base, allowed))
 
 
 def reconcile_named(
@@ -135,15 +163,7 @@ def reconcile_named(
     allowed: Iterable[str] = ALLOWED_ROLES,
 ) -> DataFrame:
     """Change set of the named-forge reconciliation; ``base`` must be exactly one path."""
-    base = forge.single_base(base)
-    links = t.repo_links if links is None else links
-    require_folders(t.fs_entries, forge.named_repo_paths(t.forge_repos, base), base)
-    return _assemble(
-        links,
-        broken_links(links, t.fs_entries, MERCURIAL),
-        lambda survivors: mismatched_named(survivors, t, base),
-        named_candidates(t, base, allowed),
-    )
+    return changes_of(t.repo_links if links is None else links, named_rules(t, base, allowed))
 
 
 def apply_changes(links: DataFrame, changes: DataFrame) -> DataFrame:

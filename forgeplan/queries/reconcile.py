@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.operators import links as L
 from forgeplan.operators.conflicts import resolve_conflicts
+from forgeplan.operators.forge import HASHED, HASHED_BASE, NAMED, configured_bases, hashed_repo_paths, single_base
 from forgeplan.operators.mounts import mount_check, require_mounts
 from forgeplan.plans import reconcile as R
 from forgeplan.plans.docs import DocPlan
-from forgeplan.session import checkpoint_root, fresh_dir
+from forgeplan.plans.incremental import compare_changes, update_changes
+from forgeplan.session import checkpoint_root, fresh_dir, materialize
 from forgeplan.sinks import snapshots as S
 from forgeplan.sources.tables import Tables
 
@@ -33,8 +35,10 @@ def run_hashed(t: Tables, out: str, links: DataFrame | None = None, allow_all: b
 
 
 def run_named(t: Tables, out: str, links: DataFrame | None = None, allow_all: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Reconcile the links with the named forge, below the one folder that its settings name."""
     links = t.repo_links if links is None else links
-    return S.apply_link_changes(links, lambda: R.reconcile_named(t, links), out, allow_all)
+    base = single_base(configured_bases(t.named_settings))
+    return S.apply_link_changes(links, lambda: R.reconcile_named(t, links, base), out, allow_all)
 
 
 def run_both(t: Tables, out: str, allow_all: bool = False) -> DataFrame:
@@ -63,9 +67,14 @@ def reconcile_both_forges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_links(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    ids = L.broken_links(t.repo_links, t.fs_entries, L.GIT)
-    return S.delete_links(t.repo_links, ids, fresh_dir(spark, "delete-links"))
+    """The link table without broken Git links, written as a new snapshot."""
+    return run_deletes(Tables(spark, root), fresh_dir(spark, "delete-links"))
+
+
+def run_deletes(t: Tables, out: str, allow_all: bool = False) -> DataFrame:
+    """Refuses to judge links while the hashed forge's folders are missing from the inventory."""
+    L.require_folders(t.fs_entries, hashed_repo_paths(t.forge_repos), HASHED_BASE)
+    return S.delete_links(t.repo_links, L.broken_links(t.repo_links, t.fs_entries, L.GIT), out, allow_all)
 
 
 def insert_links(spark: SparkSession, root: str) -> DataFrame:
@@ -85,13 +94,26 @@ def decision_log(t: Tables) -> DataFrame:
     plan = DocPlan(t).plan.select(
         F.lit("docs").alias("job"), F.col("identifier").alias("subject"), F.col("status").alias("decision"), F.col("tag").alias("detail")
     )
-    return changes(R.reconcile_hashed(t), "hashed").unionByName(changes(R.reconcile_named(t), "named")).unionByName(plan)
+    named = R.reconcile_named(t, base=single_base(configured_bases(t.named_settings)))
+    return changes(R.reconcile_hashed(t), "hashed").unionByName(changes(named, "named")).unionByName(plan)
 
 
 def link_decision_log(spark: SparkSession, root: str) -> DataFrame:
-    """The log of all decisions on the tables below ``root``; a rerun adds only new ones."""
-    name = hashlib.sha256(root.encode()).hexdigest()[:16]
-    return S.append_log(decision_log(Tables(spark, root)), f"{checkpoint_root(spark)}/forgeplan/decision-log-{name}")
+    """This run's decisions on the tables below ``root``, added to the log of all runs."""
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return S.log_run(spark, lambda: decision_log(Tables(spark, root)), f"{checkpoint_root(spark)}/forgeplan/decision-log", run)
+
+
+def link_changes_since_last_night(spark: SparkSession, root: str) -> DataFrame:
+    """Planned link changes that came or went with the links edited since last night, for both forges."""
+    t = Tables(spark, root)
+    out = fresh_dir(spark, "since-last-night")
+    found = []
+    for name, rules in ((HASHED, R.hashed_rules(t)), (NAMED, R.named_rules(t))):
+        planned = materialize(R.changes_of(t.repo_links_prior, rules), f"{out}/{name}/planned")
+        updated = materialize(update_changes(t.repo_links_prior, planned, t.repo_links, rules), f"{out}/{name}/updated")
+        found.append(compare_changes(planned, updated).select(F.lit(name).alias("forge"), "status", *R.CHANGE_COLUMNS))
+    return found[0].unionByName(found[1])
 
 
 def reconcile_change_summary(spark: SparkSession, root: str) -> DataFrame:

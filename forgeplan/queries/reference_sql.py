@@ -284,6 +284,14 @@ FROM repo_links WHERE type IN ('Git', 'Repository::Git', 'Mercurial', 'Repositor
         *changes_hashed("h_", "repo_links"), applied("l1", "repo_links", "h_changes"),
         *changes_named("n_", "l1"), applied("l2", "l1", "n_changes"), recursive=True,
     ) + f"SELECT {SNAPSHOT_COLUMNS}, identifier, created_on FROM l2",
+    "link_changes_since_last_night": with_(
+        DIRS, *HASHED_BASE_CTES, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, CANDS_NAMED, RESOLVABLE_NAMED,
+        *changes_hashed("h0_", "repo_links_prior"), *changes_hashed("h1_", "repo_links"),
+        *changes_named("n0_", "repo_links_prior"), *changes_named("n1_", "repo_links"), recursive=True,
+    ) + """SELECT 'hashed' AS forge, 'new' AS status, * FROM (SELECT * FROM h1_changes EXCEPT SELECT * FROM h0_changes)
+UNION ALL SELECT 'hashed', 'settled', * FROM (SELECT * FROM h0_changes EXCEPT SELECT * FROM h1_changes)
+UNION ALL SELECT 'named', 'new', * FROM (SELECT * FROM n1_changes EXCEPT SELECT * FROM n0_changes)
+UNION ALL SELECT 'named', 'settled', * FROM (SELECT * FROM n0_changes EXCEPT SELECT * FROM n1_changes)""",
     "delete_links": with_(DIRS, broken("b", "repo_links", ("Git", "Repository::Git"), ""))
     + "SELECT * FROM repo_links WHERE id NOT IN (SELECT id FROM b)",
     "paths_linked_twice": f"""WITH p AS (

@@ -84,14 +84,20 @@ def materialize(df, path: str):
     return df.sparkSession.read.parquet(path)
 
 
-def completed_attempt(spark: SparkSession, path: str) -> str | None:
-    """The folder of a finished write of step ``path`` (``<path>/attempt=<id>``), if any."""
+def completed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """One finished write (``<step>/attempt=<id>``) of each step that ``path``, a glob pattern, matches."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    if found is None or len(found) == 0:
-        return None
-    return sorted(str(f.getPath().getParent().toString()) for f in found)[0]
+    first: dict[str, str] = {}
+    for attempt in sorted(str(f.getPath().getParent().toString()) for f in found or []):
+        first.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return list(first.values())
+
+
+def completed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished write of step ``path``, if any."""
+    return next(iter(completed_attempts(spark, path)), None)
 
 
 def read_step(spark: SparkSession, path: str):
@@ -125,6 +131,7 @@ __all__ = [
     "RECOMMENDED_CONF",
     "apply_recommended",
     "checkpoint_root",
+    "completed_attempts",
     "fresh_dir",
     "glob_exists",
     "is_complete",

@@ -8,11 +8,11 @@ the change set they applied next to the snapshot they produced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.plans.reconcile import apply_changes
-from forgeplan.session import is_complete, step
+from forgeplan.session import completed_attempts, step
 
 
 class UnsafeChange(RuntimeError):
@@ -70,15 +70,21 @@ def apply_link_changes(links: DataFrame, changes_factory, out: str, allow_all: b
     return changes, step(spark, f"{out}/repo_links", new_links)
 
 
-def append_log(df: DataFrame, path: str) -> DataFrame:
-    """Append the rows that a log table lacks (it is created on first use) and return the log.
+def log_run(spark: SparkSession, rows_factory, path: str, run: str) -> DataFrame:
+    """Add the rows of one run to the log at ``path`` and return them.
 
-    A row that ``df`` holds n times stands n times in the log, however often it is appended.
+    Each run has a folder of its own and is written once: the same decision in two runs is logged
+    twice, and a run that is resumed after a stop adds nothing to what it had finished.
     """
-    if is_complete(df.sparkSession, path):
-        df = df.exceptAll(df.sparkSession.read.parquet(path).select(*df.columns))
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return step(spark, f"{path}/run={run}", rows_factory)
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all finished runs, with the ``run`` that logged them."""
+    done = completed_attempts(spark, f"{path}/run=*")
+    if not done:
+        raise FileNotFoundError(f"no run has been logged at {path}")
+    return spark.read.option("basePath", path).parquet(*done).withColumn("run", F.col("run").cast("string")).drop("attempt")
 
 
 def split_valid_links(checked: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

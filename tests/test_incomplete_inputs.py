@@ -9,7 +9,7 @@ from forgeplan.operators.docs import read_doc_markers
 from forgeplan.operators.links import IncompleteInventory, require_folders
 from forgeplan.plans.reconcile import reconcile_named
 from forgeplan.plans.refresh import checked_plan, publish_store, published_pages
-from forgeplan.sinks.snapshots import UnsafeChange, append_log
+from forgeplan.sinks.snapshots import UnsafeChange, log_run, read_log
 from forgeplan.sources.tables import Tables
 
 
@@ -56,11 +56,12 @@ def test_manifest_that_cannot_be_decoded_has_a_row(spark):
     assert [tuple(r) for r in parse_manifests(texts).collect()] == [("p", None, [], "")]
 
 
-def test_log_has_no_repeats_after_a_rerun(spark, scratch):
+def test_the_log_keeps_every_run_once(spark, scratch):
     rows = spark.createDataFrame([("a", None), ("b", "x"), ("b", "x")], "subject string, detail string")
-    append_log(rows, f"{scratch}/log")
-    again = append_log(rows.unionByName(spark.createDataFrame([("c", "y")], rows.schema)), f"{scratch}/log")
-    assert sorted(r.subject for r in again.collect()) == ["a", "b", "b", "c"]
+    for run in ("monday", "tuesday", "tuesday"):  # the second run is resumed after it had finished
+        assert sorted(r.subject for r in log_run(spark, lambda: rows, f"{scratch}/log", run).collect()) == ["a", "b", "b"]
+    logged = sorted((r.run, r.subject) for r in read_log(spark, f"{scratch}/log").collect())
+    assert logged == [(run, s) for run in ("monday", "tuesday") for s in "abb"]
 
 
 class Trees:

@@ -1,8 +1,11 @@
 """With broadcasts switched off, the OR conditions of the link checks still plan as equi-joins."""
 
+import re
+
 import pytest
 
 from forgeplan.operators import links as L
+from forgeplan.operators.corpus import distinct_files
 from forgeplan.plans import reconcile as R
 from forgeplan.sources.tables import Tables
 
@@ -41,3 +44,20 @@ def test_scans_prune_columns(spark, data_dir):
     text = physical(L.broken_links(t.repo_links, t.fs_entries, L.GIT))
     assert "ReadSchema: struct<id:bigint,url:string,root_url:string,type:string>" in text
     assert "ReadSchema: struct<path:string,kind:string>" in text
+
+
+def test_names_are_paired_only_where_a_role_allows_it(no_broadcast, data_dir):
+    text = physical(R.hashed_candidates(Tables(no_broadcast, f"{data_dir}/sf0.001")))
+    keys = re.findall(r"Join \[([^\]]*)\]", text)
+    assert any("name_key" in k and "user_id" in k for k in keys)
+    assert not any(re.fullmatch(r"name_key#\d+", k) for k in keys)
+
+
+def test_file_contents_are_not_shuffled(spark, data_dir):
+    files = Tables(spark, f"{data_dir}/odd").source_files
+    found = distinct_files(files)
+    text = physical(found)
+    assert "BroadcastExchange" in text and not re.search(r"(?<!Broadcast)Exchange|Sort", text)
+    names = found.select("identifier", "rel_path")
+    assert names.count() == names.distinct().count() == files.select("identifier", "rel_path").distinct().count() < files.count()
+    assert sorted(map(hash, found.collect())) == sorted(map(hash, distinct_files(files, broadcast_rows=0).collect()))

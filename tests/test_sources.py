@@ -7,6 +7,7 @@ import pytest
 from forgeplan.schemas import REPO_LINKS
 from forgeplan.sources.delimited import PIPE_NO_HEADER, TAB_WITH_HEADER, read_delimited
 from forgeplan.sources.files import scan_doc_store, scan_release_files
+from forgeplan.sources.inventory import scan_inventory
 
 
 def make(root, rel, data=b""):
@@ -39,6 +40,36 @@ def test_scan_release_files_rejects_stray_root_file(spark, scratch):
         scan_release_files(spark, scratch).collect()
 
 
+def inventory(spark, root, **kw):
+    return {r.path: (r.kind, r.size, r.text) for r in scan_inventory(spark, root, **kw).collect()}
+
+
+@pytest.mark.parametrize("walk_entries", [1, 20_000])  # one folder a round, or all in one
+def test_inventory_of_live_folders(spark, scratch, walk_entries):
+    for rel, data in {"srv/a/.hg/x": b"12", "srv/.keep": b"", "doc/p/tag": "v1 ё\n".encode(), "doc/q/tag": b"", "far/repo/.hg/y": b"1"}.items():
+        make(scratch, rel, data)
+    os.makedirs(os.path.join(scratch, "srv/Empty"))
+    os.symlink(os.path.join(scratch, "far/repo"), os.path.join(scratch, "srv/linked"))
+    os.symlink(os.path.join(scratch, "srv"), os.path.join(scratch, "srv/a/up"))  # leads back
+    os.symlink("nowhere", os.path.join(scratch, "srv/dangling"))
+    found = inventory(spark, scratch, walk_entries=walk_entries)
+    folders = ["srv", "srv/a", "srv/a/.hg", "srv/a/up", "srv/Empty", "srv/linked", "srv/linked/.hg", "doc", "doc/p", "doc/q", "far", "far/repo", "far/repo/.hg"]
+    assert found == {f"/{f}": ("dir", 0, None) for f in folders} | {
+        "/srv/a/.hg/x": ("file", 2, None), "/srv/.keep": ("file", 0, None), "/srv/linked/.hg/y": ("file", 1, None),
+        "/far/repo/.hg/y": ("file", 1, None), "/doc/p/tag": ("file", 6, "v1 ё\n"), "/doc/q/tag": ("file", 0, ""),
+    }
+    part = inventory(spark, scratch, folders=["/doc/p", "/srv/Empty/"])
+    assert set(part) == {"/doc/p", "/doc/p/tag", "/srv/Empty"}
+
+
+def test_inventory_fails_on_what_cannot_be_read(spark, scratch):
+    with pytest.raises(Exception, match="No such file"):
+        inventory(spark, scratch, folders=["/absent"])
+    os.symlink("loop", os.path.join(scratch, "loop"))  # exists, but cannot be followed
+    with pytest.raises(Exception, match="Too many levels"):
+        inventory(spark, scratch)
+
+
 def test_scan_doc_store(spark, scratch):
     make(scratch, ".keep")
     make(scratch, "a/tag", b"v1.0.0\n\n")
