@@ -28,8 +28,8 @@ def minimax_starts(rows: DataFrame, parts: int, cells: int = 16384) -> list[int]
     if low is None:
         return []
     width = (high - low) // cells + 1
-    frame = rows.select("key", "size", F.expr(f"(key - {low}L) div {width}L").alias("cell"))
-    found = _sums(frame)
+    frame = rows.select("key", "size", F.expr(f"(key - {low}L) div {width}L").alias("top"))
+    found = {(top, 0): cell for (top, _), cell in _sums(frame.withColumn("part", F.lit(0))).items()}
     while True:
         order = sorted(found, key=lambda c: found[c][0])
         line = [found[c] for c in order]
@@ -37,26 +37,25 @@ def minimax_starts(rows: DataFrame, parts: int, cells: int = 16384) -> list[int]
         wanted = _cells_to_split(line, capacity, parts)
         if not wanted:
             return [line[i][0] for i in even_cuts(line, capacity, parts)]
-        first, fan = max(found) + 1, max(2, cells // 4 // len(wanted))
+        fan = max(2, cells // 4 // len(wanted))
         split = {order[i]: found.pop(order[i]) for i in wanted}
-        frame = _split(frame, split, first, fan)
-        found |= _sums(frame.where(F.col("cell") >= first))
+        found |= _sums(_split(frame, split, fan, 1 + max(part for _, part in [*found, *split])))
 
 
-def _sums(frame: DataFrame) -> dict[int, Cell]:
-    found = frame.groupBy("cell").agg(F.min("key"), F.max("key"), F.sum("size")).collect()
-    return {r[0]: (r[1], r[2], r[3]) for r in found}
+def _sums(frame: DataFrame) -> dict[tuple[int, int], Cell]:
+    found = frame.groupBy("top", "part").agg(F.min("key"), F.max("key"), F.sum("size")).collect()
+    return {(r[0], r[1]): (r[2], r[3], r[4]) for r in found}
 
 
-def _split(frame: DataFrame, split: dict[int, Cell], first: int, fan: int) -> DataFrame:
-    """Divide each given cell into ``fan`` equal key ranges, numbered from ``first``."""
+def _split(frame: DataFrame, split: dict[tuple[int, int], Cell], fan: int, first: int) -> DataFrame:
+    """Only the rows of the given cells, each divided into ``fan`` equal key ranges, numbered from ``first``."""
     rows = ", ".join(
-        f"({c}L, {low}L, {(high - low) // fan + 1}L, {first + i * fan}L)"
-        for i, (c, (low, high, _)) in enumerate(split.items())
+        f"({top}L, {low}L, {high}L, {(high - low) // fan + 1}L, {first + i * fan}L)"
+        for i, ((top, _), (low, high, _)) in enumerate(split.items())
     )
-    ranges = frame.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS t(cell, low, width, base)")
-    finer = F.coalesce(F.expr("base + (key - low) div width"), "cell")
-    return frame.join(F.broadcast(ranges), "cell", "left").select("key", "size", finer.alias("cell"))
+    ranges = frame.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS t(of_top, low, high, width, base)")
+    inside = (F.col("top") == F.col("of_top")) & F.col("key").between(F.col("low"), F.col("high"))
+    return frame.join(F.broadcast(ranges), inside).select("key", "size", "top", F.expr("base + (key - low) div width").alias("part"))
 
 
 def _walk(ends: list[int], line: list[Cell], capacity: int, parts: int, whole: bool) -> list[int] | None:
