@@ -36,6 +36,10 @@ PENALTY = 0.3  # on the squares of weights
 _SIGNS = re.escape("".join(READINGS))
 _TOKEN = re.compile(rf"[^\W_{_SIGNS}]*(?:[{_SIGNS}]+[^\W_{_SIGNS}]+)+[0-9]*|[^\W\d_]+[0-9]+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _SPACED = re.compile(rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])")
+# A search from every letter of a long run takes quadratic time, so there only what follows a spot is searched.
+_RUN = re.compile(rf"(?:[^\W_]|[{_SIGNS}])+")
+_LONG_RUN = re.compile(rf"(?:[^\W_]|[{_SIGNS}]){{200}}")
+_SPOT = re.compile(rf"[{_SIGNS}][^\W_{_SIGNS}]|[^\W\d_][0-9]|([^\W\d_])\1\1")
 
 
 def symbols() -> np.ndarray:
@@ -125,8 +129,18 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         text = _SPACED.sub(lambda m: self.read(" ".join(m[0][::2])), text.lower())
+        if _LONG_RUN.search(text):
+            return _RUN.sub(lambda m: self.restore_run(m[0]), text)
         return _TOKEN.sub(lambda m: self.read(m[0]), text)
 
+    def restore_run(self, run: str) -> str:
+        """The same for one run without blanks, in time that grows with its length only."""
+        found, at = [], 0
+        while _SPOT.search(run, at) and (m := _TOKEN.search(run, at)):
+            found += [run[at : m.start()], self.read(m[0])]
+            at = m.end()
+        return "".join(found) + run[at:]
+
     def restore_all(self, texts: list[str | None]) -> list[str | None]:
         """Restore the texts that have a disguised spot; the others are returned as they are."""
         codes, starts = text_codes(texts)
