@@ -16,10 +16,11 @@ from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeplan.llm.tables import ROW_ID, keep_rows, matched, readable, stored, with_row_id
+from forgeplan.llm.tables import ROW_ID, keep_rows, matched, readable, small_table, stored, with_row_id
 
 # The order of selection is summed up in so many steps; only one step of each set is ranked.
 STEPS = 1024
@@ -160,11 +161,11 @@ def mix_rows(
     for (key, names, words), take in zip(found, taken):
         whole, missing[key] = divmod(take, words) if words else (1, 0)
         plan.append((key, whole, *by_source[names[0]]))
-    rule = docs.sparkSession.createDataFrame(plan, "set string, whole int, source_size bigint, target double")
+    rule = small_table(docs.sparkSession, plan, set=pa.string(), whole=pa.int32(), source_size=pa.int64(), target=pa.float64())
     chosen = left = _take(rows.join(F.broadcast(rule), "set"), missing)  # one rule for each set of sources
     later = []
     while True:
-        gaps = F.broadcast(docs.sparkSession.createDataFrame(list(missing.items()), "set string, gap bigint"))
+        gaps = F.broadcast(small_table(docs.sparkSession, list(missing.items()), set=pa.string(), gap=pa.int64()))
         left = left.where("not more").select("set", "size", "draw", "step", *ROW_ID)
         left = left.join(gaps, "set").where("size > 0 and size < 2 * gap")
         if left.where("size <= gap").isEmpty():
@@ -182,11 +183,11 @@ def mix_rows(
 def _take(rows: DataFrame, missing: dict[str, int]) -> DataFrame:
     """Mark by ``more`` the rows to take of each set, in the seeded order, as long as they fit.
 
-    Rows that are larger than what is ``missing`` of their set are passed over. The words
+    Rows that are larger than what is ``missing`` of their set, and those without words, are passed over. The words
     taken are subtracted from ``missing``.
     """
     spark = rows.sparkSession
-    gaps = F.broadcast(spark.createDataFrame(list(missing.items()), "set string, gap bigint"))
+    gaps = F.broadcast(small_table(spark, list(missing.items()), set=pa.string(), gap=pa.int64()))
     steps = defaultdict(lambda: [0] * STEPS)
     for key, step, words in rows.join(gaps, "set").where("size <= gap").groupBy("set", "step").agg(F.sum("size")).collect():
         steps[key][step] = words
@@ -195,12 +196,13 @@ def _take(rows: DataFrame, missing: dict[str, int]) -> DataFrame:
         ends = [0, *accumulate(steps[key])]
         step = bisect_right(ends, gap) - 1
         plan.append((key, gap, step, gap - ends[step]))
-    ruled = rows.join(F.broadcast(spark.createDataFrame(plan, "set string, gap bigint, last_step int, words_left bigint")), "set")
+    rule = small_table(spark, plan, set=pa.string(), gap=pa.int64(), last_step=pa.int32(), words_left=pa.int64())
+    ruled = rows.join(F.broadcast(rule), "set")
     # only the rows of the step that the point falls into are ranked
-    edge = (F.col("step") == F.col("last_step")) & (F.col("size") <= F.col("gap"))
+    edge = (F.col("step") == F.col("last_step")) & F.col("size").between(1, F.col("gap"))
     upto = F.sum("size").over(Window.partitionBy("set").orderBy("draw", *ROW_ID))
     ranked = ruled.where(edge).withColumn("more", upto <= F.col("words_left"))
-    plain = ruled.where(~edge).withColumn("more", (F.col("step") < F.col("last_step")) & (F.col("size") <= F.col("gap")))
+    plain = ruled.where(~edge).withColumn("more", (F.col("step") < F.col("last_step")) & F.col("size").between(1, F.col("gap")))
     marked = stored(plain.unionByName(ranked).drop("gap", "last_step", "words_left"), "mix-taken")
     for key, words in marked.where("more").groupBy("set").agg(F.sum("size")).collect():
         missing[key] -= words
