@@ -330,6 +330,15 @@ class PieceEncoder:
         return self.surface[spans(self.surface_start[pieces], self.surface_length[pieces])].tobytes()[1:]
 
 
+def turns(ids: np.ndarray, before: tuple[int, int] | None) -> np.ndarray:
+    """How often each id was just there, counting on from the last id ``before`` and its turn."""
+    again = np.concatenate([[before is not None and ids[0] == before[0]], ids[1:] == ids[:-1]])
+    start = np.flatnonzero(~again)
+    turn = np.arange(len(ids)) - np.maximum.accumulate(np.where(again, 0, np.arange(len(ids))))
+    turn[: start[0] if len(start) else len(ids)] += before[1] + 1 if again[0] else 0
+    return turn
+
+
 _encoders: dict[tuple, PieceEncoder] = {}  # kept while a Python worker lives
 
 
@@ -337,8 +346,9 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
     """Encode every text of ``docs`` (``doc_id``, ``text``) and check that it decodes.
 
     ``model_file`` is read here and sent to the tasks. A NULL or empty text has no pieces.
-    Repeated rows get equal pieces, since the choice depends on ``seed`` and ``doc_id``. A text
-    that does not decode to itself stops the job.
+    The choice depends on ``seed``, ``doc_id`` and how many rows with that id stand right before, so
+    the repetitions of a document are cut in different ways. A text that does not decode to itself
+    stops the job.
 
     Returns ``doc_id``, ``n_pieces``, ``pieces`` and ``text_crc32`` (of the decoded text).
     """
@@ -349,12 +359,15 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
         key = (zlib.crc32(model), rate, seed)
         if key not in _encoders:
             _encoders[key] = PieceEncoder(model, rate, seed)
-        encoder = _encoders[key]
+        encoder, before = _encoders[key], None
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts):
                 ids, sums = batch["doc_id"].iloc[part].to_numpy(), []
-                found = encoder.encode(texts[part], ids)
+                turn = turns(ids, before)
+                before = int(ids[-1]), int(turn[-1])
+                with np.errstate(over="ignore"):
+                    found = encoder.encode(texts[part], ids.astype(np.uint64) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 for text, pieces in zip(texts[part], found):
                     data = encoder.decode(pieces)
                     if data != (text or "").encode("utf-8", "surrogatepass"):

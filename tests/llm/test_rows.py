@@ -157,7 +157,8 @@ def test_mix(docs, no_docs, spark):
         assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 1
         assert max(r.copies for r in own) <= 3
     assert mixed(table, word_count(table["text"]), F.array("source")).count() == sum(r.copies for r in found)
-    assert mix_rows(docs, word_count(docs["text"]), F.array("source")).count() == len(ROWS)
+    every = mix_rows(docs, word_count(docs["text"]), F.array("source")).collect()
+    assert len(every) == len(ROWS) and max(r.copies for r in every) <= 3
     assert mixed(no_docs, word_count(no_docs["text"]), F.array("source")).count() == 0
 
 

@@ -2,14 +2,16 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from forgeplan.llm import toxicity
 from forgeplan.llm.exact_dedup import rice_decode, rice_encode
-from forgeplan.llm.piece_dropout import PieceEncoder, encode_pieces
+from forgeplan.llm.piece_dropout import PieceEncoder, encode_pieces, turns
 from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.tables import readable
 from forgeplan.llm.token_files import WordTokenizer, Block, encode_block, read_tokens, write_tokens
@@ -96,15 +98,16 @@ def test_long_words_vary_too():
     assert {encoder.decode(p) for p in found} == {b"thinking" * 20}
 
 
-def test_tokenizer_equals_the_library():
+@pytest.mark.parametrize("plain", [False, True])
+def test_tokenizer_equals_the_library(plain):
     from tokenizers import Tokenizer
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    texts = [t or "" for t in TEXTS]
+    library.encode_special_tokens = plain
+    texts = [*(t or "" for t in TEXTS), "in <|endoftext|> between", "at the end<|endoftext|>"]
     with open(path, encoding="utf-8") as file:
-        words = WordTokenizer(file.read())
+        words = WordTokenizer(file.read(), plain=plain)
     for _ in range(2):  # the second time from known words
         for ids, encoded in zip(words.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
             assert ids.tolist() == encoded.ids
@@ -131,7 +134,6 @@ def test_token_files(spark):
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     rows = [(50 - i if i != 4 else None, t) for i, t in enumerate(TEXTS)]
     docs = readable(spark.createDataFrame(rows, "doc_id bigint, text string"))
     folder = fresh_dir(spark, "tokens-test")
@@ -156,6 +158,18 @@ def test_piece_job(spark):
     assert encode_pieces(docs.limit(0), model).count() == 0
 
 
+def test_repeated_documents_are_cut_differently(spark):
+    rows = [(i // 3, "unbelievable tokenization of thinking machines " * 5) for i in range(12)]
+    docs = readable(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1))
+    found = encode_pieces(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
+    assert len({tuple(r.pieces) for r in found}) == 12
+    ids, before, counted = np.array([5, 5, 7, 8, 8, 8, 8, 5]), None, []
+    for part in (ids[:1], ids[1:5], ids[5:6], ids[6:]):
+        counted += (turn := turns(part, before)).tolist()
+        before = int(part[-1]), int(turn[-1])
+    assert counted == [0, 1, 0, 0, 1, 2, 3, 0]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: every third has an insult, every fifth is noise; odd ids are for learning."""
@@ -213,7 +227,21 @@ def test_spaced_and_stretched_words_are_restored(spark):
     docs = readable(spark.createDataFrame([(i, line) for i, line in enumerate(lines * 20)], "doc_id bigint, text string"))
     restorer = Restorer(language_model(count_characters(docs)))
     disguised = ["you are a s t u p i d man", "y o u i d i o t", "a f a t cat", "st" + "u" * 40 + "pid", "f-a-t"]
-    assert restorer.restore_all(disguised) == ["you are a stupid man", "you idiot", "a fat cat", "stupid", "fat"]
+    plain = ["you are a stupid man", "you idiot", "a fat cat", "stupid", "fat"]
+    assert restorer.restore_all(disguised) == plain
+    # a word of a million letters beside a disguised one, and disguised spots inside very long runs
+    long = "abcdefgh" * 125_000
+    begin = time.process_time()
+    assert restorer.restore_all([f"{long} st0pid", f"x22{long}"]) == [f"{long} {restorer.read('st0pid')}", restorer.read("x22") + long]
+    assert time.process_time() - begin < 20
+
+
+def test_long_runs_are_restored_like_short_ones():
+    restorer, draw = Restorer(np.zeros((64, 64, 64), np.float32)), random.Random(4)
+    restorer.read = lambda word: f"[{word}]"
+    for _ in range(3000):
+        run = "".join(draw.choice("aab123$5(") for _ in range(draw.randint(1, 14)))
+        assert restorer.restore_run(run) == toxicity._TOKEN.sub(lambda m: f"[{m[0]}]", run)
 
 
 def test_quality_of_held_out_texts(labelled):
