@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeplan.functions.dates import utc_month
 from forgeplan.functions.versions import is_release_tag, with_version_key
+from forgeplan.operators.ranking import numbered
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -28,10 +29,12 @@ def release_tags(repo_tags: DataFrame) -> DataFrame:
 
 
 def version_order(tags: DataFrame) -> DataFrame:
-    """Rank each repository's distinct release tags; rank 1 is the greatest in version order."""
-    w = Window.partitionBy("root_url").orderBy(F.col("_k").desc())
+    """Rank each repository's distinct release tags; rank 1 is the greatest in version order.
+
+    A repository with very many tags is ranked by several tasks.
+    """
     keyed = with_version_key(tags.select("root_url", "tag").distinct(), "tag", "_k")
-    return keyed.withColumn("rank", F.row_number().over(w).cast("bigint")).drop("_k")
+    return numbered(keyed, ["root_url"], ["_k"], descending=True).select("root_url", "tag", (F.col("position") + 1).alias("rank"))
 
 
 def latest_release(repo_tags: DataFrame) -> DataFrame:

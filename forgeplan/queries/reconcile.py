@@ -14,7 +14,8 @@ from forgeplan.operators.mounts import mount_check, require_mounts
 from forgeplan.plans import reconcile as R
 from forgeplan.plans.docs import DocPlan
 from forgeplan.plans.incremental import compare_changes, update_changes
-from forgeplan.session import checkpoint_root, fresh_dir, materialize
+from forgeplan.plans.restore import judge_lost_links, with_restored
+from forgeplan.session import checkpoint_root, fresh_dir, materialize, step
 from forgeplan.sinks import snapshots as S
 from forgeplan.sources.tables import Tables
 
@@ -104,6 +105,32 @@ def link_decision_log(spark: SparkSession, root: str) -> DataFrame:
     return S.log_run(spark, lambda: decision_log(Tables(spark, root)), f"{checkpoint_root(spark)}/forgeplan/decision-log", run)
 
 
+def restore_lost_links(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the links that are gone since last night; good ones return in a new snapshot."""
+    t = Tables(spark, root)
+    out = fresh_dir(spark, "restore")
+    judged = materialize(judge_lost_links(t, t.repo_links_prior, t.repo_links), f"{out}/judged")
+    materialize(with_restored(t.repo_links_prior, t.repo_links, judged), f"{out}/repo_links")
+    return judged
+
+
+def nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    """The night's work on links and documentation, and what the link changes do to the documentation."""
+    return run_night(Tables(spark, root), fresh_dir(spark, "night"))
+
+
+def run_night(t: Tables, out: str) -> DataFrame:
+    """Reconcile both forges, then plan the documentation on the new links, in steps below ``out``.
+
+    Returns each identifier's documentation status before and after, with the new plan's project,
+    repository and tag. A rerun after a stop resumes at the first unfinished step.
+    """
+    links = run_both(t, f"{out}/links")
+    plan = step(t.spark, f"{out}/plan", lambda: DocPlan(t.with_table("repo_links", links)).plan.distinct())
+    before = DocPlan(t).plan.select("identifier", F.col("status").alias("status_before")).distinct()
+    return before.join(plan, "identifier", "full").select("identifier", "project_id", "root_url", "tag", "status_before", "status")
+
+
 def link_changes_since_last_night(spark: SparkSession, root: str) -> DataFrame:
     """Planned link changes that came or went with the links edited since last night, for both forges."""
     t = Tables(spark, root)

@@ -9,6 +9,8 @@ assembled into one statement per job.
 
 from __future__ import annotations
 
+import re
+
 ALLOWED_ROLE_KEYS = "('ответственный', 'менеджер', 'major', 'manager', 'responsible')"
 HASHED_BASE = "/var/forge/repositories"
 NAMED_BASE = "/srv/named"
@@ -236,6 +238,12 @@ PLAN = """plan AS (
 
 DOC_CTES = (MARKERS, TARGETS, PRIMARY, RELEASES, RANKED, LATEST, STALE, ORPHANS, PLAN)
 
+# The same plan over the links that the night leaves in table l2.
+DOC_CTES_AFTER = tuple(
+    re.sub(r"\b(targets|primary_t|stale|orphans|plan)\b", r"\1_after", cte).replace("FROM repo_links", "FROM l2")
+    for cte in (TARGETS, PRIMARY, STALE, ORPHANS, PLAN)
+)
+
 FIRST_RELEASE = f"""firsts AS (
   SELECT root_url, tag, min(tagged_at) AS released_at FROM repo_tags WHERE {RELEASE} GROUP BY root_url, tag)"""
 
@@ -284,6 +292,25 @@ FROM repo_links WHERE type IN ('Git', 'Repository::Git', 'Mercurial', 'Repositor
         *changes_hashed("h_", "repo_links"), applied("l1", "repo_links", "h_changes"),
         *changes_named("n_", "l1"), applied("l2", "l1", "n_changes"), recursive=True,
     ) + f"SELECT {SNAPSHOT_COLUMNS}, identifier, created_on FROM l2",
+    "nightly_run": with_(
+        DIRS, *HASHED_BASE_CTES, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, CANDS_NAMED, RESOLVABLE_NAMED,
+        *changes_hashed("h_", "repo_links"), applied("l1", "repo_links", "h_changes"),
+        *changes_named("n_", "l1"), applied("l2", "l1", "n_changes"), *DOC_CTES, *DOC_CTES_AFTER, recursive=True,
+    ) + """SELECT coalesce(a.identifier, b.identifier) AS identifier, a.project_id, a.root_url, a.tag, b.status AS status_before, a.status
+FROM plan b FULL JOIN plan_after a ON a.identifier = b.identifier""",
+    "restore_lost_links": with_(
+        DIRS, HASHED_PATHS, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, RESOLVABLE_NAMED,
+        broken("bg", "repo_links_prior", ("Git", "Repository::Git"), ""), broken("bh", "repo_links_prior", ("Mercurial", "Repository::Mercurial"), "/.hg"),
+        mismatched("mh", "repo_links_prior", "hashed_paths", "repo_name"), mismatched("mn", "repo_links_prior", "resolvable_named", "name"),
+    ) + """SELECT DISTINCT p.id AS link_id, p.project_id,
+       CASE WHEN p.project_id IS NULL OR p.project_id NOT IN (SELECT id FROM projects) THEN 'no_project'
+            WHEN EXISTS (SELECT 1 FROM repo_links l
+              WHERE (p.url <> '' AND (lower(l.url) = lower(p.url) OR lower(l.root_url) = lower(p.url)))
+                 OR (p.root_url <> '' AND (lower(l.url) = lower(p.root_url) OR lower(l.root_url) = lower(p.root_url)))) THEN 'linked_again'
+            WHEN p.id IN (SELECT id FROM bg) OR p.id IN (SELECT id FROM bh) THEN 'broken'
+            WHEN p.id IN (SELECT id FROM mh) OR p.id IN (SELECT id FROM mn) THEN 'mismatched'
+            ELSE 'restored' END AS outcome
+FROM repo_links_prior p WHERE p.id NOT IN (SELECT id FROM repo_links)""",
     "link_changes_since_last_night": with_(
         DIRS, *HASHED_BASE_CTES, NAMED_PATHS, OWNER_NAMED, MATCH_NAMED, CANDS_NAMED, RESOLVABLE_NAMED,
         *changes_hashed("h0_", "repo_links_prior"), *changes_hashed("h1_", "repo_links"),

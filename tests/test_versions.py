@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forgeplan.operators.releases import version_order
 from forgeplan.functions.versions import is_release_tag, version_key
 
 EXAMPLE_ORDER = [
@@ -99,3 +100,14 @@ def test_release_pattern(spark):
     df = spark.createDataFrame([(k,) for k in cases], "tag string")
     got = {r.tag: r.ok for r in df.select("tag", is_release_tag(F.col("tag")).alias("ok")).collect()}
     assert got == cases
+
+
+def test_a_repository_is_ranked_by_several_tasks(spark):
+    tags = [(url, f"{i}.{i % 7}.0") for url, n in (("/r/hot", 3000), ("/r/b", 2), (None, 3)) for i in range(n)]
+    rows = spark.createDataFrame(tags, "root_url string, tag string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = version_order(rows)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranks = {(r.root_url, r.tag): r["rank"] for r in found.collect()}
+    size = {"/r/hot": 3000, "/r/b": 2, None: 3}
+    assert ranks == {(url, tag): size[url] - int(tag.split(".")[0]) for url, tag in tags}
