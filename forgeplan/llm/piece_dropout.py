@@ -342,10 +342,11 @@ def turns(ids: np.ndarray, before: tuple[int, int] | None) -> np.ndarray:
 _encoders: dict[tuple, PieceEncoder] = {}  # kept while a Python worker lives
 
 
-def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0, most_words: int = 200_000) -> DataFrame:
     """Encode every text of ``docs`` (``doc_id``, ``text``) and check that it decodes.
 
-    ``model_file`` is read here and sent to the tasks. A NULL or empty text has no pieces.
+    ``model_file`` is read here and sent to the tasks. A NULL or empty text has no pieces. Fewer
+    ``most_words`` take less memory and some more time, for the same pieces.
     The choice depends on ``seed``, ``doc_id`` and how many rows with that id stand right before, so
     the repetitions of a document are cut in different ways. A text that does not decode to itself
     stops the job.
@@ -356,9 +357,9 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
         model = file.read()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = (zlib.crc32(model), rate, seed)
+        key = (zlib.crc32(model), rate, seed, most_words)
         if key not in _encoders:
-            _encoders[key] = PieceEncoder(model, rate, seed)
+            _encoders[key] = PieceEncoder(model, rate, seed, most_words)
         encoder, before = _encoders[key], None
         for batch in batches:
             texts = batch["text"].tolist()
