@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of every document, cut in varied ways."""
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The pieces of every document; repetitions of a document are cut in different ways."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(docs, model, most_words=100_000)  # the stages before leave less memory free
 
 
 STAGES = [
