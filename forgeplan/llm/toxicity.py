@@ -37,8 +37,9 @@ _SIGNS = re.escape("".join(READINGS))
 _TOKEN = re.compile(rf"[^\W_{_SIGNS}]*(?:[{_SIGNS}]+[^\W_{_SIGNS}]+)+[0-9]*|[^\W\d_]+[0-9]+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _SPACED = re.compile(rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ .*_-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])")
 # A search from every letter of a long run takes quadratic time, so there only what follows a spot is searched.
-_RUN = re.compile(rf"(?:[^\W_]|[{_SIGNS}])+")
-_LONG_RUN = re.compile(rf"(?:[^\W_]|[{_SIGNS}]){{200}}")
+# The two classes must not overlap: a digit that fits both would double the ways to fail.
+_SOLID = rf"(?:[^\W_]|[{re.escape(''.join(c for c in READINGS if not c.isalnum()))}])"
+_RUN, _LONG_RUN = re.compile(f"{_SOLID}+"), re.compile(f"{_SOLID}{{200}}")
 _SPOT = re.compile(rf"[{_SIGNS}][^\W_{_SIGNS}]|[^\W\d_][0-9]|([^\W\d_])\1\1")
 
 

@@ -239,6 +239,9 @@ def test_spaced_and_stretched_words_are_restored(spark):
 def test_long_runs_are_restored_like_short_ones():
     restorer, draw = Restorer(np.zeros((64, 64, 64), np.float32)), random.Random(4)
     restorer.read = lambda word: f"[{word}]"
+    begin = time.process_time()
+    assert restorer.restore("0134578913457890134578 " * 200 + "5" * 199)[:5] == "01345"
+    assert time.process_time() - begin < 5
     for _ in range(3000):
         run = "".join(draw.choice("aab123$5(") for _ in range(draw.randint(1, 14)))
         assert restorer.restore_run(run) == toxicity._TOKEN.sub(lambda m: f"[{m[0]}]", run)
