@@ -41,18 +41,24 @@ def render_links_and_breaks(text: Column) -> Column:
 
 
 def set_keys(text: Column, settings: Sequence[tuple[str, Column | str]]) -> Column:
-    """Every line starting with key K (exact case, column one) becomes 'K = V'; rules apply in
-    order, one pass over the lines per rule (as a chain of sed substitutions); absent keys
-    are not added."""
+    """Every line starting with key K (exact case, column one) becomes 'K = V'; absent keys are
+    not added.
 
-    def rule(key: str, replacement: Column):
-        return lambda line: F.when(line.startswith(key), replacement).otherwise(line)
+    All keys are looked for in one pass over the lines. Keys hold no blanks. Where one key begins
+    another, the shorter one counts for both, and of equal keys the last one: that is what
+    applying the settings one after the other gives.
+    """
+    values = {key: value if isinstance(value, Column) else F.lit(value) for key, value in settings}
+    if not values:
+        return text
+    keys = sorted(values, key=len)
+    known = "^(?:" + "|".join(java_quote(key) for key in keys) + ")"
+    new_lines = F.create_map(*[part for key in keys for part in (F.lit(key), F.concat(F.lit(f"{key} = "), values[key]))])
 
-    parts = lines(text)
-    for key, value in settings:
-        v = value if isinstance(value, Column) else F.lit(value)
-        parts = F.transform(parts, rule(key, F.concat(F.lit(f"{key} = "), v)))
-    return unlines(parts)
+    def rewritten(line: Column) -> Column:
+        return F.coalesce(F.try_element_at(new_lines, F.regexp_extract(line, known, 0)), line)
+
+    return unlines(F.transform(lines(text), rewritten))
 
 
 def _java_replacement(text: str) -> str:
@@ -86,7 +92,7 @@ def strip_blocks(text: Column, start: str, end: str) -> Column:
 def insert_after_marker(text: Column, fragment: Column, marker: str) -> Column:
     """After every line containing ``marker`` insert ``fragment`` (which ends with '\n') as
     the following lines; NULL ``fragment`` leaves the text unchanged."""
-    body = F.regexp_replace(fragment, "\n$", "")
+    body = F.regexp_replace(fragment, r"\n\z", "")
     parts = lines(text)
     injected = unlines(F.transform(parts, lambda l: F.when(l.contains(marker), F.concat(l, F.lit("\n"), body)).otherwise(l)))
     last_marked = F.element_at(parts, -1).contains(marker)

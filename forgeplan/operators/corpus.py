@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeplan.functions.encoding import DEFAULT_FALLBACKS, decoded
@@ -181,12 +181,16 @@ def rewrite_doxyfiles(texts: DataFrame, projects: DataFrame) -> DataFrame:
     return doxy.select("identifier", set_keys(F.col("text"), settings).alias("text"))
 
 
-def patch_stylesheets(texts: DataFrame) -> DataFrame:
-    sheets = texts.filter(F.col("rel_path").endswith(".css") & F.col("text").isNotNull())
-    text = replace_whole_line(F.col("text"), *CSS_SELECTOR_LINE)
+def patched_stylesheet(text: Column) -> Column:
+    text = replace_whole_line(text, *CSS_SELECTOR_LINE)
     for start, end in CSS_BLOCKS:
         text = strip_blocks(text, start, end)
-    return sheets.select("identifier", "rel_path", text.alias("text"))
+    return text
+
+
+def patch_stylesheets(texts: DataFrame) -> DataFrame:
+    sheets = texts.filter(F.col("rel_path").endswith(".css") & F.col("text").isNotNull())
+    return sheets.select("identifier", "rel_path", patched_stylesheet(F.col("text")).alias("text"))
 
 
 def patch_latex(texts: DataFrame) -> DataFrame:
@@ -200,13 +204,27 @@ def patch_latex(texts: DataFrame) -> DataFrame:
     return makefiles.unionByName(documents)
 
 
+def readme_fragments(rendered: DataFrame) -> DataFrame:
+    """(identifier, _frag): each tree's rendered README, ending with a line feed."""
+    html = F.col("html")
+    return rendered.select("identifier", F.when(html.endswith("\n"), html).otherwise(F.concat(html, F.lit("\n"))).alias("_frag"))
+
+
+def title_folders(files: DataFrame) -> DataFrame:
+    """(identifier, _folder): the folder of each tree's title page, '' or ending with '/'.
+
+    The title page is the 'index.html' nearest to the tree's root, then the first by name.
+    Trees without one are absent. ``files`` holds the visible files.
+    """
+    page = F.col("rel_path")
+    nearest = F.struct(F.size(F.split(page, "/")).alias("depth"), page.alias("page"))
+    titles = files.filter((page == "index.html") | page.endswith("/index.html")).groupBy("identifier").agg(F.min(nearest).alias("_t"))
+    return titles.select("identifier", F.regexp_replace("_t.page", r"index\.html\z", "").alias("_folder"))
+
+
 def inject_fragments(texts: DataFrame, rendered: DataFrame, marker: str = CONTENTS_MARKER) -> DataFrame:
     """Each 'index.html' page with its tree's README fragment after every marker line."""
     pages = texts.filter(F.col("rel_path").endswith("index.html") & F.col("text").isNotNull())
-    fragments = rendered.select(
-        "identifier",
-        F.when(F.col("html").endswith("\n"), F.col("html")).otherwise(F.concat(F.col("html"), F.lit("\n"))).alias("_frag"),
-    )
-    return pages.join(fragments, "identifier", "left").select(
+    return pages.join(readme_fragments(rendered), "identifier", "left").select(
         "identifier", "rel_path", insert_after_marker(F.col("text"), F.col("_frag"), marker).alias("html")
     )

@@ -199,3 +199,15 @@ def replayed_builds(primary: DataFrame, repo_tags: DataFrame) -> DataFrame:
     return built.join(targets, "root_url").groupBy("day").agg(
         F.sum("_n").alias("n_builds"), F.coalesce(F.sum(F.when(F.col("_before").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_first")
     )
+
+
+def outdated_by_moves(moved: DataFrame, plan: DataFrame, fs_entries: DataFrame, root: str = DOC_ROOT) -> DataFrame:
+    """``moved`` release tags with ``outdated``: the documentation that was built from the tag
+    before it moved, although its marker looks current. Identifiers ascend; none gives an empty list."""
+    built = fs_entries.filter((F.col("kind") == "file") & F.col("path").startswith(root + "/") & F.col("path").endswith("/tag"))
+    built = built.groupBy("path").agg(F.min("modified_at").alias("_built"))
+    current = plan.filter(F.col("status") == "up_to_date").select("root_url", "tag", "identifier")
+    current = current.withColumn("path", F.concat(F.lit(root + "/"), F.col("identifier"), F.lit("/tag"))).join(built, "path")
+    hit = moved.select("root_url", "tag", "moved_at").join(current, ["root_url", "tag"]).filter("_built < moved_at")
+    names = hit.groupBy("root_url", "tag").agg(F.array_sort(F.collect_set("identifier")).alias("outdated"))
+    return moved.join(names, ["root_url", "tag"], "left").withColumn("outdated", F.coalesce("outdated", F.array().cast("array<string>")))

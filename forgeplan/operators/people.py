@@ -36,3 +36,21 @@ def person_accounts(tracker_users: DataFrame, email_addresses: DataFrame, forge_
     )
     sizes = people.groupBy("person").agg(F.count(F.lit(1)).alias("n_accounts"))
     return people.join(sizes, "person").select("system", "account_id", "person", "n_accounts")
+
+
+def single_person_projects(projects: DataFrame, links: DataFrame, tracker_users: DataFrame, authorized: DataFrame, persons: DataFrame) -> DataFrame:
+    """Projects whose keepers all are accounts of one person, with the keepers' ids and the number of links.
+
+    A keeper is an active user account with an allowed role in the project. Persons are compared
+    by their smallest and greatest name first, so that ids are gathered only for the projects found.
+    """
+    active = tracker_users.filter("type = 'User' AND status = 1").select(F.col("id").alias("user_id"))
+    named = persons.filter(F.col("system") == TRACKER).select(F.col("account_id").alias("user_id"), "person")
+    keepers = authorized.join(active, "user_id", "left_semi").join(named, "user_id")
+    alone = keepers.groupBy("project_id").agg(F.min("person").alias("person"), F.max("person").alias("_last")).filter("person = _last").drop("_last")
+    ids = keepers.join(alone, ["project_id", "person"]).groupBy("project_id", "person").agg(F.array_sort(F.collect_set("user_id")).alias("user_ids"))
+    held = links.groupBy("project_id").agg(F.countDistinct("id").alias("n_links"))
+    found = projects.select(F.col("id").alias("project_id"), "identifier").distinct().join(ids, "project_id")
+    return found.join(held, "project_id", "left").select(
+        "project_id", "identifier", "person", "user_ids", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")
+    )

@@ -148,3 +148,27 @@ def approx_monthly_active_repos(repo_tags: DataFrame, rsd: float = 0.01) -> Data
     return release_rows(repo_tags).groupBy(utc_month(F.col("tagged_at")).alias("month")).agg(
         F.approx_count_distinct("root_url", rsd).cast("double").alias("n_repos_est")
     )
+
+
+def moved_releases(repo_tags: DataFrame) -> DataFrame:
+    """Release tags that were pointed at another commit: how many commits, the first and the last
+    one, and since when all listings name the last one (``moved_at``).
+
+    Listings count in the order of time, then commit. Each tag is reduced to one row per commit
+    before its commits meet; only moved tags are looked up in the listings again.
+    """
+    listings = release_rows(repo_tags)
+    tag = ["root_url", "tag"]
+    commits = listings.groupBy(*tag, "commit_id").agg(F.min("listed_at").alias("_from"), F.max("listed_at").alias("_to"))
+    moved = commits.groupBy(*tag).agg(
+        F.count(F.lit(1)).alias("n_commits"),
+        F.min(F.struct("_from", "commit_id")).getField("commit_id").alias("first_commit"),
+        F.max(F.struct("_to", "commit_id")).getField("commit_id").alias("last_commit"),
+    ).filter("n_commits > 1")
+    others = commits.join(moved, tag).filter("commit_id != last_commit").groupBy(*tag, "n_commits", "first_commit", "last_commit").agg(
+        F.max(F.struct("_to", "commit_id")).alias("_other")
+    )
+    later = F.struct(F.col("listed_at").alias("_to"), "commit_id") > F.col("_other")
+    return listings.join(others, tag).filter(later).groupBy(*tag, "n_commits", "first_commit", "last_commit").agg(
+        F.min("listed_at").alias("moved_at")
+    )

@@ -34,22 +34,16 @@ def store_rows(fs_entries: DataFrame, doc_root: str = docs.DOC_ROOT) -> DataFram
 def published_pages(trees: TreeInputs) -> DataFrame:
     """(identifier, rel_path, size, text) of every file that each tree publishes.
 
-    That is the whole folder of the tree's title page (the 'index.html' nearest to the root,
-    then the first by name), so the page lands at the top; pages get the README and style
-    sheets are patched. LaTeX sources stay out, other files are kept as they are (``text`` is
+    That is the whole folder of the tree's title page, so the page lands at the top; pages get
+    the README and style sheets are patched. Other files are kept as they are (``text`` is
     NULL if they are no text). A tree without a title page publishes nothing.
     """
     page = F.col("rel_path")
-    titles = trees.texts.filter((page == "index.html") | page.endswith("/index.html"))
-    nearest = F.struct(F.size(F.split(page, "/")).alias("depth"), page.alias("page"))
-    folders = titles.groupBy("identifier").agg(F.min(nearest).alias("_t")).select(
-        "identifier", F.regexp_replace("_t.page", r"index\.html\z", "").alias("_folder")
-    )
+    folders = corpus.title_folders(trees.texts)
     patched = trees.pages().select("identifier", "rel_path", F.col("html").alias("_new")).unionByName(
         corpus.patch_stylesheets(trees.texts).withColumnRenamed("text", "_new")
     )
-    latex = F.concat(F.lit("/"), page).contains("/latex/") | page.endswith(".tex")
-    files = trees.texts.join(folders, "identifier").filter(page.startswith(F.col("_folder")) & ~latex)
+    files = trees.texts.join(folders, "identifier").filter(page.startswith(F.col("_folder")))
     text = F.coalesce("_new", "text")
     return files.join(patched, ["identifier", "rel_path"], "left").select(
         "identifier",
@@ -75,14 +69,12 @@ def store_manifest(
     """(path, origin) of every file the store must hold after a refresh, and the builds that
     have no documentation to publish, whose old files stay.
 
-    A build's documentation is the whole folder of its first title page by name.
+    A build's documentation is the whole folder of its title page, as ``published_pages`` takes it.
     """
     root = doc_root.rstrip("/")
     files = corpus.visible_files(source_files.join(builds.select("identifier"), "identifier", "left_semi"))
     page = F.col("rel_path")
-    titles = files.filter((page == "index.html") | page.endswith("/index.html")).groupBy("identifier").agg(
-        F.regexp_replace(F.min("rel_path"), r"index\.html\z", "").alias("_folder")
-    )
+    titles = corpus.title_folders(files)
     html = files.join(titles, "identifier").filter(page.startswith(F.col("_folder"))).select(
         "identifier", F.concat(F.lit("html/"), F.substring(page, F.length("_folder") + 1, F.length(page))).alias("file")
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.operators import corpus as C
+from forgeplan.operators.search import word_index, write_index
 from forgeplan.plans.docs import TreeInputs
+from forgeplan.session import fresh_dir
 from forgeplan.sources.tables import Tables
 
 
@@ -69,3 +71,8 @@ def strip_css_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def inject_readme_fragment(spark: SparkSession, root: str) -> DataFrame:
     return _trees(spark, root).pages()
+
+
+def doc_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The word index over all release trees, written in the order of its words."""
+    return write_index(word_index(_trees(spark, root).texts), fresh_dir(spark, "word-index"))

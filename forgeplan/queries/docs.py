@@ -136,3 +136,9 @@ def replay_nightly_doc_builds(spark: SparkSession, root: str) -> DataFrame:
     """Documentation builds that each night of the tag history would have run."""
     t = Tables(spark, root)
     return D.replayed_builds(D.primary_doc_target(D.doc_targets(t.repo_links, t.projects, t.enabled_modules)), t.repo_tags)
+
+
+def moved_release_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Releases whose tag was moved to another commit, and the documentation this outdates."""
+    p = DocPlan(Tables(spark, root))
+    return D.outdated_by_moves(REL.moved_releases(p.t.repo_tags), p.plan, p.t.fs_entries)

@@ -253,6 +253,19 @@ OWNED_REPOS = """owned_repos AS (
 accounts AS (SELECT 'hashed' AS forge, * FROM owner_hashed UNION ALL SELECT 'named', * FROM owner_named),
 matches AS (SELECT 'hashed' AS forge, * FROM match_hashed UNION ALL SELECT 'named', * FROM match_named)"""
 
+PERSONS = """accounts AS (
+  SELECT 'tracker' AS system, id AS account_id FROM tracker_users UNION SELECT forge, user_id FROM forge_users),
+held AS (
+  SELECT 'tracker:' || u.id AS a, lower(e.address) AS email FROM tracker_users u JOIN email_addresses e ON e.user_id = u.id
+  UNION SELECT forge || ':' || user_id, lower(email) FROM forge_users),
+near AS (SELECT DISTINCT x.a, y.a AS b FROM held x JOIN held y ON x.email = y.email AND x.email <> ''),
+reached AS (
+  SELECT system || ':' || account_id AS a, system || ':' || account_id AS b FROM accounts
+  UNION SELECT r.a, n.b FROM reached r JOIN near n ON n.a = r.b),
+persons AS (
+  SELECT system, account_id, min(b) AS person, count(DISTINCT b) AS n_accounts
+  FROM accounts JOIN reached ON a = system || ':' || account_id GROUP BY system, account_id)"""
+
 ORACLES: dict[str, str] = {
     "hashed_repo_paths": with_(HASHED_PATHS) + "SELECT repo_id, repo_name, path, type FROM hashed_paths",
     "named_repo_paths": with_(NAMED_PATHS) + "SELECT repo_id, repo_name, path, name, type FROM named_paths",
@@ -514,17 +527,24 @@ FROM moved GROUP BY ALL""",
        CASE WHEN EXISTS (SELECT 1 FROM held g WHERE g.id = h.id AND g.user_id IS NOT NULL) THEN 'no_role' ELSE 'no_account' END AS reason
 FROM held h
 WHERE NOT EXISTS (SELECT 1 FROM held g JOIN authorized x ON x.user_id = g.user_id AND x.project_id = g.project_id WHERE g.id = h.id)""",
-    "person_accounts": """WITH RECURSIVE accounts AS (
-  SELECT 'tracker' AS system, id AS account_id FROM tracker_users UNION SELECT forge, user_id FROM forge_users),
-held AS (
-  SELECT 'tracker:' || u.id AS a, lower(e.address) AS email FROM tracker_users u JOIN email_addresses e ON e.user_id = u.id
-  UNION SELECT forge || ':' || user_id, lower(email) FROM forge_users),
-near AS (SELECT DISTINCT x.a, y.a AS b FROM held x JOIN held y ON x.email = y.email AND x.email <> ''),
-reached AS (
-  SELECT system || ':' || account_id AS a, system || ':' || account_id AS b FROM accounts
-  UNION SELECT r.a, n.b FROM reached r JOIN near n ON n.a = r.b)
-SELECT system, account_id, min(b) AS person, count(DISTINCT b) AS n_accounts
-FROM accounts JOIN reached ON a = system || ':' || account_id GROUP BY system, account_id""",
+    "moved_release_tags": with_(*DOC_CTES, f"""listings AS (
+  SELECT DISTINCT root_url, tag, commit_id, listed_at FROM repo_tags WHERE {RELEASE})""", """ends AS (
+  SELECT root_url, tag, count(DISTINCT commit_id) AS n_commits, arg_min(commit_id, (listed_at, commit_id)) AS first_commit,
+         arg_max(commit_id, (listed_at, commit_id)) AS last_commit
+  FROM listings GROUP BY root_url, tag HAVING count(DISTINCT commit_id) > 1)""", """moves AS (
+  SELECT e.*, (SELECT min(l.listed_at) FROM listings l WHERE l.root_url = e.root_url AND l.tag = e.tag AND NOT EXISTS (
+    SELECT 1 FROM listings o WHERE o.root_url = e.root_url AND o.tag = e.tag AND o.commit_id <> e.last_commit
+      AND (o.listed_at > l.listed_at OR (o.listed_at = l.listed_at AND o.commit_id >= l.commit_id)))) AS moved_at
+  FROM ends e)""") + f"""SELECT m.*, coalesce((SELECT list_sort(list(DISTINCT p.identifier)) FROM plan p JOIN fs_entries f
+    ON f.path = '{DOC_ROOT}/' || p.identifier || '/tag' AND f.kind = 'file'
+  WHERE p.status = 'up_to_date' AND p.root_url = m.root_url AND p.tag = m.tag AND f.modified_at < m.moved_at), []) AS outdated
+FROM moves m""",
+    "person_accounts": with_(PERSONS, recursive=True) + "SELECT * FROM persons",
+    "single_person_projects": with_(AUTHORIZED, PERSONS, """keepers AS (
+  SELECT DISTINCT a.project_id, a.user_id, p.person FROM authorized a JOIN tracker_users u ON u.id = a.user_id AND u.type = 'User' AND u.status = 1
+  JOIN persons p ON p.system = 'tracker' AND p.account_id = u.id)""", recursive=True) + """SELECT p.id AS project_id, p.identifier, min(k.person) AS person, list_sort(list(DISTINCT k.user_id)) AS user_ids,
+       (SELECT count(DISTINCT l.id) FROM repo_links l WHERE l.project_id = p.id) AS n_links
+FROM projects p JOIN keepers k ON k.project_id = p.id GROUP BY p.id, p.identifier HAVING count(DISTINCT k.person) = 1""",
     "doc_blockers": with_(DIRS, *DOC_CTES) + f"""SELECT p.id AS project_id, p.identifier,
        CASE WHEN s.project_id IS NULL THEN 'no_link'
             WHEN s.type NOT IN ('Git', 'Repository::Git', 'Mercurial', 'Repository::Mercurial') THEN 'wrong_type'
@@ -543,7 +563,7 @@ FROM plan p JOIN repo_tags t ON t.root_url = p.root_url AND t.tag = p.tag WHERE
     "doc_store_manifest": with_(*DOC_CTES, """shown AS (
   SELECT DISTINCT identifier, rel_path FROM source_files
   WHERE NOT contains('/' || rel_path, '/.') AND identifier IN (SELECT identifier FROM plan WHERE status = 'build'))""", """titles AS (
-  SELECT identifier, regexp_replace(min(rel_path), 'index\\.html$', '') AS folder FROM shown
+  SELECT identifier, regexp_replace(arg_min(rel_path, (len(string_split(rel_path, '/')), rel_path)), 'index\\.html$', '') AS folder FROM shown
   WHERE '/' || rel_path LIKE '%/index.html' GROUP BY identifier)""") + f"""SELECT '{DOC_ROOT}/' || s.identifier || '/html/' || substr(s.rel_path, length(t.folder) + 1) AS path, 'new' AS origin
 FROM shown s JOIN titles t ON t.identifier = s.identifier AND starts_with(s.rel_path, t.folder)
 UNION ALL SELECT '{DOC_ROOT}/' || identifier || '/tag', 'new' FROM titles

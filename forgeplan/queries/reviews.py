@@ -77,3 +77,10 @@ def person_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Tracker and forge accounts grouped by the person who holds them."""
     t = Tables(spark, root)
     return people.person_accounts(t.tracker_users, t.email_addresses, t.forge_users)
+
+
+def single_person_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects that only one person can look after, to find a successor in time."""
+    t = Tables(spark, root)
+    persons = people.person_accounts(t.tracker_users, t.email_addresses, t.forge_users)
+    return people.single_person_projects(t.projects, t.repo_links, t.tracker_users, authorized_members(t.members, t.tracker_roles), persons)

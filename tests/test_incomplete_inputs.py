@@ -88,5 +88,5 @@ def test_the_whole_folder_of_the_title_page_is_published(spark):
     found = {r.path.removeprefix("/var/doc/tracker/"): (r.size, r.text) for r in publish_store(store, pages, builds, none).collect() if r.kind == "file"}
     assert found == {
         "p/tag": (3, "v1\n"), "p/html/index.html": (3, "new"), "p/html/a.css": (3, "old"), "p/html/sub/index.html": (3, "new"),
-        "p/html/logo.png": (7, None), "q/tag": (1, "v0"), "q/html/index.html": (1, "v0"), "q/html/gone.html": (1, "v0"),
+        "p/html/logo.png": (7, None), "p/html/latex/x.html": (3, "old"), "q/tag": (1, "v0"), "q/html/index.html": (1, "v0"), "q/html/gone.html": (1, "v0"),
     }

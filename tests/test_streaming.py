@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch versions, also across a restart with new files."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from forgeplan.functions.dates import utc_date
@@ -38,6 +40,25 @@ def test_latest_and_daily_survive_restart(spark, data_dir, scratch):
     assert rows(again) == rows(want)
 
 
+def test_results_survive_a_fold_into_a_base(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/odd")
+    src, latest, daily = f"{scratch}/src", f"{scratch}/latest", f"{scratch}/daily"
+    for part in (0, 1):
+        feed(t, src, part)
+        found = S.stream_latest_release(spark, src, latest, f"{scratch}/ck1", fold_after=1)
+        S.stream_daily_new_releases(spark, src, daily, f"{scratch}/ck2", fold_after=part + 1)
+    assert rows(found) == rows(REL.latest_release(t.repo_tags))
+    whole = rows(S.daily_release_result(spark, daily))
+    # A stop in the middle of writing a base leaves a folder that readers pass over.
+    REL.latest_release(t.repo_tags).limit(0).write.parquet(f"{latest}/upto=999/attempt=stopped")
+    os.remove(f"{latest}/upto=999/attempt=stopped/_SUCCESS")
+    assert rows(S.latest_release_result(spark, latest)) == rows(found)
+    base, after = S._finished(spark, latest)
+    assert base and not after
+    again = S.stream_daily_new_releases(spark, src, daily, f"{scratch}/ck2", fold_after=1)
+    assert rows(again) == whole
+
+
 def test_build_queue_matches_plan(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     src = f"{scratch}/src"

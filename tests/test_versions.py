@@ -111,3 +111,26 @@ def test_a_repository_is_ranked_by_several_tasks(spark):
     ranks = {(r.root_url, r.tag): r["rank"] for r in found.collect()}
     size = {"/r/hot": 3000, "/r/b": 2, None: 3}
     assert ranks == {(url, tag): size[url] - int(tag.split(".")[0]) for url, tag in tags}
+
+
+def test_moved_tags_and_the_documentation_they_outdate(spark):
+    from datetime import datetime
+
+    from forgeplan.operators.docs import outdated_by_moves
+    from forgeplan.operators.releases import moved_releases
+    from forgeplan.schemas import FS_ENTRIES, REPO_TAGS
+
+    def day(n):
+        return datetime(2030, 1, n)
+
+    # made-up commits: 'r' moves on day 3 and is listed again, 's' moves away and back, 't' stays
+    listings = [("r", "a", 1), ("r", "b", 3), ("r", "b", 9), ("s", "a", 1), ("s", "b", 2), ("s", "a", 2), ("s", "a", 5), ("t", "a", 1), ("t", "a", 8)]
+    tags = spark.createDataFrame([(url, "v1.0.0", commit, day(1), day(n)) for url, commit, n in listings * 2], REPO_TAGS)
+    moved = moved_releases(tags)
+    plan = [("z", "r", "up_to_date"), ("b", "r", "up_to_date"), ("late", "r", "up_to_date"), ("due", "r", "build"), ("t", "t", "up_to_date")]
+    plan = spark.createDataFrame([(i, url, "v1.0.0", status) for i, url, status in plan], "identifier string, root_url string, tag string, status string")
+    store = [(f"/var/doc/tracker/{i}/tag", "file", 7, day(4 if i == "late" else 2), "v1.0.0") for i in ("z", "b", "late", "due", "t")]
+    found = outdated_by_moves(moved, plan, spark.createDataFrame(store, FS_ENTRIES))
+    assert {r.root_url: (r.n_commits, r.first_commit, r.last_commit, r.moved_at, r.outdated) for r in found.collect()} == {
+        "r": (2, "a", "b", day(3), ["b", "z"]), "s": (2, "a", "a", day(5), []),
+    }
