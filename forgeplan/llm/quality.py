@@ -72,7 +72,7 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
         draw = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(SIZE, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         draw = (draw ^ (draw >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         draw = ((draw ^ (draw >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)
-    return (draw > 0.9 * 2**32).astype(np.float32) - (draw < 0.1 * 2**32).astype(np.float32)
+    return (draw > 0.9 * 2**32).astype(np.int8) - (draw < 0.1 * 2**32).astype(np.int8)
 
 
 def frequent_words(docs: DataFrame) -> np.ndarray:
@@ -92,25 +92,27 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 def word_vectors(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """The unit context vector of every form and of ``words``, from all words of all ``docs``.
 
-    Each task sums up pairs of neighbouring forms in a table of fixed size, which then
+    Each task sums up the index vectors near each form in a table of fixed size, which then
     meets the sums of other tasks row by row.
     """
 
     size = FORMS + len(words)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, sums = index_vectors(words), np.zeros((size, SIZE))
+        before = index_vectors(words)
+        after, sums = np.roll(before, 1, axis=1), np.zeros((size, SIZE))
         for texts in (batch["text"].tolist() for batch in batches):
             for part in slices(texts):
                 form, text, word, _ = word_forms(texts[part])
                 form = numbered(form, word, words)
+                near = np.zeros((len(form), SIZE), np.int8)
                 for gap in (1, 2):
-                    near = text[gap:] == text[:-gap]
-                    pairs = form[gap:][near] * size + form[:-gap][near]
-                    pairs, times = np.unique(pairs, return_counts=True)
-                    left, right, times = pairs // size, pairs % size, times[:, None].astype(np.float32)
-                    _add_rows(sums, left, index[right] * times)
-                    _add_rows(sums, right, np.roll(index[left], 1, axis=1) * times)
+                    apart = np.flatnonzero(text[gap:] != text[:-gap])
+                    for own, other in ((near[gap:], before[form[:-gap]]), (near[:-gap], after[form[gap:]])):
+                        other[apart] = 0
+                        own += other
+                for part_of_vector in range(SIZE):
+                    sums[:, part_of_vector] += np.bincount(form, near[:, part_of_vector], size)
         used = np.flatnonzero(np.abs(sums).sum(axis=1))
         yield pd.DataFrame({"form": used, "vector": pd.Series(list(sums[used]), dtype=object)})
 
@@ -123,14 +125,6 @@ def word_vectors(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(length, 1e-9)).astype(np.float32)
 
 
-def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    if len(first):
-        sums[rows[first]] += np.add.reduceat(values[order], first, axis=0)
-
-
 def pool(texts: list[str | None], words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Mean, spread and mean step of each text's word vectors, its share of capitals and log length."""
     form, text, word, capitals = word_forms(texts)
@@ -145,8 +139,8 @@ def pool(texts: list[str | None], words: np.ndarray, vectors: np.ndarray) -> np.
     spread = np.add.reduceat(found * found, first, axis=0) / count - mean**2
     # marks alternate with words in some texts, so a step leads to the next but one
     step = np.zeros_like(found)
-    near = text[2:] == text[:-2]
-    step[2:][near] = np.abs(found[2:][near] - found[:-2][near])
+    np.abs(found[2:] - found[:-2], out=step[2:])
+    step[2:][text[2:] != text[:-2]] = 0
     steps = np.add.reduceat(step, first, axis=0) / count
     shares = np.add.reduceat(np.stack([capitals & 1, capitals >> 1], axis=1), first, axis=0) / count
     out[own] = np.hstack([mean, np.sqrt(np.maximum(spread, 0)), steps, shares, np.log1p(count) / 10])
