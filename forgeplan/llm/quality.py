@@ -75,16 +75,25 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
     return (draw > 0.9 * 2**32).astype(np.int8) - (draw < 0.1 * 2**32).astype(np.int8)
 
 
+def word_hashes(texts: list[str | None]) -> np.ndarray:
+    """The hashes of all words, as ``word_forms`` gives them, without those of digits and marks."""
+    codes, _ = text_codes(texts)
+    kind = kinds()[codes]
+    begin, end = runs_of(kind)
+    letters = kind[begin] == LETTER
+    return run_hashes(lowered()[codes], begin, end, ())[0].astype(np.int64)[letters]
+
+
 def frequent_words(docs: DataFrame) -> np.ndarray:
     """The sorted hashes of the words of ``docs`` that get vectors of their own."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in (batch["text"].tolist() for batch in batches):
             for part in slices(texts):
-                words, times = np.unique(word_forms(texts[part])[2], return_counts=True)
+                words, times = np.unique(word_hashes(texts[part]), return_counts=True)
                 yield pd.DataFrame({"word": words, "times": times})
 
-    counts = docs.select("text").mapInPandas(count, "word bigint, times bigint").where("word != 0")
+    counts = docs.select("text").mapInPandas(count, "word bigint, times bigint")
     often = counts.groupBy("word").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST_TIMES)
     return np.sort(often.orderBy(F.desc("times"), "word").limit(MOST_WORDS).select("word").toPandas()["word"].to_numpy(np.int64))
 
@@ -100,21 +109,23 @@ def word_vectors(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = index_vectors(words)
-        after, sums = np.roll(before, 1, axis=1), np.zeros((size, SIZE))
+        after, sums = np.roll(before, 1, axis=1), np.zeros((SIZE, size))
         for texts in (batch["text"].tolist() for batch in batches):
             for part in slices(texts):
                 form, text, word, _ = word_forms(texts[part])
                 form = numbered(form, word, words)
                 near = np.zeros((len(form), SIZE), np.int8)
+                left, right = before[form], after[form]
                 for gap in (1, 2):
-                    apart = np.flatnonzero(text[gap:] != text[:-gap])
-                    for own, other in ((near[gap:], before[form[:-gap]]), (near[:-gap], after[form[gap:]])):
-                        other[apart] = 0
-                        own += other
-                for part_of_vector in range(SIZE):
-                    sums[:, part_of_vector] += np.bincount(form, near[:, part_of_vector], size)
-        used = np.flatnonzero(np.abs(sums).sum(axis=1))
-        yield pd.DataFrame({"form": used, "vector": pd.Series(list(sums[used]), dtype=object)})
+                    near[gap:] += left[:-gap]
+                    near[:-gap] += right[gap:]
+                    apart = np.flatnonzero(text[gap:] != text[:-gap])  # neighbours from another text
+                    near[apart + gap] -= left[apart]
+                    near[apart] -= right[apart + gap]
+                for total, part_of_vector in zip(sums, near.T):
+                    total += np.bincount(form, part_of_vector, size)
+        used = np.flatnonzero(np.abs(sums).sum(axis=0))
+        yield pd.DataFrame({"form": used, "vector": pd.Series(list(sums.T[used]), dtype=object)})
 
     parts = docs.select("text").mapInPandas(add, "form int, vector array<double>")
     total = parts.groupBy("form").agg(F.array(*[F.sum(F.col("vector")[i]) for i in range(SIZE)]).alias("vector"))
@@ -134,16 +145,18 @@ def pool(texts: list[str | None], words: np.ndarray, vectors: np.ndarray) -> np.
         return out
     first = np.flatnonzero(np.diff(text, prepend=-1))
     own, count = text[first], np.diff(first, append=len(text))[:, None]
-    found = vectors[form]
-    mean = np.add.reduceat(found, first, axis=0) / count
-    spread = np.add.reduceat(found * found, first, axis=0) / count - mean**2
-    # marks alternate with words in some texts, so a step leads to the next but one
-    step = np.zeros_like(found)
-    np.abs(found[2:] - found[:-2], out=step[2:])
-    step[2:][text[2:] != text[:-2]] = 0
-    steps = np.add.reduceat(step, first, axis=0) / count
+    sums = np.empty((len(first), 3, SIZE), np.float32)
+    for total, start, length in zip(sums, first.tolist(), count[:, 0].tolist()):
+        found = vectors[form[start : start + length]]
+        # marks alternate with words in some texts, so a step leads to the next but one
+        step = found[2:] - found[:-2]
+        found.sum(axis=0, out=total[0])
+        np.abs(step, out=step).sum(axis=0, out=total[2])
+        np.square(found, out=found).sum(axis=0, out=total[1])
+    mean, squares, steps = (sums[:, i] / count for i in range(3))
+    spread = np.sqrt(np.maximum(squares - mean**2, 0))
     shares = np.add.reduceat(np.stack([capitals & 1, capitals >> 1], axis=1), first, axis=0) / count
-    out[own] = np.hstack([mean, np.sqrt(np.maximum(spread, 0)), steps, shares, np.log1p(count) / 10])
+    out[own] = np.hstack([mean, spread, steps, shares, np.log1p(count) / 10])
     return out
 
 
