@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain, islice
@@ -36,7 +37,8 @@ def text_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def slices(texts: list[str | None], most: int = 1 << 20) -> Iterator[slice]:
     """Consecutive slices of up to ``most`` characters; a longer text is a slice of its own.
 
-    They bound the memory of a scan, whatever the lengths of the texts.
+    They bound the memory of a scan, whatever the lengths of the texts. After the last one, freed
+    memory goes back to the system, as a worker lives on and others need that memory.
     """
     start = size = 0
     for i, text in enumerate(texts):
@@ -47,6 +49,14 @@ def slices(texts: list[str | None], most: int = 1 << 20) -> Iterator[slice]:
         size += length
     if start < len(texts):
         yield slice(start, len(texts))
+    if trim := _trim():
+        trim(0)
+
+
+@cache
+def _trim():
+    """The C library's function that returns freed memory, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 class Numbering(dict):
