@@ -363,7 +363,7 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
         encoder, before = _encoders[key], None
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in slices(texts, 1 << 18):
+            for part in slices(texts, 1 << 19):
                 ids, sums = batch["doc_id"].iloc[part].to_numpy(), []
                 turn = turns(ids, before)
                 before = int(ids[-1]), int(turn[-1])
