@@ -3,9 +3,10 @@
 Every link check and documentation plan relies on such an inventory, so it must not miss
 anything: a folder that cannot be read fails the job, where a folder that is gone is simply absent.
 
-Folders are walked in rounds. A task walks what it gets until it has seen ``WALK_ENTRIES`` entries
-and leaves the folders it has not entered to the next round, which deals them to all tasks again,
-so neither a deep tree nor one with very many folders is left to one task. Sizes, times and the
+Folders are walked in rounds. A task walks what it gets until it has seen ``WALK_ENTRIES`` entries,
+or a task's share of all that is known if that is more, and leaves the folders it has not entered to
+the next round, which deals them to all tasks again. So neither a deep tree nor one with very many
+folders is left to one task, and a large inventory takes few rounds. Sizes, times and the
 contents of tag files are read afterwards, again by all tasks; that also splits a single folder of
 very many files. The folders must be mounted at the same path on every node.
 """
@@ -14,8 +15,8 @@ from __future__ import annotations
 
 import os
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +29,7 @@ from forgeplan.session import fresh_dir, local_path, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WALK_ENTRIES = 20_000
+BATCH_ROWS = 10_000
 TAG_FILE = "tag"
 
 
@@ -42,30 +44,39 @@ def leads_back(folder: str) -> bool:
 
 
 def _walk(root: str, most: int):
-    def list_folder(folder: str) -> list[tuple[str, str, bool]]:
-        rows = []
+    def list_folder(folder: str) -> Iterator[tuple[str, str, bool]]:
         try:
             with os.scandir(root + folder) as entries:
                 for entry in entries:
                     path = f"{folder}/{entry.name}"
                     if entry.is_dir():
-                        rows.append((path, "dir", not (entry.is_symlink() and leads_back(root + path))))
+                        yield path, "dir", not (entry.is_symlink() and leads_back(root + path))
                     elif entry.is_file():
-                        rows.append((path, "file", False))
+                        yield path, "file", False
         except FileNotFoundError:
-            return []  # removed since its parent was listed
-        return rows
+            return  # removed since its parent was listed
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, seen = deque(), 0
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str, bool]]:
+        waiting, seen = [], 0
         for batch in batches:
-            waiting.extend(batch["path"])
-            while waiting and seen < most:
-                rows = list_folder(waiting.popleft())
-                seen += len(rows) + 1
-                waiting.extend(path for path, _, enter in rows if enter)
-                yield pd.DataFrame([(path, kind, False) for path, kind, _ in rows], columns=["path", "kind", "open"])
-        yield pd.DataFrame([(path, "dir", True) for path in waiting], columns=["path", "kind", "open"])
+            for given in batch["path"]:
+                waiting.append(given)
+                while waiting and seen < most:
+                    seen += 1
+                    for path, kind, enter in list_folder(waiting.pop()):
+                        seen += 1
+                        yield path, kind, False
+                        if enter and seen < most:
+                            waiting.append(path)
+                        elif enter:
+                            yield path, kind, True
+                yield from ((path, "dir", True) for path in waiting)
+                waiting.clear()
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = steps(batches)
+        while some := list(islice(rows, BATCH_ROWS)):
+            yield pd.DataFrame(some, columns=["path", "kind", "open"])
 
     return walk
 
@@ -102,9 +113,11 @@ def scan_inventory(spark: SparkSession, root: str, folders: Iterable[str] = ("",
     out, tasks = fresh_dir(spark, "inventory"), spark.sparkContext.defaultParallelism
     seeds = spark.createDataFrame([(f,) for f in folders], "path string")
     found = seeds.mapInPandas(_seeds(root), "path string, kind string, open boolean")
-    rounds = [materialize(found, f"{out}/round=0")]
+    rounds, known = [materialize(found, f"{out}/round=0")], 0
     while not (waiting := rounds[-1].filter("open")).isEmpty():
-        walked = waiting.select("path").repartition(tasks).mapInPandas(_walk(root, walk_entries), "path string, kind string, open boolean")
+        known += rounds[-1].count()
+        walk = _walk(root, max(walk_entries, known // tasks))
+        walked = waiting.select("path").repartition(tasks).mapInPandas(walk, "path string, kind string, open boolean")
         rounds.append(materialize(walked, f"{out}/round={len(rounds)}"))
     entries = rounds[0].filter("path <> ''")
     for walked in rounds[1:]:

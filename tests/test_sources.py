@@ -2,9 +2,12 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from forgeplan.schemas import REPO_LINKS
+from forgeplan.session import materialize
+from forgeplan.sources import inventory as sources_inventory
 from forgeplan.sources.delimited import PIPE_NO_HEADER, TAB_WITH_HEADER, read_delimited
 from forgeplan.sources.files import scan_doc_store, scan_release_files
 from forgeplan.sources.inventory import scan_inventory
@@ -62,6 +65,18 @@ def test_inventory_of_live_folders(spark, scratch, walk_entries):
     assert set(part) == {"/doc/p", "/doc/p/tag", "/srv/Empty"}
 
 
+def test_many_small_folders_take_few_batches_and_rounds(spark, scratch, monkeypatch):
+    for i in range(300):
+        os.makedirs(os.path.join(scratch, f"r{i}", "in"))
+    batches = list(sources_inventory._walk(scratch, 10_000)(iter([pd.DataFrame({"path": [""]})])))
+    assert [len(b) for b in batches] == [600]
+
+    written = []
+    monkeypatch.setattr(sources_inventory, "materialize", lambda df, path: written.append(path) or materialize(df, path))
+    assert len(inventory(spark, scratch, walk_entries=1)) == 600
+    assert len(written) < 20
+
+
 def test_inventory_fails_on_what_cannot_be_read(spark, scratch):
     with pytest.raises(Exception, match="No such file"):
         inventory(spark, scratch, folders=["/absent"])
