@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgeplan.functions.paths import norm_dir
 from forgeplan.operators import forge
 from forgeplan.operators.links import GIT, MERCURIAL, IncompleteInventory, broken_links, existing_dirs
+from forgeplan.session import spread
 
 
 def mount_check(forge_repos: DataFrame, named_settings: DataFrame, fs_entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -19,12 +20,12 @@ def mount_check(forge_repos: DataFrame, named_settings: DataFrame, fs_entries: D
     """
     bases = {forge.HASHED: forge.HASHED_BASE, forge.NAMED: forge.configured_base(named_settings)}
     paths = forge.all_repo_paths(forge_repos, named_base=bases[forge.NAMED] or "")
-    found = paths.withColumn("dir_key", norm_dir(F.col("path"))).join(existing_dirs(fs_entries), "dir_key", "left_semi")
+    found = paths.withColumn("dir_key", norm_dir(F.col("path"))).join(spread(existing_dirs(fs_entries)), "dir_key", "left_semi")
     present = found.groupBy("forge").agg(F.countDistinct("repo_id").alias("_present"))
     repos = forge_repos.groupBy("forge").agg(F.countDistinct("repo_id").alias("_repos"))
 
     broken = broken_links(links, fs_entries, GIT).unionByName(broken_links(links, fs_entries, MERCURIAL)).distinct()
-    lost = links.join(broken, "id", "left_semi")
+    lost = links.join(spread(broken), "id", "left_semi")
     below = [
         F.when(F.col("url").startswith(f"{base}/") | F.col("root_url").startswith(f"{base}/"), F.lit(name))
         for name, base in bases.items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,7 @@ def link_changes_since_last_night(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "since-last-night")
     found = []
     for name, rules in ((HASHED, R.hashed_rules(t)), (NAMED, R.named_rules(t))):
+        rules = replace(rules, candidates=materialize(rules.candidates, f"{out}/{name}/candidates"))
         planned = materialize(R.changes_of(t.repo_links_prior, rules), f"{out}/{name}/planned")
         updated = materialize(update_changes(t.repo_links_prior, planned, t.repo_links, rules), f"{out}/{name}/updated")
         found.append(compare_changes(planned, updated).select(F.lit(name).alias("forge"), "status", *R.CHANGE_COLUMNS))

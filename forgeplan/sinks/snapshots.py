@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeplan.plans.reconcile import apply_changes
-from forgeplan.session import completed_attempts, step
+from forgeplan.session import completed_attempts, spread, step
 
 
 class UnsafeChange(RuntimeError):
@@ -33,7 +33,7 @@ def check_not_all(table: DataFrame, key: str, removed_keys: DataFrame, what: str
     if allow_all:
         return
     marked = removed_keys.select(F.col(key).alias(key)).distinct().withColumn("_gone", F.lit(1))
-    stats = table.select(key).distinct().join(marked, key, "left").agg(
+    stats = table.select(key).distinct().join(spread(marked), key, "left").agg(
         F.count(F.lit(1)).alias("n"), F.count("_gone").alias("gone")
     ).first()
     if stats["n"] > 0 and stats["gone"] == stats["n"]:
@@ -43,7 +43,7 @@ def check_not_all(table: DataFrame, key: str, removed_keys: DataFrame, what: str
 def delete_links(links: DataFrame, ids: DataFrame, out: str, allow_all: bool = False) -> DataFrame:
     """Write ``links`` without the ids in ``ids`` (column ``id``) as a new snapshot."""
     check_not_all(links, "id", ids, "links", allow_all)
-    return write_new(links.join(ids.select("id").distinct(), "id", "left_anti").select(*links.columns), out)
+    return write_new(links.join(spread(ids.select("id").distinct()), "id", "left_anti").select(*links.columns), out)
 
 
 def insert_links(links: DataFrame, accepted: DataFrame, out: str) -> DataFrame:
