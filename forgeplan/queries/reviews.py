@@ -9,7 +9,7 @@ from forgeplan.operators import forge, links as L, people
 from forgeplan.operators.members import authorized_members
 from forgeplan.operators.mounts import mount_check
 from forgeplan.queries.reconcile import run_both
-from forgeplan.session import fresh_dir
+from forgeplan.session import fresh_dir, spread
 from forgeplan.sources.tables import Tables
 
 
@@ -39,14 +39,14 @@ def forge_owner_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     key = ["forge", "repo_id"]
     final = run_both(t, fresh_dir(spark, "owner-coverage"))
     used = L.link_path_keys(final).select("path_key")
-    linked = forge.all_repo_paths(t.forge_repos).withColumn("path_key", F.lower("path")).join(used, "path_key", "left_semi")
-    pairs = repo_accounts(t).join(repo_projects(t), key)
-    allowed = pairs.join(authorized_members(t.members, t.tracker_roles), ["user_id", "project_id"], "left_semi")
+    linked = forge.all_repo_paths(t.forge_repos).withColumn("path_key", F.lower("path")).join(spread(used), "path_key", "left_semi")
+    pairs = repo_accounts(t).join(spread(repo_projects(t)), key)
+    allowed = pairs.join(spread(authorized_members(t.members, t.tracker_roles)), ["user_id", "project_id"], "left_semi")
 
     users = t.forge_users.select("forge", "user_id", "email").dropDuplicates(["forge", "user_id"])
-    owned = t.forge_repos.select("forge", "repo_id", F.col("owner_id").alias("user_id")).distinct().join(users, ["forge", "user_id"])
+    owned = t.forge_repos.select("forge", "repo_id", F.col("owner_id").alias("user_id")).distinct().join(spread(users), ["forge", "user_id"])
     for name, repos in (("_linked", linked), ("_matched", pairs), ("_allowed", allowed)):
-        owned = owned.join(repos.select(*key).distinct().withColumn(name, F.lit(True)), key, "left")
+        owned = owned.join(spread(repos.select(*key).distinct().withColumn(name, F.lit(True))), key, "left")
     outcome = (
         F.when(F.col("_linked"), "linked")
         .when(F.col("_matched").isNull(), "unmatched")

@@ -7,6 +7,7 @@ from forgeplan.operators import forge
 from forgeplan.operators import links as L
 from forgeplan.plans import reconcile as R
 from forgeplan.plans.incremental import compare_changes, edited_links
+from forgeplan.queries import reviews
 from forgeplan.schemas import TABLES
 from forgeplan.session import materialize
 from forgeplan.sources.tables import Tables
@@ -48,6 +49,11 @@ def test_only_the_roles_are_broadcast_for_candidates(t):
     assert broadcasts(R.named_candidates(t)) <= 1
 
 
+def test_owners_are_matched_without_broadcasts(t):
+    assert broadcasts(reviews.repo_accounts(t)) == 0
+    assert broadcasts(reviews.repo_projects(t)) == 0
+
+
 def test_changes_in_one_set_only(spark):
     kind = "action string, path string"
     planned = spark.createDataFrame([("delete", None), ("delete", "/a"), ("delete", "/a")], kind)
