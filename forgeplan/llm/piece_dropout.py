@@ -15,11 +15,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeplan.llm.characters import Numbering, slices, spans
+from forgeplan.llm.characters import Numbering, length_slices, spans
 from forgeplan.llm.tables import ROW_ID, emptied, filled, readable, with_row_id
 
 LONG = 48  # symbols; longer stretches are merged with a heap
@@ -356,27 +357,34 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
     with open(model_file, "rb") as file:
         model = file.read()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = (zlib.crc32(model), rate, seed, most_words)
         if key not in _encoders:
             _encoders[key] = PieceEncoder(model, rate, seed, most_words)
         encoder, before = _encoders[key], None
         for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts, 1 << 19):
-                ids, sums = batch["doc_id"].iloc[part].to_numpy(), []
+            doc_ids, column = batch.column(0).to_numpy(), batch.column(1)
+            # only one slice's texts at a time become strings
+            for part in length_slices(pc.utf8_length(column).fill_null(0).to_pylist(), 1 << 19):
+                ids, texts = doc_ids[part], column[part].to_pylist()
                 turn = turns(ids, before)
                 before = int(ids[-1]), int(turn[-1])
                 with np.errstate(over="ignore"):
-                    found = encoder.encode(texts[part], ids.astype(np.uint64) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                for text, pieces in zip(texts[part], found):
+                    found = encoder.encode(texts, ids.astype(np.uint64) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                sums = []
+                for text, pieces in zip(texts, found):
                     data = encoder.decode(pieces)
                     if data != (text or "").encode("utf-8", "surrogatepass"):
                         raise ValueError("a text does not decode to itself")
                     sums.append(zlib.crc32(data))
-                yield pd.DataFrame({"doc_id": ids, "n_pieces": [len(f) for f in found], "pieces": found, "text_crc32": sums})
+                count = np.array([len(f) for f in found], np.int64)
+                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32, copy=False)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(count), lists, pa.array(sums, pa.int64())], names=["doc_id", "n_pieces", "pieces", "text_crc32"]
+                )
 
     docs = readable(docs)
     rows = with_row_id(docs, {"doc_id": filled(docs["doc_id"]), "text": docs["text"]}).drop(*ROW_ID)
-    found = rows.mapInPandas(encode, "doc_id bigint, n_pieces bigint, pieces array<int>, text_crc32 bigint")
+    found = rows.mapInArrow(encode, "doc_id bigint, n_pieces bigint, pieces array<int>, text_crc32 bigint")
     return found.withColumn("doc_id", emptied("doc_id")).select("doc_id", "n_pieces", F.col("pieces"), "text_crc32")

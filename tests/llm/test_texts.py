@@ -7,9 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forgeplan.llm import toxicity
+from forgeplan.llm.characters import slices
 from forgeplan.llm.exact_dedup import rice_decode, rice_encode
 from forgeplan.llm.piece_dropout import PieceEncoder, encode_pieces, turns
 from forgeplan.llm.quality import fit_quality, score_quality
@@ -113,6 +115,18 @@ def test_tokenizer_equals_the_library(plain):
             assert ids.tolist() == encoded.ids
 
 
+def test_freed_memory_is_returned_after_a_scan():
+    def held() -> int:
+        with open("/proc/self/status") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("RssAnon")) >> 10
+
+    texts = [pa.array(["x" * 60_000]) for _ in range(3000)]
+    before = held()
+    del texts
+    assert list(slices(["a", None])) == [slice(0, 2)]
+    assert held() < before - 100
+
+
 def test_block_decodes_whole_and_in_part():
     draw = random.Random(9)
     phrases = [[draw.randrange(900) for _ in range(6)] for _ in range(20)]
