@@ -115,6 +115,30 @@ def test_tokenizer_equals_the_library(plain):
             assert ids.tolist() == encoded.ids
 
 
+def test_frequent_words_stay_known():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        words = WordTokenizer(file.read(), most_words=50)
+    for i in range(20):
+        text = "so the cat, the 'dog' and (the) naïve²! bird's x_ " + " ".join(f"w{i}q{j}." for j in range(30)) + " end"
+        assert words.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    words.encode(["other"])
+    assert "the" in words.number and "w3q3." not in words.number
+
+
+def test_marks_after_a_known_word_are_looked_up():
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    words.encode(["a house, a garden"])
+    asked, tokenize = [], words.tokenize
+    words.tokenize = lambda new: asked.extend(new) or tokenize(new)
+    words.encode(["a garden, a house"])
+    assert asked == []
+
+
 def test_freed_memory_is_returned_after_a_scan():
     def held() -> int:
         with open("/proc/self/status") as file:
