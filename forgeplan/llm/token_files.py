@@ -169,6 +169,26 @@ class WordTokenizer:
         return np.split(ids, np.concatenate([[0], np.cumsum(length)])[ends + np.arange(1, len(texts) + 1)][:-1])
 
 
+def find_pairs(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where each pair stands in ``chosen`` (ascending), or any place if it is not there."""
+
+    def slot(of: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return (of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+    table, own, order = np.zeros(1 << 20, np.int32), slot(chosen), np.arange(len(chosen))
+    table[own] = order
+    at = slot(pairs)
+    place = table[at]
+    lost = table[own] != order
+    if lost.any():  # the few slots that several pairs share
+        shared = np.zeros(len(table), bool)
+        shared[own[lost]] = True
+        again = np.flatnonzero(shared[at])
+        place[again] = np.minimum(np.searchsorted(chosen, pairs[again]), len(chosen) - 1)
+    return place
+
+
 def replace_pairs(ids: np.ndarray, last: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by symbols from ``first`` on; ``last`` marks ends of documents.
 
@@ -189,8 +209,9 @@ def replace_pairs(ids: np.ndarray, last: np.ndarray, first: int) -> tuple[np.nda
         left, right = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
         left[chosen // SYMBOLS], right[chosen % SYMBOLS] = True, True
         at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & open_pair)
-        place = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        hit = chosen[place] == pairs[at]
+        near = pairs[at]
+        place = find_pairs(chosen, near)
+        hit = chosen[place] == near
         at, place = at[hit], place[hit]
         # of pairs that overlap in a row, every other one is replaced
         start = np.flatnonzero(np.diff(at, prepend=-2) > 1)

@@ -16,7 +16,7 @@ from forgeplan.llm.exact_dedup import rice_decode, rice_encode
 from forgeplan.llm.piece_dropout import PieceEncoder, encode_pieces, turns
 from forgeplan.llm.quality import fit_quality, score_quality
 from forgeplan.llm.tables import readable
-from forgeplan.llm.token_files import WordTokenizer, Block, encode_block, read_tokens, write_tokens
+from forgeplan.llm.token_files import WordTokenizer, Block, encode_block, find_pairs, read_tokens, write_tokens
 from forgeplan.llm.toxicity import Restorer, count_characters, drop_toxic, fit_toxicity, language_model, score_toxicity
 from forgeplan.session import fresh_dir
 
@@ -139,6 +139,13 @@ def test_marks_after_a_known_word_are_looked_up():
     assert asked == []
 
 
+def test_pairs_are_found_where_slots_are_shared():
+    draw = np.random.default_rng(5)
+    chosen = np.unique(draw.integers(0, 1 << 32, 60_000))
+    pairs = np.concatenate([chosen, draw.integers(0, 1 << 32, 60_000)])
+    assert (np.isin(pairs, chosen) == (chosen[find_pairs(chosen, pairs)] == pairs)).all()
+
+
 def test_freed_memory_is_returned_after_a_scan():
     def held() -> int:
         with open("/proc/self/status") as file:
